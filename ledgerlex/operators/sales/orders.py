@@ -8,7 +8,6 @@ from ledgerlex.functions.parsing import parse_date, parse_utc_timestamp
 from ledgerlex.operators.lookup import lookup_join
 from ledgerlex.operators.ranking import dedupe_by_key
 
-REQUIRED_KEYS = ("order_id", "product_id")
 DEFAULTS = {"quantity": 0, "country": "UNKNOWN"}
 # What tells two versions of an order apart, in the order that decides which of them is kept.
 VERSION_COLUMNS = ("product_id", "quantity", "price", "user_id", "order_timestamp", "country")
@@ -17,6 +16,11 @@ PRICE_BOUNDS = (50, 200)
 PRICE_BUCKETS = ("low", "medium", "high")
 
 
+def lacks_key() -> Column:
+    """Whether the order id or the product id is missing."""
+    return F.isnull("order_id") | F.isnull("product_id")
+
+
 def version_preference() -> list[Column]:
     """The total order over an order's versions, so the kept one never depends on arrival."""
     return [F.asc_nulls_last(name) for name in VERSION_COLUMNS]
@@ -30,7 +34,7 @@ def total_amount() -> Column:
 def standardize_orders(raw_orders: DataFrame) -> DataFrame:
     """Drop rows without keys, trim and upper-case the country, and fill the defaults."""
     return (
-        raw_orders.dropna(subset=REQUIRED_KEYS)
+        raw_orders.where(~lacks_key())
         .withColumn("country", F.upper(F.trim("country")))
         .fillna(DEFAULTS)
     )

@@ -43,7 +43,7 @@ def labelled_corpus(
     split = F.when(fold == 0, "test").when(fold == 1, "validation").otherwise("train")
     return (
         documents.select("doc_id", "text")
-        .dropna()
+        .where(F.isnotnull("text"))
         .join(known.where(F.col("label").isin(0, 1)), "doc_id")
         .withColumn("split", split)
     )

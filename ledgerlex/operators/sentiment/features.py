@@ -42,7 +42,8 @@ def approx_frequent_terms(terms: DataFrame, share: float = 0.002) -> DataFrame:
             F.count("*").alias("n"),
         )
     )
-    merged = sketches.agg(
+    # Combining no sketches fails, and unlike a global aggregate a grouped one has no row then.
+    merged = sketches.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked)).alias("sketch"),
         F.sum("n").alias("n"),
     )

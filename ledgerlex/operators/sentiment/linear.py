@@ -5,7 +5,7 @@ A text's log-odds of being positive are the sum of the weights of its terms. The
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import KW_ONLY, dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +30,7 @@ class LinearModel:
     """
 
     weights: DataFrame
+    _: KW_ONLY
     counts_repeats: bool = True
     by: Sequence[str] = ()
 

@@ -48,7 +48,7 @@ def compare_cleaning_levels(
     """
     level = ["cleaning"]
     counts = materialize(class_counts(cleaner.terms_by_level(train, ["label"]), level))
-    model = LinearModel(materialize(weights_from_counts(counts, level)), level)
+    model = LinearModel(materialize(weights_from_counts(counts, level)), by=level)
     scored = model.score(cleaner.terms_by_level(test, [key, "label"]), [key, "label", *level])
     sizes = counts.groupBy(*level).agg(F.count_if(~is_bias()).alias("n_terms"))
     outcomes = scored.groupBy(*level).agg(

@@ -131,7 +131,7 @@ class _Decoder:
             position, sentence = np.nonzero(np.arange(lengths[group[0]])[:, None] < lengths[group])
             tokens = offsets[group[sentence]] + position
             steps = np.split(self._evidence(cue_rows[tokens]), np.flatnonzero(np.diff(position)) + 1)
-            best[tokens] = np.concatenate(_viterbi(steps, self.transitions))
+            best[tokens] = np.concatenate(viterbi(steps, self.transitions))
         return pa.ListArray.from_arrays(offsets, pa.array(self.labels).take(best))
 
     def _evidence(self, cue_rows: np.ndarray) -> np.ndarray:
@@ -153,7 +153,7 @@ def _count_matrix(counts: pa.Table, labels: list[str]) -> np.ndarray:
     return matrix
 
 
-def _viterbi(steps: list[np.ndarray], transitions: np.ndarray) -> list[np.ndarray]:
+def viterbi(steps: list[np.ndarray], transitions: np.ndarray) -> list[np.ndarray]:
     """The best labels per position, from the evidence of the sentences that reach it."""
     onwards = transitions[:-1]
     scores = [steps[0] + transitions[-1]]

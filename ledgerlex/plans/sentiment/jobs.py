@@ -41,12 +41,12 @@ def _score_examples(examples: DataFrame, weights: DataFrame) -> DataFrame:
 
 def encode_reviews(reviews: DataFrame, cleaner: TextCleaner, encoder: WordPieceEncoder) -> DataFrame:
     """Subword ids and masks of the reviews that have a text, without that text."""
-    return encoder.encode(cleaner.clean(reviews.dropna(subset=["text"]), [KEY, "split", "label"]))
+    return encoder.encode(cleaner.clean(reviews.where(F.isnotnull("text")), [KEY, "split", "label"]))
 
 
 def encode_batches(reviews: DataFrame, cleaner: TextCleaner, encoder: WordPieceEncoder) -> DataFrame:
     """The encoded reviews in batches, each padded only to its own longest row."""
-    texts = reviews.dropna(subset=["text"]).select(KEY, "split", "label", "text")
+    texts = reviews.where(F.isnotnull("text")).select(KEY, "split", "label", "text")
     # Once each batch lies in one partition, neither cleaning nor padding shuffles again.
     batched = assign_batches(texts, "split", KEY).repartition("split", "batch_no")
     encoded = encoder.encode(cleaner.clean(batched, [KEY, "split", "batch_no", "label"]))

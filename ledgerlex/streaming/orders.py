@@ -57,7 +57,7 @@ def monitor_feed(raw_orders: DataFrame, catalog: DataFrame, path: str) -> Stream
         .groupBy(_order_day())
         .agg(
             F.count("*").alias("n_rows"),
-            F.count_if(quality.lacks_key()).alias("missing_key"),
+            F.count_if(orders.lacks_key()).alias("missing_key"),
             F.count_if(quality.is_invalid()).alias("invalid_rows"),
             F.count_if(is_unlisted).alias("unlisted_product"),
         )

@@ -10,9 +10,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgerlex.operators.lookup import BROADCAST_LIMIT_SETTING, DEFAULT_BROADCAST_LIMIT
+from ledgerlex.plans.inputs import text_cleaner
 from ledgerlex.session import build_session
 from ledgerlex.sources.schemas import TABLES
-from tests.support import plain_text
+from tests.support import plain_models, plain_text
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.odd_rows import ODD_ROWS
 
@@ -140,3 +141,20 @@ def train_sentences(table):
 @pytest.fixture(scope="session")
 def majority_tagger(train_sentences):
     return plain_text.MajorityTagger(train_sentences)
+
+
+@pytest.fixture(scope="session")
+def reviews(table, english_stop_words, dictionary):
+    return plain_text.Reviews(table("reviews"), english_stop_words, dictionary)
+
+
+@pytest.fixture(scope="session")
+def bayes_scores(reviews):
+    """The exact naive Bayes probability of each review outside the train split."""
+    model = plain_models.naive_bayes(reviews.examples(reviews.labelled("train")))
+    return {one: model(reviews.terms(one)) for one in reviews.with_text if one.split != "train"}
+
+
+@pytest.fixture(scope="session")
+def cleaner(spark, data_dir):
+    return text_cleaner(spark, data_dir)

@@ -21,7 +21,7 @@ TEXTS = [
     "Prof. Dr. Ada Vale met Mr. at Oddwater Bay Road Company near Oddwater Bay Road End.",
     "Oddwater Oddwater Oddwater Bay Oddwater",
     "oddices oddgeese oddless oddmen oddblank oddaxes oddpair",
-    "no stop at all in Oddwater Bay " * 3000,
+    *["no stop at all in Oddwater Bay " * 3000] * 2,
 ]
 
 

@@ -141,3 +141,28 @@ def longest_matches(words, kind_of, max_length):
                 start = end - 1
                 break
         start += 1
+
+
+class Reviews:
+    def __init__(self, rows, stop_words, dictionary):
+        self.with_text = [review for review in rows if review.text is not None]
+        self._cleaned = {
+            review.text: " ".join(
+                dictionary.lemma(token, "n")
+                for token in word_tokens(review.text.lower())
+                if token.isalpha() and token not in stop_words
+            )
+            for review in self.with_text
+        }
+
+    def labelled(self, split):
+        return [one for one in self.with_text if one.split == split and one.label in (0, 1)]
+
+    def cleaned(self, review):
+        return self._cleaned.get(review.text)
+
+    def terms(self, review):
+        return self.cleaned(review).split()
+
+    def examples(self, rows):
+        return [(review.label, self.terms(review)) for review in rows]
