@@ -117,7 +117,8 @@ def snowball_stem(token: Column) -> Column:
     stem = _swap_ending(stem, _SNOWBALL_STEP_2, reaches_r1 + step_2_letters)
     stem = _swap_ending(stem, _SNOWBALL_STEP_3, f"{reaches_r1}(?!ative)|{reaches_r2}")
     stem = _drop_ending(stem, _SNOWBALL_STEP_4, reaches_r2 + _ION_NEEDS_S_OR_T)
-    stem = _rewrite(stem, rf"({reaches_r2})(?:e|(?<=l)l)|(?!{ends_short}e\z)({reaches_r1})e", "$1$2")
+    final_letter = rf"({reaches_r2})(?:e|(?<=l)l)|(?!{ends_short}e\z)({reaches_r1})e"
+    stem = _rewrite(stem, final_letter, "$1$2")
 
     irregular = F.map_from_arrays(
         F.lit(list(_SNOWBALL_EXCEPTIONS)), F.lit(list(_SNOWBALL_EXCEPTIONS.values()))

@@ -52,3 +52,9 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows`` to a table that is needed only once; see ``Lookup``."""
     return Lookup(table, on).join(rows, how)
+
+
+def flag_listed(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+    """Add the column ``name``: whether a row matches one of the distinct rows of ``keys``."""
+    flags = keys.withColumn(name, F.lit(True))
+    return lookup_join(rows, flags, keys.columns).fillna({name: False})

@@ -10,10 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlex.functions.segmentation import is_alphabetic, word_tokens
+from ledgerlex.functions.segmentation import is_alphabetic
 from ledgerlex.operators.text.lemmas import NOUN, Lemmatizer
 from ledgerlex.operators.text.stopwords import StopList
-from ledgerlex.operators.text.tokens import reassemble, unpack
+from ledgerlex.operators.text.tokens import reassemble, unpack_words
 
 BIAS = ""
 CLEANING_LEVELS = ("tokens", "alphabetic", "no_stop_words", "lemmas")
@@ -49,7 +49,7 @@ class TextCleaner:
     def terms_by_level(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """``(*keys, cleaning, term)``: a term table for each of the ``CLEANING_LEVELS``."""
         token = F.col("token")
-        tokens = self._stop_list.flag(unpack(rows, keys, word_tokens(F.lower("text"))), "is_stop")
+        tokens = self._stop_list.flag(unpack_words(rows, keys, F.lower("text")), "is_stop")
         tokens = self._lemmatizer.lemmatize(tokens, token, NOUN, "lemma")
         n_levels = (
             F.when(~is_alphabetic(token), 1)
@@ -63,7 +63,7 @@ class TextCleaner:
         return _as_terms(at_level, [*keys, "cleaning"])
 
     def _lemmas(self, rows: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
-        tokens = unpack(rows, keys, word_tokens(F.lower("text")), carry)
+        tokens = unpack_words(rows, keys, F.lower("text"), carry)
         words = tokens.where(F.isnull("token") | is_alphabetic(F.col("token")))
         kept = self._stop_list.remove_from(words)
         return self._lemmatizer.lemmatize(kept, F.col("token"), NOUN, "token")
@@ -71,5 +71,7 @@ class TextCleaner:
 
 def _as_terms(tokens: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Turn head rows into ``BIAS``, and a lemma of several words into several terms."""
-    words = tokens.select(*keys, F.explode_outer(F.split("token", " ")).alias("term"))
+    token = F.col("token")
+    parts = F.when(token.contains(" "), F.split(token, " ")).otherwise(F.array(token))
+    words = tokens.select(*keys, F.explode(parts).alias("term"))
     return words.where(~F.col("term").eqNullSafe("")).fillna({"term": BIAS})

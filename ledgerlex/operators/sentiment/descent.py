@@ -57,17 +57,21 @@ def _sums_per_example(examples: DataFrame, by_term: DataFrame, *columns: str) ->
 
 
 def _gradient(examples: DataFrame, n: int, penalty: float, state: DataFrame | None) -> DataFrame:
-    """Per term: its weight, the gradient, the gradient over the curvature, and the ``last`` state."""
+    """Per term: its weight, gradient, gradient over curvature, and its ``last`` state."""
     if state is None:
         scored = examples.withColumn("p", F.lit(0.5))
     else:
         scores = _sums_per_example(examples, state, "weight")
-        scored = examples.join(scores.select("example", sigmoid(F.col("weight")).alias("p")), "example")
+        chances = scores.select("example", sigmoid(F.col("weight")).alias("p"))
+        scored = examples.join(chances, "example")
     p = F.col("p")
     by_term = (
         scored.select("label", p, F.explode("terms").alias("term"))
         .groupBy("term")
-        .agg((F.sum(p - F.col("label")) / n).alias("error"), (F.sum(p * (1 - p)) / n).alias("curvature"))
+        .agg(
+            (F.sum(p - F.col("label")) / n).alias("error"),
+            (F.sum(p * (1 - p)) / n).alias("curvature"),
+        )
     )
     if state is None:
         by_term = by_term.withColumn("weight", F.lit(0.0))

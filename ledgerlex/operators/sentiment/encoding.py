@@ -62,7 +62,8 @@ class WordPieceEncoder:
         """Pad ids and masks on the right to the longest row of their ``(by, batch_no)``."""
         length = F.size("input_ids")
         missing = F.max(length).over(Window.partitionBy(by, "batch_no")) - length
-        fillers = {"input_ids": F.lit(self.piece_ids[PAD]).cast("bigint"), "attention_mask": F.lit(0)}
+        pad_id = F.lit(self.piece_ids[PAD]).cast("bigint")
+        fillers = {"input_ids": pad_id, "attention_mask": F.lit(0)}
         padded = {
             name: F.concat(name, F.array_repeat(filler, F.col("_missing")))
             for name, filler in fillers.items()

@@ -16,7 +16,8 @@ def tfidf(terms: DataFrame, key: str, is_training: str) -> DataFrame:
     Only texts whose boolean column ``is_training`` is true count towards ``doc_freq`` and their
     number N. The weight is ``term_count * ln((N + 1) / (doc_freq + 1))``.
     """
-    counts = materialize(terms.groupBy(key, is_training, "term").agg(F.count("*").alias("term_count")))
+    per_text = terms.groupBy(key, is_training, "term")
+    counts = materialize(per_text.agg(F.count("*").alias("term_count")))
     frequencies = materialize(
         counts.where(F.col(is_training)).groupBy("term").agg(F.count("*").alias("doc_freq"))
     )
@@ -33,20 +34,13 @@ def approx_frequent_terms(terms: DataFrame, share: float = 0.002) -> DataFrame:
     of it. Only sketches of a fixed size are shuffled, and they are merged in two levels.
     """
     # A sketch that tracks k terms is off by at most 3.5 / k of all occurrences.
-    tracked = int(20 / share)
-    sketches = (
-        terms.where(~is_bias())
-        .groupBy(F.spark_partition_id() % _SKETCH_GROUPS)
-        .agg(
-            F.call_function("approx_top_k_accumulate", F.col("term"), F.lit(tracked)).alias("sketch"),
-            F.count("*").alias("n"),
-        )
-    )
+    tracked = F.lit(int(20 / share))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("term"), tracked).alias("sketch")
+    union = F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch")
+    groups = terms.where(~is_bias()).groupBy(F.spark_partition_id() % _SKETCH_GROUPS)
+    sketches = groups.agg(sketch, F.count("*").alias("n"))
     # Combining no sketches fails, and unlike a global aggregate a grouped one has no row then.
-    merged = sketches.groupBy(F.lit(True)).agg(
-        F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked)).alias("sketch"),
-        F.sum("n").alias("n"),
-    )
+    merged = sketches.groupBy(F.lit(True)).agg(union, F.sum("n").alias("n"))
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(int(2 / share)))
     return (
         merged.select(F.inline(leaders).alias("term", "n_estimate"), "n")

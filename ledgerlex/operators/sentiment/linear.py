@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from dataclasses import KW_ONLY, dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlex.operators.lookup import Lookup
@@ -43,7 +43,7 @@ class LinearModel:
     def load(cls, spark: SparkSession, path: str) -> "LinearModel":
         """The model that ``save`` stored."""
         saved = read_parquet(spark, path, _SAVED_SCHEMA)
-        return cls(saved, all(row.counts_repeats for row in saved.take(1)))
+        return cls(saved, counts_repeats=all(row.counts_repeats for row in saved.take(1)))
 
     def score(self, terms: DataFrame, keys: Sequence[str]) -> DataFrame:
         """One row per text of a term table, with ``log_odds`` and the decoded scores."""
@@ -53,9 +53,8 @@ class LinearModel:
         self, rows: DataFrame, cleaner: TextCleaner, keys: Sequence[str], carry: Sequence[str] = ()
     ) -> DataFrame:
         """Clean and score raw texts, keeping ``cleaned_text``. A null text gets null scores."""
-        words = F.array_remove(F.split("cleaned_text", " "), "")
-        counted = words if self.counts_repeats else F.array_distinct(words)
-        tokens = unpack(cleaner.clean(rows, keys, carry), keys, counted, [*carry, "cleaned_text"])
+        cleaned, kept = cleaner.clean(rows, keys, carry), [*carry, "cleaned_text"]
+        tokens = unpack(cleaned, keys, F.array("cleaned_text"), self._counted_words, kept)
         scored = self._sum(tokens.withColumn("term", F.coalesce("token", F.lit(BIAS))), keys)
         log_odds = F.when(F.isnotnull("cleaned_text"), F.col("log_odds"))
         return decode_scores(scored.withColumn("log_odds", log_odds))
@@ -64,6 +63,10 @@ class LinearModel:
     def _lookup(self) -> Lookup:
         return Lookup(self.weights.select(*self.by, "term", "weight"), [*self.by, "term"])
 
+    def _counted_words(self, cleaned_text: Column) -> Column:
+        words = F.array_remove(F.split(cleaned_text, " "), "")
+        return words if self.counts_repeats else F.array_distinct(words)
+
     def _sum(self, terms: DataFrame, keys: Sequence[str]) -> DataFrame:
         log_odds = F.round(F.coalesce(F.sum("weight"), F.lit(0.0)), _SCORE_DECIMALS)
         return repack(self._lookup.join(terms), keys, "log_odds", log_odds)

@@ -22,7 +22,8 @@ from ledgerlex.operators.sentiment.cleaning import BIAS
 from ledgerlex.operators.sentiment.corpus import CLASS_NAMES
 from ledgerlex.operators.sentiment.descent import descend
 from ledgerlex.session import map_concurrently
-from ledgerlex.sources.scratch import materialize
+from ledgerlex.sources.files import store
+from ledgerlex.sources.scratch import materialize, scratch_folder
 
 # Fitting stops when the gradient proves the weights to be this close to the minimum.
 TOLERANCE = 1e-4
@@ -49,16 +50,19 @@ def fit_logistic(examples: DataFrame, penalties: Sequence[float]) -> list[DataFr
     reduction. Otherwise they stay a table and a pass is made of joins. The minimum is the same.
     """
     n = sum(_class_sizes(examples))
-    vocabulary = materialize(examples.select(F.explode("terms").alias("term")).groupBy("term").count())
+    terms = examples.select(F.explode("terms").alias("term"))
+    vocabulary = materialize(terms.groupBy("term").count())
     if fits_broadcast(vocabulary):
         return _fit_vectors(examples, n, penalties, vocabulary.toArrow())
     return [_fit_table(examples, n, penalty) for penalty in penalties]
 
 
 def _fit_table(examples: DataFrame, n: int, penalty: float) -> DataFrame:
-    state = None
-    for _ in range(MAX_PASSES):
-        state = materialize(descend(examples, n, penalty, state))
+    # States are written as tables: a checkpoint keeps the size estimate of its joins, which
+    # would double in digits with every pass.
+    folder, state = scratch_folder(examples.sparkSession, "descent"), None
+    for pass_no in range(MAX_PASSES):
+        state = store(descend(examples, n, penalty, state), f"{folder}/{pass_no}")
         if state.agg(F.sqrt(F.sum(F.col("gradient") ** 2))).first()[0] <= TOLERANCE * penalty:
             return state.select("term", "weight")
     raise RuntimeError(f"Logistic regression did not converge in {MAX_PASSES} passes.")
@@ -98,7 +102,8 @@ def _fit_vectors(
 
 def _index_blocks(examples: DataFrame, terms: pd.Index) -> RDD:
     """The examples as sparse blocks: labels, terms per example, and the terms' positions."""
-    shared_terms = examples.sparkSession.sparkContext.broadcast(terms)
+    context = examples.sparkSession.sparkContext
+    shared_terms = context.broadcast(terms)
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,27 +113,25 @@ def _index_blocks(examples: DataFrame, terms: pd.Index) -> RDD:
             block = [np.asarray(array, dtype=np.int32).tobytes() for array in arrays]
             yield pa.record_batch({"block": [block]})
 
-    blocks = examples.select("label", "terms").mapInArrow(to_blocks, "block array<binary>")
+    # Every partition yields a whole gradient in every pass, so there are only a few per core.
+    merged = examples.select("label", "terms").coalesce(4 * context.defaultParallelism)
+    blocks = merged.mapInArrow(to_blocks, "block array<binary>")
     return blocks.rdd.map(lambda row: [np.frombuffer(array, np.int32) for array in row.block])
 
 
 def _loss_and_gradient_sums(blocks: RDD, weights: np.ndarray) -> np.ndarray:
     """One pass over the examples: their summed loss, followed by their summed gradient."""
-    shared = blocks.context.broadcast(weights)
 
     def partition_sums(own_blocks: Iterator[list[np.ndarray]]) -> Iterator[np.ndarray]:
-        sums = np.zeros(len(shared.value) + 1)
+        sums = np.zeros(len(weights) + 1)
         for labels, lengths, positions in own_blocks:
-            scores = np.add.reduceat(shared.value[positions], np.cumsum(lengths) - lengths)
+            scores = np.add.reduceat(weights[positions], np.cumsum(lengths) - lengths)
             softplus = np.logaddexp(0, scores)
             sums[0] += softplus.sum() - (labels * scores).sum()
             np.add.at(sums[1:], positions, np.repeat(np.exp(scores - softplus) - labels, lengths))
         yield sums
 
-    try:
-        return blocks.mapPartitions(partition_sums).treeReduce(add, _tree_depth(blocks))
-    finally:
-        shared.destroy()
+    return blocks.mapPartitions(partition_sums).treeReduce(add, _tree_depth(blocks))
 
 
 def _tree_depth(blocks: RDD) -> int:

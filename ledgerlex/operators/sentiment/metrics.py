@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlex.functions.numbers import is_finite, log_loss, ratio_or_zero, sigmoid
+from ledgerlex.operators.reshape import aggregate_to_rows
 from ledgerlex.operators.sentiment.corpus import CLASS_NAMES
 from ledgerlex.sources.scratch import materialize
 
@@ -56,22 +57,15 @@ def classification_metrics(cases: DataFrame, by: Sequence[str] = ()) -> DataFram
 def classification_report(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Precision, recall, F1 and support of each class, then accuracy and both averages."""
     classes = _class_scores()
-    everything = {"support": F.count("*")}
+    overall = dict.fromkeys(_SCORES, F.lit(None).cast("double")) | {"support": F.count("*")}
     lines = {
         **dict(zip(CLASS_NAMES, classes)),
-        "accuracy": everything | {"f1_score": _accuracy()},
-        "macro avg": everything | {name: _mean(classes, name) for name in _SCORES},
-        "weighted avg": everything | {name: _weighted_mean(classes, name) for name in _SCORES},
+        "accuracy": overall | {"f1_score": _accuracy()},
+        "macro avg": overall | {name: _mean(classes, name) for name in _SCORES},
+        "weighted avg": overall | {name: _weighted_mean(classes, name) for name in _SCORES},
     }
-    absent = F.lit(None).cast("double")
-    rows = [
-        F.struct(
-            F.lit(row_name).alias("row_name"),
-            *(line.get(name, absent).alias(name) for name in (*_SCORES, "support")),
-        )
-        for row_name, line in lines.items()
-    ]
-    return cases.groupBy(*by).agg(F.array(*rows).alias("lines")).select(*by, F.inline("lines"))
+    named = [{"row_name": F.lit(row_name), **line} for row_name, line in lines.items()]
+    return aggregate_to_rows(cases, named, by)
 
 
 def mark_best(candidates: DataFrame, number: str) -> DataFrame:

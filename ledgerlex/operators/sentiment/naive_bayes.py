@@ -55,7 +55,7 @@ def compare_cleaning_levels(
         F.count("*").alias("n_test"),
         F.count_if(F.col("predicted") == F.col("label")).alias("n_right"),
     )
-    levels = small_table(train.sparkSession, [(name,) for name in CLEANING_LEVELS], "cleaning string")
+    levels = small_table(train.sparkSession, list(zip(CLEANING_LEVELS)), "cleaning string")
     return (
         levels.join(sizes, level, "left")
         .join(outcomes, level, "left")

@@ -1,0 +1,150 @@
+"""One mini-batch through a transformer encoder (Vaswani et al., 2017), forwards and backwards.
+
+Every layer returns its output and a function that takes the gradient of that output, adds to the
+layer's own gradients and returns the gradient of the input.
+"""
+
+from collections.abc import Callable
+
+import numpy as np
+
+Tensors = dict[str, np.ndarray]
+Layer = tuple[np.ndarray, Callable[[np.ndarray], np.ndarray | None]]
+
+_PADDING_SCORE = np.float32(-1e9)
+
+
+def initial_weights(
+    n_pieces: int, max_length: int, width: int, heads: int, layers: int, seed: int
+) -> Tensors:
+    """Random weights. Their shapes are the only record of the architecture."""
+    chance = np.random.default_rng(seed)
+    weights = {
+        "pieces": chance.normal(0, 0.05, (n_pieces, width)),
+        "positions": chance.normal(0, 0.01, (max_length, width)),
+    }
+    dense = {"piece_head": (width, n_pieces), "class_head": (width, 2)}
+    norms = ["norm"]
+    for no in range(layers):
+        dense[f"{no}.attend"] = (width, 3, heads, width // heads)
+        dense[f"{no}.merge"] = (width, width)
+        dense[f"{no}.widen"] = (width, 2 * width)
+        dense[f"{no}.narrow"] = (2 * width, width)
+        norms += [f"{no}.attention_norm", f"{no}.output_norm"]
+    for name, shape in dense.items():
+        weights |= {name: chance.normal(0, 0.05, shape), f"{name}.bias": np.zeros(shape[1:])}
+    for name in norms:
+        weights |= {name: np.ones(width), f"{name}.bias": np.zeros(width)}
+    return {name: tensor.astype(np.float32) for name, tensor in weights.items()}
+
+
+def softmax(scores: np.ndarray) -> np.ndarray:
+    """Probabilities along the last axis."""
+    powers = np.exp(scores - scores.max(axis=-1, keepdims=True))
+    return powers / powers.sum(axis=-1, keepdims=True)
+
+
+class BatchPass:
+    """A padded batch of piece ``ids`` on its way through the network; ``mask`` marks real ids."""
+
+    def __init__(self, weights: Tensors, ids: np.ndarray, mask: np.ndarray):
+        self._weights, self._ids, self._mask = weights, ids, mask
+        self._gradients: Tensors = {}
+        self._way_back = []
+        hidden = weights["pieces"][ids] + weights["positions"][: ids.shape[1]]
+        hidden = self._through(self._norm(hidden, "norm"))
+        for no in range(sum(name.endswith(".attend") for name in weights)):
+            hidden = self._through(self._attention(hidden, no))
+            hidden = self._through(self._norm(hidden, f"{no}.attention_norm"))
+            hidden = self._through(self._feed_forward(hidden, no))
+            hidden = self._through(self._norm(hidden, f"{no}.output_norm"))
+        self._hidden = hidden
+
+    def class_logits(self) -> np.ndarray:
+        """Two scores per text, from the mean over its pieces."""
+        shares = (self._mask / self._mask.sum(axis=1, keepdims=True)).astype(np.float32)[..., None]
+        pooled = (self._hidden * shares).sum(axis=1), lambda upstream: upstream[:, None] * shares
+        return self._through(self._dense(self._through(pooled), "class_head"))
+
+    def piece_logits(self, chosen: np.ndarray) -> np.ndarray:
+        """A score for every piece of the vocabulary, at each of the ``chosen`` positions."""
+
+        def scatter(upstream: np.ndarray) -> np.ndarray:
+            everywhere = np.zeros_like(self._hidden)
+            everywhere[chosen] = upstream
+            return everywhere
+
+        picked = self._through((self._hidden[chosen], scatter))
+        return self._through(self._dense(picked, "piece_head"))
+
+    def gradients(self, logits: np.ndarray, targets: np.ndarray) -> Tensors:
+        """The gradients of the mean cross-entropy of the logits that this pass produced."""
+        upstream = softmax(logits)
+        upstream[np.arange(len(targets)), targets] -= 1
+        upstream /= max(len(targets), 1)
+        for back in reversed(self._way_back):
+            upstream = back(upstream)
+        pieces, positions = (np.zeros_like(self._weights[name]) for name in ("pieces", "positions"))
+        np.add.at(pieces, self._ids, upstream)
+        positions[: upstream.shape[1]] = upstream.sum(axis=0)
+        return self._gradients | {"pieces": pieces, "positions": positions}
+
+    def _through(self, layer: Layer) -> np.ndarray:
+        output, back = layer
+        self._way_back.append(back)
+        return output
+
+    def _record(self, name: str, weight: np.ndarray, upstream: np.ndarray) -> None:
+        bias = upstream.reshape(-1, upstream.shape[-1]).sum(axis=0)
+        for key, gradient in ((name, weight), (f"{name}.bias", bias)):
+            self._gradients[key] = gradient.reshape(self._weights[key].shape)
+
+    def _dense(self, x: np.ndarray, name: str) -> Layer:
+        matrix = self._weights[name].reshape(x.shape[-1], -1)
+
+        def back(upstream: np.ndarray) -> np.ndarray:
+            leading = tuple(range(x.ndim - 1))
+            self._record(name, np.tensordot(x, upstream, (leading, leading)), upstream)
+            return upstream @ matrix.T
+
+        return x @ matrix + self._weights[f"{name}.bias"].ravel(), back
+
+    def _norm(self, x: np.ndarray, name: str) -> Layer:
+        spread = np.sqrt(x.var(axis=-1, keepdims=True) + 1e-6)
+        unit = (x - x.mean(axis=-1, keepdims=True)) / spread
+
+        def back(upstream: np.ndarray) -> np.ndarray:
+            self._record(name, (upstream * unit).sum(axis=(0, 1)), upstream)
+            scaled = upstream * self._weights[name]
+            along = (scaled * unit).mean(axis=-1, keepdims=True)
+            return (scaled - scaled.mean(axis=-1, keepdims=True) - unit * along) / spread
+
+        return unit * self._weights[name] + self._weights[f"{name}.bias"], back
+
+    def _feed_forward(self, x: np.ndarray, no: int) -> Layer:
+        wide, unwiden = self._dense(x, f"{no}.widen")
+        change, unnarrow = self._dense(np.maximum(wide, 0), f"{no}.narrow")
+        return x + change, lambda upstream: upstream + unwiden(unnarrow(upstream) * (wide > 0))
+
+    def _attention(self, x: np.ndarray, no: int) -> Layer:
+        by_head = (*x.shape[:2], -1, *self._weights[f"{no}.attend"].shape[2:])
+        scale = by_head[-1] ** -0.5
+
+        def split(joined: np.ndarray) -> np.ndarray:
+            return joined.reshape(by_head).transpose(2, 0, 3, 1, 4)
+
+        def join(*parts: np.ndarray) -> np.ndarray:
+            return np.stack(parts).transpose(1, 3, 0, 2, 4).reshape(*x.shape[:2], -1)
+
+        projected, unproject = self._dense(x, f"{no}.attend")
+        query, key, value = split(projected)
+        focus = softmax(np.where(self._mask[:, None, None], query @ key.mT * scale, _PADDING_SCORE))
+        change, unmerge = self._dense(join(focus @ value), f"{no}.merge")
+
+        def back(upstream: np.ndarray) -> np.ndarray:
+            [mixed] = split(unmerge(upstream))
+            pull = mixed @ value.mT
+            scores = focus * (pull - (pull * focus).sum(axis=-1, keepdims=True)) * scale
+            return upstream + unproject(join(scores @ key, scores.mT @ query, focus.mT @ mixed))
+
+        return x + change, back

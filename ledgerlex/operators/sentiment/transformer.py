@@ -1,0 +1,182 @@
+"""Data-parallel training of a transformer encoder on encoded texts, and scoring with it.
+
+In an epoch every shard of the texts trains its own copy of the model with AdamW, and an
+aggregation averages the copies (McDonald, Hall and Mann, 2010). A checkpoint is a table of
+tensors cut into chunks, so no task receives all copies of the whole model.
+"""
+
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast, TaskContext
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerlex.operators.sampling import DEFAULT_SEED
+from ledgerlex.operators.sentiment.encoding import BATCH_SIZE, MAX_LENGTH
+from ledgerlex.operators.sentiment.metrics import decode_scores
+from ledgerlex.operators.sentiment.network import BatchPass, Tensors, initial_weights
+
+CHECKPOINT_SCHEMA = "name string, shape array<int>, start int, chunk array<float>"
+MAX_PARAMETERS = 100_000_000
+
+_CHUNK_SIZE = 16_384
+_HIDDEN_SHARE = 0.15
+
+# Gives the gradients for weights, padded ids, their mask, labels and a random generator.
+Objective = Callable[[Tensors, np.ndarray, np.ndarray, np.ndarray, np.random.Generator], Tensors]
+
+
+@dataclass(frozen=True)
+class TrainingSettings:
+    """How an epoch runs. The result depends on these and the data, not on the cluster."""
+
+    learning_rate: float = 5e-3
+    weight_decay: float = 0.01
+    batch_size: int = BATCH_SIZE
+    min_shards: int = 4
+    rows_per_shard: int = 20_000
+    seed: int = DEFAULT_SEED
+
+
+def classification(weights, ids, mask, labels, _chance) -> Tensors:
+    """The objective for fine-tuning: predict each text's label."""
+    batch = BatchPass(weights, ids, mask)
+    return batch.gradients(batch.class_logits(), labels)
+
+
+def masked_pieces(mask_id: int) -> Objective:
+    """The objective for pretraining: predict pieces that were replaced by ``mask_id``."""
+
+    def objective(weights, ids, mask, _labels, chance) -> Tensors:
+        hidden = mask & (chance.random(ids.shape) < _HIDDEN_SHARE)
+        batch = BatchPass(weights, np.where(hidden, mask_id, ids), mask)
+        return batch.gradients(batch.piece_logits(hidden), ids[hidden])
+
+    return objective
+
+
+def new_checkpoint(
+    spark: SparkSession, n_pieces: int, width: int = 32, heads: int = 2, layers: int = 1
+) -> DataFrame:
+    """An untrained model for the piece ids below ``n_pieces``."""
+    weights = initial_weights(n_pieces, MAX_LENGTH, width, heads, layers, DEFAULT_SEED)
+    return spark.createDataFrame(pa.table(_to_chunks(weights)))
+
+
+def train_epoch(
+    encoded: DataFrame,
+    key: str,
+    checkpoint: DataFrame,
+    objective: Objective,
+    epoch_no: int,
+    settings: TrainingSettings,
+) -> DataFrame:
+    """The checkpoint after one pass over the rows ``(key, label, input_ids)``, in seeded order."""
+    n = encoded.count()
+    if n == 0:
+        raise ValueError("Cannot train a transformer without any text.")
+    shared = _broadcast_weights(checkpoint)
+
+    def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chance = np.random.default_rng([settings.seed, epoch_no, TaskContext.get().partitionId()])
+        optimizer, n_rows = _AdamW(shared.value, settings), 0
+        for batch in batches:
+            n_rows += batch.num_rows
+            labels = batch["label"].fill_null(0).to_numpy()
+            for rows, ids, mask in _padded(batch["input_ids"], settings.batch_size, chance):
+                optimizer.step(objective(optimizer.weights, ids, mask, labels[rows], chance))
+        chunks = _to_chunks(optimizer.weights)
+        yield chunks.append_column("n_rows", pa.repeat(float(n_rows), chunks.num_rows))
+
+    shards = max(settings.min_shards, math.ceil(n / settings.rows_per_shard))
+    order = F.xxhash64(key, F.lit(settings.seed), F.lit(epoch_no))
+    copies = (
+        encoded.repartition(shards, order)
+        .sortWithinPartitions(order)
+        .select("label", "input_ids")
+        .mapInArrow(train_shard, f"{CHECKPOINT_SCHEMA}, n_rows double")
+    )
+    mean = Summarizer.mean(array_to_vector(F.col("chunk")), F.col("n_rows"))
+    return copies.groupBy("name", "shape", "start").agg(
+        vector_to_array(mean, "float32").alias("chunk")
+    )
+
+
+def score(encoded: DataFrame, checkpoint: DataFrame) -> DataFrame:
+    """Add each row's ``log_odds`` and decoded scores, without a shuffle."""
+    shared = _broadcast_weights(checkpoint)
+
+    @F.arrow_udf("double")
+    def log_odds(input_ids: pa.Array) -> pa.Array:
+        logits = np.zeros((len(input_ids), 2))
+        for rows, ids, mask in _padded(input_ids, 2 * BATCH_SIZE):
+            logits[rows] = BatchPass(shared.value, ids, mask).class_logits()
+        return pa.array(logits[:, 1] - logits[:, 0])
+
+    return decode_scores(encoded.withColumn("log_odds", log_odds("input_ids")))
+
+
+class _AdamW:
+    """Adam with decoupled weight decay (Loshchilov and Hutter, 2019), on a copy of the weights."""
+
+    def __init__(self, weights: Tensors, settings: TrainingSettings):
+        self.weights = {name: tensor.copy() for name, tensor in weights.items()}
+        self._moments = {name: np.zeros((2, *w.shape), w.dtype) for name, w in weights.items()}
+        self._settings, self._steps = settings, 0
+
+    def step(self, gradients: Tensors) -> None:
+        self._steps += 1
+        rate = self._settings.learning_rate
+        unbiased_rate = rate * math.sqrt(1 - 0.999**self._steps) / (1 - 0.9**self._steps)
+        for name, gradient in gradients.items():
+            weight, (mean, square) = self.weights[name], self._moments[name]
+            mean += 0.1 * (gradient - mean)
+            square += 0.001 * (gradient * gradient - square)
+            if not name.endswith(("norm", "bias")):
+                weight *= 1 - rate * self._settings.weight_decay
+            weight -= unbiased_rate * mean / (np.sqrt(square) + 1e-8)
+
+
+def _padded(
+    input_ids: pa.ListArray, batch_size: int, chance: np.random.Generator | None = None
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows, padded ids and mask of mini-batches of similar lengths, shuffled by ``chance``."""
+    values, offsets = input_ids.values.to_numpy(), input_ids.offsets.to_numpy()
+    lengths = np.diff(offsets)
+    by_length = np.argsort(lengths, kind="stable")
+    starts = np.arange(0, len(lengths), batch_size)
+    for start in chance.permutation(starts) if chance else starts:
+        rows = by_length[start : start + batch_size]
+        positions = np.arange(lengths[rows].max())
+        mask = positions < lengths[rows, None]
+        yield rows, values.take(offsets[rows, None] + positions, mode="clip") * mask, mask
+
+
+def _to_chunks(weights: Tensors) -> pa.RecordBatch:
+    chunks = [
+        (name, tensor.shape, start, tensor.ravel()[start : start + _CHUNK_SIZE])
+        for name, tensor in weights.items()
+        for start in range(0, tensor.size, _CHUNK_SIZE)
+    ]
+    types = pa.string(), pa.list_(pa.int32()), pa.int32(), pa.list_(pa.float32())
+    columns = [pa.array(values, data_type) for values, data_type in zip(zip(*chunks), types)]
+    return pa.record_batch(columns, ["name", "shape", "start", "chunk"])
+
+
+def _broadcast_weights(checkpoint: DataFrame) -> Broadcast:
+    n_parameters = checkpoint.agg(F.sum(F.size("chunk"))).first()[0] or 0
+    if not 0 < n_parameters <= MAX_PARAMETERS:
+        raise ValueError(f"A model needs 1 to {MAX_PARAMETERS} parameters, not {n_parameters}.")
+    chunks = checkpoint.select("name", "shape", "start", "chunk").toArrow().to_pandas()
+    weights = {}
+    for name, shape, start, chunk in chunks.itertuples(index=False):
+        if name not in weights:
+            weights[name] = np.zeros(shape, np.float32)
+        weights[name].ravel()[start : start + len(chunk)] = chunk
+    return checkpoint.sparkSession.sparkContext.broadcast(weights)

@@ -20,12 +20,13 @@ from ledgerlex.functions.segmentation import (
     find_all,
     whitespace_tokens,
 )
-from ledgerlex.operators.lookup import lookup_join
+from ledgerlex.operators.lookup import flag_listed
 from ledgerlex.sources.scratch import materialize
 
 # An abbreviation is expected to carry its stop this often, and must carry it at least so often.
 _EXPECTED_STOP_RATE = 0.99
 _MIN_STOP_RATE = 0.9
+_MIN_STOPS = 3
 _MIN_ABBREVIATION_SCORE = 0.3
 _MAX_ABBREVIATION_LETTERS = 5
 # A starter opens at least this many sentences, and does so in most of its occurrences.
@@ -61,8 +62,8 @@ def split_sentences(documents: DataFrame, keys: Sequence[str], model: BoundaryMo
     cut = documents.select(*keys, pieces).withColumns(
         {"opening": _core(F.col("piece")), "stopped": _stopped(last_word)}
     )
-    cut = _flag_listed(cut, "opening", model.starters, "is_starter")
-    cut = _flag_listed(cut, "stopped", model.abbreviations, "is_abbreviation")
+    cut = _flag_known(cut, "opening", model.starters, "is_starter")
+    cut = _flag_known(cut, "stopped", model.abbreviations, "is_abbreviation")
 
     in_order = Window.partitionBy(*keys).orderBy("piece_no")
     follows_abbreviation = F.lag(_abbreviates("stopped"), default=False).over(in_order)
@@ -89,9 +90,8 @@ def _abbreviates(stopped: str) -> Column:
     return F.col("is_abbreviation") | (F.length(stopped) == 1)
 
 
-def _flag_listed(rows: DataFrame, column: str, listed: DataFrame, flag: str) -> DataFrame:
-    flags = listed.select(F.col("word").alias(column), F.lit(True).alias(flag))
-    return lookup_join(rows, flags, [column]).fillna({flag: False})
+def _flag_known(rows: DataFrame, column: str, listed: DataFrame, flag: str) -> DataFrame:
+    return flag_listed(rows, listed.select(F.col("word").alias(column)), flag)
 
 
 def _word_usage(documents: DataFrame) -> DataFrame:
@@ -120,10 +120,11 @@ def _abbreviations(usage: DataFrame) -> DataFrame:
     )
     inner_stops = F.regexp_count("word", F.lit(r"\."))
     letters = F.length("word") - inner_stops
+    score = log_likelihood_ratio * (inner_stops + 1) / F.exp(letters)
     return (
         words.where(letters.between(1, _MAX_ABBREVIATION_LETTERS))
-        .where(stopped >= _MIN_STOP_RATE * F.col("n"))
-        .select("word", "n", (log_likelihood_ratio * (inner_stops + 1) / F.exp(letters)).alias("score"))
+        .where((stopped >= _MIN_STOPS) & (stopped >= _MIN_STOP_RATE * F.col("n")))
+        .select("word", "n", score.alias("score"))
         .where(F.col("score") >= _MIN_ABBREVIATION_SCORE)
     )
 
@@ -131,7 +132,7 @@ def _abbreviations(usage: DataFrame) -> DataFrame:
 def _starters(usage: DataFrame, abbreviations: DataFrame) -> DataFrame:
     """Capitalised words that mostly stand after an end that no abbreviation explains."""
     capitalised = usage.where(F.col("word").rlike(r"\A\p{Lu}") & ~F.col("has_stop"))
-    flagged = _flag_listed(capitalised, "after", abbreviations, "is_abbreviation")
+    flagged = _flag_known(capitalised, "after", abbreviations, "is_abbreviation")
     starts = F.sum(F.when(F.isnotnull("after") & ~_abbreviates("after"), F.col("n")))
     return (
         flagged.groupBy("word")

@@ -5,46 +5,58 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlex.functions.arrays import predecessors, successors, zip_named
-from ledgerlex.operators.text.pos_tagger import PosTagger, word_shape
-from ledgerlex.operators.text.sequence_model import COUNTS_SCHEMA, count_labels, load_labeller
+from ledgerlex.functions.arrays import predecessors, successors
+from ledgerlex.functions.segmentation import whitespace_tokens
+from ledgerlex.operators.text.pos_tagger import PosTagger, spelling
+from ledgerlex.operators.text.sequence_model import SequenceModel
 from ledgerlex.operators.text.spans import labelled_spans
-from ledgerlex.sources.files import read_parquet, write_parquet
 
+# A word's tag and shape, and then its last two to four letters; its neighbours as whole words.
+_MODEL = SequenceModel({"word": (4, 6, 7, 8), "before": (), "after": ()})
+
+
+def _describe(word: Column, tag: Column) -> Column:
+    return F.concat(F.rpad(tag, 3, " "), spelling(word))
 
-def _tokens(words: Column, tags: Column) -> Column:
-    return zip_named(
-        word=words,
-        tag=tags,
-        shape=F.transform(words, word_shape),
-        before=predecessors(words),
-        after=successors(words),
-    )
 
+def _views(words: Column, tags: Column) -> dict[str, Column]:
+    return {
+        "word": F.zip_with(words, tags, _describe),
+        "before": predecessors(words, ""),
+        "after": successors(words, ""),
+    }
 
-def _cues(token: Column) -> list[list[Column]]:
-    word, shape = token["word"], token["shape"]
-    suffixes = [F.concat(shape, F.substring(word, -length, length)) for length in (2, 3, 4)]
-    spelling = [shape, F.concat_ws(" ", shape, token["tag"]), *suffixes, word]
-    return [spelling, [token["before"]], [token["after"]]]
+
+def _listed_names(gazetteer: DataFrame, annotated: DataFrame) -> DataFrame:
+    """Each capitalised gazetteer word as one observation, if the annotations know its label."""
+    numbered = F.posexplode(whitespace_tokens(F.col("phrase")))
+    words = gazetteer.select("kind", numbered.alias("at", "word"))
+    observations = words.where(F.col("word").rlike(r"\A\p{Lu}")).select(
+        F.lit("word").alias("view"),
+        _describe(F.col("word"), F.lit("NNP")).alias("description"),
+        F.concat(F.when(F.col("at") == 0, "B-").otherwise("I-"), "kind").alias("label"),
+    )
+    labels = annotated.select(F.explode("tokens.entity").alias("label")).distinct()
+    return observations.distinct().join(labels, "label", "left_semi")
 
 
-def train_chunker(annotated: DataFrame, path: str) -> None:
-    """Learn from the words, tags and entity labels of annotated sentences; save to ``path``."""
-    tokens = _tokens(F.col("tokens.word"), F.col("tokens.tag"))
-    write_parquet(count_labels(annotated, tokens, F.col("tokens.entity"), _cues), path)
+def train_chunker(annotated: DataFrame, gazetteer: DataFrame, path: str) -> None:
+    """Learn from annotated sentences and the names of a gazetteer, and save to ``path``."""
+    views = _views(F.col("tokens.word"), F.col("tokens.tag"))
+    observations = _MODEL.observe(annotated, views, F.col("tokens.entity"))
+    _MODEL.train(observations.unionByName(_listed_names(gazetteer, annotated)), path)
 
 
 class EntityChunker:
     """A chunker that ``train_chunker`` saved, together with the tagger that runs before it."""
 
     def __init__(self, spark: SparkSession, path: str, tagger: PosTagger):
-        self._label = load_labeller(read_parquet(spark, path, COUNTS_SCHEMA), _cues)
+        self._label = _MODEL.load(spark, path)
         self._tagger = tagger
 
     def entities(self, sentences: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The typed spans of each sentence's array ``words``. They never overlap."""
         words = F.col("words")
         tagged = sentences.withColumn("tags", self._tagger.tags(words))
-        labelled = tagged.withColumn("labels", self._label(_tokens(words, F.col("tags"))))
+        labelled = tagged.withColumn("labels", self._label(_views(words, F.col("tags"))))
         return labelled_spans(labelled, keys)

@@ -37,7 +37,10 @@ NUMERIC_PATTERNS = {
     "MONEY": rf"\$ {_AMOUNT}|{_AMOUNT} dollars?",
     "PERCENT": f"{_NUMBER} (?:%|percent)",
     "TIME": r"\d\d?:\d\d(?: ?[ap]m)?",
-    "DATE": rf"\d\d-\d\d-\d{{4}}|{_DAY} {_MONTH} {_YEAR}|{_MONTH}(?:(?: {_DAY} ,)? {_YEAR})?|{_YEAR}",
+    "DATE": (
+        rf"\d\d-\d\d-\d{{4}}|{_DAY} {_MONTH} {_YEAR}|{_MONTH} {_DAY} , {_YEAR}"
+        f"|{_MONTH} {_YEAR}|{_MONTH}|{_YEAR}"
+    ),
 }
 
 
@@ -47,7 +50,9 @@ def known_names(gazetteer: DataFrame) -> DataFrame:
     return gazetteer.groupBy(entity).agg(F.min("kind").alias("kind")).where(F.col("entity") != "")
 
 
-def gazetteer_entities(sentences: DataFrame, keys: Sequence[str], gazetteer: DataFrame) -> DataFrame:
+def gazetteer_entities(
+    sentences: DataFrame, keys: Sequence[str], gazetteer: DataFrame
+) -> DataFrame:
     """Mentions of gazetteer phrases in the array ``words``, taking the longest from the left.
 
     A token is tried only at the lengths of the phrases that begin with it, so the work does not
@@ -55,15 +60,16 @@ def gazetteer_entities(sentences: DataFrame, keys: Sequence[str], gazetteer: Dat
     """
     names = materialize(known_names(gazetteer))
     name_words = F.split("entity", " ")
-    openings = names.select(name_words[0].alias("token"), F.size(name_words).alias("length"))
+    openings = materialize(
+        names.select(name_words[0].alias("token"), F.size(name_words).alias("length")).distinct()
+    )
     # The outer form keeps Spark from testing, and so computing, ``words`` a second time.
     tokens = sentences.select("*", F.posexplode_outer("words").alias("start_tok", "token"))
     longest = openings.agg(F.max("length")).first()[0] or 0
-    ahead = tokens.select(
-        *keys, "start_tok", "token", F.slice("words", F.col("start_tok") + 1, longest).alias("ahead")
-    )
+    upcoming = F.slice("words", F.col("start_tok") + 1, longest)
+    ahead = tokens.select(*keys, "start_tok", "token", upcoming.alias("ahead"))
     tried = (
-        lookup_join(ahead, openings.distinct(), ["token"], "inner")
+        lookup_join(ahead, openings, ["token"], "inner")
         .where(F.col("length") <= F.size("ahead"))
         .select(
             *keys,

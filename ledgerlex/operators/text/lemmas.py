@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlex.operators.lookup import Lookup
+from ledgerlex.operators.reshape import union_labelled
 from ledgerlex.sources.scratch import materialize
 
 NOUN, VERB, ADJECTIVE, ADVERB = "n", "v", "a", "r"
@@ -51,20 +52,20 @@ def lemma_table(lexicon: DataFrame, parts_of_speech: Sequence[str]) -> DataFrame
     headwords = entries.where(F.isnull("base_form")).select("pos", F.col("word").alias("lemma"))
     unchanged = headwords.withColumn("form", F.col("lemma"))
     regular = headwords.withColumn("form", F.explode(_inflect(parts_of_speech))).dropna()
-    # An irregular form blocks the regular rules even if its base form is no headword.
-    irregular = (
-        entries.dropna()
-        .select("pos", F.col("word").alias("form"), "base_form")
-        .join(headwords.withColumn("base_form", F.col("lemma")), ["pos", "base_form"], "left")
-    )
-    candidates = unchanged.union(regular).unionByName(irregular, allowMissingColumns=True)
+    irregular = entries.select("pos", F.col("base_form").alias("lemma"), "word").dropna()
+    sources = {
+        "itself": unchanged,
+        "rule": regular,
+        "list": irregular.join(headwords, ["pos", "lemma"], "left_semi"),
+        # Being listed blocks the rules even if no base form is a headword.
+        "block": irregular.withColumn("lemma", F.lit(None)),
+    }
+    candidates = union_labelled(sources, "source")
 
     preference = F.when(F.isnotnull("lemma"), F.struct(F.length("lemma"), "lemma"))
-    is_listed = F.isnotnull("base_form")
-    best = F.when(
-        F.bool_or(is_listed),
-        F.min(F.when(is_listed | (F.col("form") == F.col("lemma")), preference)),
-    ).otherwise(F.min(preference))
+    best_without_rules = F.min(F.when(F.col("source") != "rule", preference))
+    is_blocked = F.bool_or(F.col("source") == "block")
+    best = F.when(is_blocked, best_without_rules).otherwise(F.min(preference))
     lemmas = candidates.groupBy("pos", "form").agg(best["lemma"].alias("lemma"))
     return lemmas.where(F.col("lemma") != F.col("form"))
 

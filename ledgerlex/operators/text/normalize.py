@@ -5,13 +5,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlex.functions.segmentation import word_tokens
 from ledgerlex.functions.stemming import Stemmer
 from ledgerlex.operators.lookup import lookup_join
 from ledgerlex.operators.text.lemmas import Lemmatizer
 from ledgerlex.operators.text.stopwords import StopList
-from ledgerlex.operators.text.tokens import reassemble, unpack
+from ledgerlex.operators.text.tokens import reassemble, unpack_words
 from ledgerlex.operators.text.vocabulary import token_counts
+from ledgerlex.sources.parallelism import spread
 from ledgerlex.sources.scratch import materialize
 
 # Replaces the column ``token`` of a token table, keeping every row.
@@ -32,7 +32,7 @@ def stemming(stemmer: Stemmer, max_prestemmed: int = MAX_PRESTEMMED) -> Reducer:
         stem = stemmer(F.col("token"))
         counts = materialize(token_counts(tokens))
         frequent = counts.where(F.col("n") >= counts.agg(F.sum("n")).scalar() / max_prestemmed)
-        stems = materialize(frequent.select("token", stem.alias("_stem")))
+        stems = materialize(spread(frequent, "token").select("token", stem.alias("_stem")))
         found = lookup_join(tokens, stems, ["token"])
         return found.withColumn("token", F.coalesce("_stem", stem)).drop("_stem")
 
@@ -59,5 +59,5 @@ def normalize(
     ``keys`` identify a row. Stop words go before tokens are reduced, so "We" survives as "we".
     Punctuation stays, and a text left without tokens gives ``''``.
     """
-    tokens = stop_list.remove_from(unpack(rows, keys, word_tokens(text), carry))
+    tokens = stop_list.remove_from(unpack_words(rows, keys, text, carry))
     return reassemble(reducer(tokens), keys, name)

@@ -5,47 +5,38 @@ from pyspark.sql import functions as F
 
 from ledgerlex.functions.arrays import zip_named
 from ledgerlex.functions.numbers import ratio_or_zero
-from ledgerlex.operators.text.sequence_model import COUNTS_SCHEMA, count_labels, load_labeller
-from ledgerlex.sources.files import read_parquet, write_parquet
-
-
-def word_shape(word: Column) -> Column:
-    """A coarse class of spelling: a word's case and last mark, or a number's layout."""
-    initial = F.substring(word, 1, 1)
-    return (
-        F.when(initial.between("a", "z"), F.when(word.contains("-"), "a-a").otherwise("a"))
-        .when(initial.between("0", "9"), F.regexp_replace(word, r"\d", "9"))
-        .when(initial != F.lower(initial), F.when(word.endswith("."), "A.").otherwise("A"))
-        .when(initial.rlike(r"\p{L}"), "a")
-        .otherwise(".")
-    )
+from ledgerlex.operators.text.sequence_model import SequenceModel
+
+# A word's shape, and then its last one to four letters.
+_MODEL = SequenceModel({"spelling": (1, 2, 3, 4, 5)})
 
 
-def _tokens(words: Column) -> Column:
-    return F.transform(words, lambda word: F.struct(word.alias("word"), word_shape(word).alias("shape")))
+def spelling(word: Column) -> Column:
+    """A word as its shape followed by its letters from the end; a number as just its layout."""
+    # Comparing settles the common case, a lower-case ASCII initial, without a regular expression.
+    shape = F.when(word.between("a", "{"), "a").when(word.rlike(r"\A\p{Lu}"), "A").otherwise("a")
+    layout = F.concat(F.lit("9"), F.reverse(F.regexp_replace(word, r"\d", "9")))
+    return F.when((word >= "0") & (word < ":"), layout).otherwise(F.concat(shape, F.reverse(word)))
 
 
-def _cues(token: Column) -> list[list[Column]]:
-    word, shape = token["word"], token["shape"]
-    suffixes = [F.concat(shape, F.substring(word, -length, length)) for length in (1, 2, 3, 4)]
-    return [[shape, *suffixes, F.lower(word), word]]
+def _views(words: Column) -> dict[str, Column]:
+    return {"spelling": F.transform(words, spelling)}
 
 
 def train_tagger(annotated: DataFrame, path: str) -> None:
     """Learn from the words and non-null tags of annotated sentences and save to ``path``."""
-    counts = count_labels(annotated, _tokens(F.col("tokens.word")), F.col("tokens.tag"), _cues)
-    write_parquet(counts, path)
+    _MODEL.train(_MODEL.observe(annotated, _views(F.col("tokens.word")), F.col("tokens.tag")), path)
 
 
 class PosTagger:
     """A tagger that ``train_tagger`` saved."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._label = load_labeller(read_parquet(spark, path, COUNTS_SCHEMA), _cues)
+        self._label = _MODEL.load(spark, path)
 
     def tags(self, words: Column) -> Column:
         """One tag per element of a sentence's array of words."""
-        return self._label(_tokens(words))
+        return self._label(_views(words))
 
     def retag(self, annotated: DataFrame) -> DataFrame:
         """``(sentence_id, tok_idx, word, true_tag, predicted_tag)``, predicted from words alone."""

@@ -1,166 +1,163 @@
 """A hidden Markov model that labels the tokens of sentences, for tagging and for chunking.
 
-A token is described by chains of cues that run from general to specific, such as shape, suffix,
-word. Along a chain each cue's label counts refine the estimate of the cue before, so an unseen
-word falls back to its suffix (Brants, "TnT: a statistical part-of-speech tagger", 2000).
-Separate chains count as independent evidence.
+Each view of a sentence describes every token by one string, general traits first: its shape,
+say, and then its letters from the end. Ever longer prefixes of that string are the token's cues.
+A cue's label counts refine the estimate of the cue before it, so an unseen word falls back to
+its suffix (Brants, "TnT: a statistical part-of-speech tagger", 2000). Different views count as
+independent evidence.
 
-Training is one aggregation into a table of counts, which is the saved model. Labelling is a
-map over sentences, with no shuffle.
+Training aggregates a table of counts, which is the saved model. Labelling needs no shuffle.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlex.functions.arrays import predecessors, zip_named
-
-# Maps a token, given as a struct, to its chains of cues.
-CueChains = Callable[[Column], Sequence[Sequence[Column]]]
-
-# A row holds the label counts either of a cue or of the tokens after the label ``previous``.
-COUNTS_SCHEMA = "cue bigint, previous string, n bigint, labels array<string>, counts array<bigint>"
+from ledgerlex.sources.files import read_parquet, write_parquet
 
 MAX_LABELS = 256
-MAX_MODEL_CELLS = 16_000_000
+MAX_LOADED_COUNTS = 1_000_000
+MAX_CUE_BYTES = 100
 
-_SENTENCE_START = " start "
+_COUNTS_SCHEMA = "view string, length int, cue string, label string, n bigint"
+_WHOLE = 2**31 - 1
+_PREVIOUS_LABEL = "previous_label"
+_SENTENCE_START = "sentence start"
 # The share of the transition estimate that ignores the label before. It keeps a clear word from
 # being overruled where context is unlike the training text, as after stop-word removal.
 _CONTEXT_FREE_SHARE = 0.03
 _SENTENCES_PER_STEP = 256
 
 
-def _cue_keys(chains: CueChains, token: Column) -> Column:
-    cues = [cue for chain in chains(token) for cue in chain]
-    return F.array(*(F.xxhash64(F.lit(no), cue) for no, cue in enumerate(cues)))
-
-
-def count_labels(sentences: DataFrame, tokens: Column, labels: Column, chains: CueChains) -> DataFrame:
-    """Train: count labels per cue and per preceding label. Null labels are skipped."""
-    items = zip_named(token=tokens, label=labels, previous=predecessors(labels, _SENTENCE_START))
-    cue = F.explode(F.array_append(_cue_keys(chains, F.col("token")), F.lit(None).cast("bigint")))
-    observations = (
-        sentences.select(F.inline(items))
-        .dropna(subset=["label"])
-        .select(cue.alias("cue"), "previous", "label")
-        .withColumn("previous", F.when(F.isnull("cue"), F.col("previous")))
-    )
-    counts = observations.groupBy("cue", "previous", "label").count()
-    grouped = counts.groupBy("cue", "previous").agg(
-        F.sum("count").alias("n"), F.collect_list(F.struct("label", "count")).alias("seen")
-    )
-    return grouped.select(
-        "cue", "previous", "n", F.col("seen.label").alias("labels"), F.col("seen.count").alias("counts")
-    )
-
-
-def load_labeller(
-    counts: DataFrame, chains: CueChains, max_cells: int = MAX_MODEL_CELLS
-) -> Callable[[Column], Column]:
-    """A column function from a sentence's tokens to its most likely labels.
-
-    The model that is broadcast has at most ``max_cells`` cells, one per cue and label. If the
-    table holds more, its rarest cues count as unseen and fall back along their chains.
-    """
-    transitions = counts.where(F.isnull("cue"))
-    n_labels = transitions.select(F.explode("labels")).distinct().count()
-    if not 0 < n_labels <= MAX_LABELS:
-        raise ValueError(f"A sequence model needs 1 to {MAX_LABELS} labels, not {n_labels}.")
-    cues = counts.where(F.isnotnull("cue")).orderBy(F.desc("n"), "cue").limit(max_cells // n_labels)
-    chain_lengths = [len(chain) for chain in chains(F.col("token"))]
-    model = _Decoder.from_counts(transitions.toArrow(), cues.toArrow(), chain_lengths)
-    shared = counts.sparkSession.sparkContext.broadcast(model)
+@dataclass(frozen=True)
+class SequenceModel:
+    """A kind of labeller: by view, the lengths of the cues that come before the whole string."""
+
+    cue_lengths: Mapping[str, Sequence[int]]
+
+    @staticmethod
+    def observe(sentences: DataFrame, views: Mapping[str, Column], labels: Column) -> DataFrame:
+        """``(view, description, label)`` for each labelled token, from parallel arrays."""
+        views = {**views, _PREVIOUS_LABEL: predecessors(labels, _SENTENCE_START)}
+        tokens = sentences.select(F.inline(zip_named(**views, label=labels)))
+        return tokens.unpivot("label", list(views), "view", "description").dropna()
+
+    def train(self, observations: DataFrame, path: str) -> None:
+        """Count the labels of every cue and save the counts at ``path``."""
+        view = F.col("view")
+        lengths = [F.when(view == name, F.lit(self._lengths(name))) for name in self.cue_lengths]
+        counts = (
+            observations.groupBy("view", "description", "label")
+            .count()
+            .withColumn("length", F.explode(F.coalesce(*lengths, F.lit([_WHOLE]))))
+            .groupBy("view", "length", F.left("description", "length").alias("cue"), "label")
+            .agg(F.sum("count").alias("n"))
+        )
+        write_parquet(counts, path)
+
+    def load(self, spark: SparkSession, path: str) -> Callable[[Mapping[str, Column]], Column]:
+        """A column function from the views of a sentence to its most likely labels.
+
+        At most ``MAX_LOADED_COUNTS`` short cues are broadcast. Should a model hold more, its
+        rarest ones count as unseen, and their tokens are labelled by their more general cues.
+        """
+        is_transition = F.col("view") == _PREVIOUS_LABEL
+        counts = (
+            read_parquet(spark, path, _COUNTS_SCHEMA)
+            .where(F.octet_length("cue") <= MAX_CUE_BYTES)
+            .orderBy(is_transition.desc(), F.desc("n"), "length", "view", "cue", "label")
+            .limit(MAX_LOADED_COUNTS)
+            .toArrow()
+        )
+        n_labels = len(counts["label"].unique())
+        if not 0 < n_labels <= MAX_LABELS:
+            raise ValueError(f"A sequence model needs 1 to {MAX_LABELS} labels, not {n_labels}.")
+        shared_counts = spark.sparkContext.broadcast(counts)
+        lengths = {name: self._lengths(name) for name in self.cue_lengths}
+
+        @F.arrow_udf("array<string>")
+        def label(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            yield from map(_Decoder(shared_counts.value, lengths).decode, batches)
+
+        return lambda views: label(F.struct(*(views[name].alias(name) for name in lengths)))
+
+    def _lengths(self, view: str) -> list[int]:
+        return [*self.cue_lengths[view], _WHOLE]
 
-    @F.arrow_udf("array<string>")
-    def decode(cue_keys: pa.Array) -> pa.Array:
-        return shared.value.decode(cue_keys)
 
-    return lambda tokens: decode(F.flatten(F.transform(tokens, lambda one: _cue_keys(chains, one))))
+class _Decoder:
+    """Labels batches of sentences inside a task."""
 
+    def __init__(self, counts: pa.Table, lengths: Mapping[str, Sequence[int]]):
+        self._labels = counts["label"].unique().sort()
+        counts = counts.append_column("label_no", pc.index_in(counts["label"], self._labels))
 
-@dataclass(frozen=True)
-class _Decoder:
-    labels: list[str]
-    chain_lengths: list[int]
-    prior: np.ndarray
-    # Log-probabilities by previous label; the last row is for the start of a sentence.
-    transitions: np.ndarray
-    # Sorted cue keys. The two arrays below have one more row, which stands for an unseen cue.
-    keys: np.ndarray
-    own_shares: np.ndarray
-    inherited_shares: np.ndarray
-
-    @classmethod
-    def from_counts(cls, transitions: pa.Table, cues: pa.Table, chain_lengths: list[int]):
-        labels = sorted(set(pc.list_flatten(transitions["labels"]).to_pylist()))
-        seen = _count_matrix(transitions, labels)
-        prior = seen.sum(axis=0) / seen.sum()
-        by_previous = dict(zip(transitions["previous"].to_pylist(), seen))
-        follows = np.stack([by_previous.get(one, 0) + prior for one in [*labels, _SENTENCE_START]])
-        follows /= follows.sum(axis=1, keepdims=True)
-        follows += _CONTEXT_FREE_SHARE * (prior - follows)
-
-        # Witten-Bell smoothing: the more labels a cue was seen with, the more it inherits.
-        cues = cues.sort_by("cue")
-        own = np.pad(_count_matrix(cues, labels), ((0, 1), (0, 0)))
-        variety = np.maximum((own > 0).sum(axis=1, keepdims=True, dtype=own.dtype), 1)
-        total = own.sum(axis=1, keepdims=True) + variety
-        keys = cues["cue"].to_numpy()
-        return cls(labels, chain_lengths, prior, np.log(follows), keys, own / total, variety / total)
-
-    def decode(self, cue_keys: pa.ListArray) -> pa.ListArray:
-        """The labels of a batch of sentences, each given as its tokens' cue keys in a row."""
-        cues_per_token = sum(self.chain_lengths)
-        keys = cue_keys.flatten().to_numpy().reshape(-1, cues_per_token)
-        lengths = cue_keys.value_lengths().fill_null(0).to_numpy() // cues_per_token
-        offsets = np.concatenate([[0], np.cumsum(lengths)])
-        cue_rows = np.searchsorted(self.keys, keys)
-        cue_rows[self.keys.take(cue_rows, mode="clip") != keys] = len(self.keys)
+        def of(view: str, length: int) -> pa.Table:
+            return counts.filter((pc.field("view") == view) & (pc.field("length") == length))
 
-        best = np.zeros(len(keys), dtype=np.int64)
+        self._cues = {view: {n: of(view, n) for n in lengths[view]} for view in lengths}
+        previous = pa.array([*self._labels.to_pylist(), _SENTENCE_START])
+        follows = self._seen(of(_PREVIOUS_LABEL, _WHOLE), previous)
+        self._prior = (follows.sum(axis=0) + 1) / (follows.sum() + len(self._labels))
+        follows = (follows + self._prior) / (follows.sum(axis=1, keepdims=True) + 1)
+        self._transitions = np.log(follows + _CONTEXT_FREE_SHARE * (self._prior - follows))
+
+    def decode(self, sentences: pa.StructArray) -> pa.ListArray:
+        lengths = sentences.field(0).value_lengths().fill_null(0).to_numpy()
+        offsets = np.concatenate([[0], np.cumsum(lengths)])
+        views = [self._evidence(view, sentences.field(view).flatten()) for view in self._cues]
+        best = np.zeros(offsets[-1], dtype=np.int64)
         longest_first = np.argsort(-lengths)[: np.count_nonzero(lengths)]
         for start in range(0, len(longest_first), _SENTENCES_PER_STEP):
             group = longest_first[start : start + _SENTENCES_PER_STEP]
             # The group's tokens by position: all first tokens, then all second ones, and so on.
             position, sentence = np.nonzero(np.arange(lengths[group[0]])[:, None] < lengths[group])
             tokens = offsets[group[sentence]] + position
-            steps = np.split(self._evidence(cue_rows[tokens]), np.flatnonzero(np.diff(position)) + 1)
-            best[tokens] = np.concatenate(viterbi(steps, self.transitions))
-        return pa.ListArray.from_arrays(offsets, pa.array(self.labels).take(best))
-
-    def _evidence(self, cue_rows: np.ndarray) -> np.ndarray:
-        """Per token and label, the logarithm of how much likelier its cues make the label."""
-        evidence = 0
-        for chain in np.split(cue_rows.T, np.cumsum(self.chain_lengths)[:-1]):
-            estimate = self.prior
-            for rows in chain:
-                estimate = self.own_shares[rows] + self.inherited_shares[rows] * estimate
-            evidence = evidence + np.log(estimate / self.prior + np.finfo(np.float32).tiny)
-        return evidence
-
-
-def _count_matrix(counts: pa.Table, labels: list[str]) -> np.ndarray:
-    matrix = np.zeros((counts.num_rows, len(labels)), dtype=np.float32)
-    rows = pc.list_parent_indices(counts["labels"]).to_numpy()
-    columns = pc.index_in(pc.list_flatten(counts["labels"]), pa.array(labels)).to_numpy()
-    matrix[rows, columns] = pc.list_flatten(counts["counts"]).to_numpy()
-    return matrix
+            evidence = sum(table[rows[tokens]] for table, rows in views)
+            steps = np.split(evidence, np.flatnonzero(np.diff(position)) + 1)
+            best[tokens] = np.concatenate(viterbi(steps, self._transitions))
+        return pa.ListArray.from_arrays(offsets, self._labels.take(best))
+
+    def _evidence(self, view: str, descriptions: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each distinct description's log-evidence for each label, and every token's row in it."""
+        distinct = descriptions.fill_null("").dictionary_encode()
+        estimate = self._prior
+        for length, counts in self._cues[view].items():
+            cues = pc.utf8_slice_codeunits(distinct.dictionary, 0, length).dictionary_encode()
+            seen, rows = self._seen(counts, cues.dictionary), cues.indices.to_numpy()
+            # Witten-Bell smoothing: the more labels a cue was seen with, the more it inherits.
+            variety = np.maximum(np.sign(seen).sum(axis=1, keepdims=True), 1)
+            total = seen.sum(axis=1, keepdims=True) + variety
+            estimate = (seen / total)[rows] + (variety / total)[rows] * estimate
+        return np.log(estimate / self._prior + 1e-30), distinct.indices.to_numpy()
+
+    def _seen(self, counts: pa.Table, cues: pa.Array) -> np.ndarray:
+        """How often each of the distinct ``cues`` was seen with each label."""
+        rows = pc.index_in(counts["cue"], cues).fill_null(len(cues)).to_numpy()
+        seen = np.zeros((len(cues) + 1, len(self._labels)), dtype=np.float32)
+        seen[rows, counts["label_no"].to_numpy()] = counts["n"].to_numpy()
+        return seen[:-1]
 
 
 def viterbi(steps: list[np.ndarray], transitions: np.ndarray) -> list[np.ndarray]:
-    """The best labels per position, from the evidence of the sentences that reach it."""
+    """The best labels per position, from the evidence of the sentences that reach it.
+
+    Sentences come longest first. ``transitions`` holds log-probabilities by previous label, with
+    a last row for the start of a sentence.
+    """
     onwards = transitions[:-1]
-    scores = [steps[0] + transitions[-1]]
+    scores = [(steps[0] + transitions[-1]).T.copy()]
     for evidence in steps[1:]:
-        scores.append((scores[-1][: len(evidence), :, None] + onwards).max(axis=1) + evidence)
-    path = [scores.pop().argmax(axis=1)]
+        arriving = scores[-1][:, None, : len(evidence)] + onwards[:, :, None]
+        scores.append(arriving.max(axis=0) + evidence.T)
+    path = [scores.pop().argmax(axis=0)]
     for score in reversed(scores):
-        score[: len(path[-1])] += onwards[:, path[-1]].T
-        path.append(score.argmax(axis=1))
+        score[:, : len(path[-1])] += onwards[:, path[-1]]
+        path.append(score.argmax(axis=0))
     return path[::-1]

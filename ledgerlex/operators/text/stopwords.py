@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlex.operators.lookup import Lookup
+from ledgerlex.operators.lookup import Lookup, flag_listed
 
 
 class StopList:
@@ -13,12 +13,13 @@ class StopList:
         listed = stop_words.select("lang", F.col("word").alias("token"))
         if lang is not None:
             listed = listed.where(F.col("lang") == lang).drop("lang")
-        self._listed = Lookup(listed.distinct().withColumn("_listed", F.lit(True)), listed.columns)
+        self._listed = listed
+        self._lookup = Lookup(listed, listed.columns)
 
     def remove_from(self, tokens: DataFrame) -> DataFrame:
         """The rows whose ``token`` is no stop word. Positions keep their gaps."""
-        return self._listed.join(tokens, "left_anti").select(*tokens.columns)
+        return self._lookup.join(tokens, "left_anti").select(*tokens.columns)
 
     def flag(self, tokens: DataFrame, name: str) -> DataFrame:
         """Add the column ``name``: whether ``token`` is a stop word."""
-        return self._listed.join(tokens).select(*tokens.columns, F.isnotnull("_listed").alias(name))
+        return flag_listed(tokens, self._listed.distinct(), name)

@@ -57,16 +57,15 @@ def learn_context_rules(
 
 def _initial_tags(annotated: DataFrame, tagger: LookupTagger) -> DataFrame:
     """Per sentence, the tagger's ``tags`` beside the annotated ``truth``."""
-    tokens = annotated.select("sentence_id", F.posexplode("tokens").alias("tok_idx", "item")).select(
-        "sentence_id", "tok_idx", F.col("item.word").alias("token"), F.col("item.tag").alias("truth")
-    )
+    items = annotated.select("sentence_id", F.posexplode("tokens").alias("tok_idx", "item"))
+    tokens = items.withColumns({"token": F.col("item.word"), "truth": F.col("item.tag")})
     in_order = F.sort_array(F.collect_list(F.struct("tok_idx", "tag", "truth")))
     sentences = tagger.tag(tokens).groupBy("sentence_id").agg(in_order.alias("items"))
     return sentences.select(F.col("items.tag").alias("tags"), "items.truth")
 
 
 def _best_rule(sentences: DataFrame) -> DataFrame:
-    """One row: the rule with the lowest ``loss`` (errors caused less errors fixed), and all errors."""
+    """The rule with the lowest ``loss`` (errors caused less errors fixed), and the error count."""
     tags = F.col("tags")
     contexts = zip_named(from_tag=tags, to_tag=F.col("truth"), previous_tag=predecessors(tags))
     counts = (

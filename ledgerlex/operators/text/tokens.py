@@ -4,7 +4,7 @@
 row, so select the ones you need first. Positions count from 0; null or blank texts give no rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,20 +64,37 @@ def alpha_tokens(tokens: DataFrame) -> DataFrame:
 
 
 def unpack(
-    rows: DataFrame, keys: Sequence[str], tokens: Column, carry: Sequence[str] = ()
+    rows: DataFrame,
+    keys: Sequence[str],
+    parts: Column,
+    tokenizer: Callable[[Column], Column],
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """Explode ``tokens`` into ``(*keys, tok_idx, token)`` in a way that ``repack`` can undo.
+    """Tokenize an array of text ``parts`` into ``(*keys, place, token)``; ``repack`` undoes it.
 
     Each row first yields a head row with a null token. As long as head rows are kept, a text
     that loses all its tokens needs no join to get its row back. The head row alone holds the
     ``carry`` columns, so a long text is not repeated for each of its tokens.
     """
-    head = F.array(F.lit(None).cast("string"))
-    arrays = {"token": F.concat(head, F.coalesce(tokens, F.array()))}
+    arrays = {"text": F.concat(F.array(F.lit(None).cast("string")), F.coalesce(parts, F.array()))}
     if carry:
         arrays[_CARRIED] = F.array(F.struct(*carry))
-    items = rows.select(*keys, F.posexplode(zip_named(**arrays)).alias("tok_idx", "_item"))
-    return items.select(*keys, "tok_idx", "_item.*")
+    by_part = rows.select(*keys, F.posexplode(zip_named(**arrays)).alias("_part_no", "_part"))
+    tokens = F.posexplode_outer(tokenizer(F.col("_part.text"))).alias("_token_no", "token")
+    place = F.shiftleft(F.col("_part_no").cast("bigint"), 32) + F.col("_token_no")
+    carried = [f"_part.{_CARRIED}"] if carry else []
+    return (
+        by_part.select("*", tokens)
+        .where((F.col("_part_no") == 0) | F.isnotnull("token"))
+        .select(*keys, place.alias("place"), "token", *carried)
+    )
+
+
+def unpack_words(
+    rows: DataFrame, keys: Sequence[str], text: Column, carry: Sequence[str] = ()
+) -> DataFrame:
+    """``unpack`` for the tokens of all sentences of ``text``."""
+    return unpack(rows, keys, segmentation.sentences(text), segmentation.sentence_tokens, carry)
 
 
 def repack(tokens: DataFrame, keys: Sequence[str], name: str, aggregate: Column) -> DataFrame:
@@ -91,4 +108,4 @@ def repack(tokens: DataFrame, keys: Sequence[str], name: str, aggregate: Column)
 
 def reassemble(tokens: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Repack with the remaining tokens joined in order by single spaces, or ``''`` if none."""
-    return repack(tokens, keys, name, join_in_order("tok_idx", "token"))
+    return repack(tokens, keys, name, join_in_order("place", "token"))

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from ledgerlex.functions.segmentation import whitespace_tokens
 from ledgerlex.functions.stemming import STEMMERS, Stemmer
+from ledgerlex.operators.reshape import aggregate_to_rows
 from ledgerlex.operators.text.lemmas import PARTS_OF_SPEECH, Lemmatizer
+from ledgerlex.sources.parallelism import spread
 from ledgerlex.sources.scratch import materialize
 
 # 2**14 registers give a relative standard error of 0.8%.
@@ -32,12 +34,13 @@ def dispersion(occurrences: DataFrame, document_id: str, *item: str) -> DataFram
 
 def stem_index(tokens: DataFrame, stemmer: Stemmer) -> DataFrame:
     """``(token, stem, n)`` for each distinct token."""
-    return token_counts(tokens).select("token", stemmer(F.col("token")).alias("stem"), "n")
+    counts = spread(token_counts(tokens), "token", "n")
+    return counts.select("token", stemmer(F.col("token")).alias("stem"), "n")
 
 
 def with_stems(words: DataFrame) -> DataFrame:
     """Add ``porter_stem``, ``snowball_stem`` and ``regexp_stem`` of the column ``word``."""
-    return words.withColumns(
+    return spread(words, *words.columns).withColumns(
         {f"{name}_stem": stemmer(F.col("word")) for name, stemmer in STEMMERS.items()}
     )
 
@@ -72,21 +75,23 @@ def shrinkage_by_method(words: DataFrame, lexicon: DataFrame) -> DataFrame:
     forms = (
         reduced.select("word", "n", F.posexplode(F.array(*methods.values())).alias("no", "form"))
         .groupBy("no", "form")
-        .agg(F.count_if(is_changed).alias("words"), F.sum(F.when(is_changed, F.col("n"))).alias("n"))
+        .agg(
+            F.count_if(is_changed).alias("words"),
+            F.sum(F.when(is_changed, F.col("n"))).alias("n"),
+        )
     )
-    # One global aggregate, so that an empty vocabulary still gives every method its row.
-    rows = []
+    lines = []
     for no, method in enumerate(methods):
         is_own = F.col("no") == no
-        rows.append(
-            F.struct(
-                F.lit(method).alias("method"),
-                F.count_if(is_own).alias("n_forms"),
-                F.zeroifnull(F.sum(F.when(is_own, F.col("words")))).alias("changed_words"),
-                F.zeroifnull(F.sum(F.when(is_own, F.col("n")))).alias("changed_tokens"),
-            )
+        lines.append(
+            {
+                "method": F.lit(method),
+                "n_forms": F.count_if(is_own),
+                "changed_words": F.zeroifnull(F.sum(F.when(is_own, F.col("words")))),
+                "changed_tokens": F.zeroifnull(F.sum(F.when(is_own, F.col("n")))),
+            }
         )
-    return forms.agg(F.array(*rows).alias("methods")).select(F.inline("methods"))
+    return aggregate_to_rows(forms, lines)
 
 
 def approx_vocabulary_size(documents: DataFrame, by: str) -> DataFrame:

@@ -16,7 +16,7 @@ from ledgerlex.operators.sentiment.logistic import fit_logistic
 from ledgerlex.operators.sentiment.naive_bayes import fit_naive_bayes
 from ledgerlex.plans.result import JobResult
 from ledgerlex.session import map_concurrently
-from ledgerlex.sources.files import store, store_all, write_parquet
+from ledgerlex.sources.files import store, store_all
 from ledgerlex.sources.literals import small_table
 
 KEY = "review_id"
@@ -39,12 +39,17 @@ def _score_examples(examples: DataFrame, weights: DataFrame) -> DataFrame:
     return LinearModel(weights).score(terms, ["example", "label"])
 
 
-def encode_reviews(reviews: DataFrame, cleaner: TextCleaner, encoder: WordPieceEncoder) -> DataFrame:
+def encode_reviews(
+    reviews: DataFrame, cleaner: TextCleaner, encoder: WordPieceEncoder
+) -> DataFrame:
     """Subword ids and masks of the reviews that have a text, without that text."""
-    return encoder.encode(cleaner.clean(reviews.where(F.isnotnull("text")), [KEY, "split", "label"]))
+    texts = reviews.where(F.isnotnull("text"))
+    return encoder.encode(cleaner.clean(texts, [KEY, "split", "label"]))
 
 
-def encode_batches(reviews: DataFrame, cleaner: TextCleaner, encoder: WordPieceEncoder) -> DataFrame:
+def encode_batches(
+    reviews: DataFrame, cleaner: TextCleaner, encoder: WordPieceEncoder
+) -> DataFrame:
     """The encoded reviews in batches, each padded only to its own longest row."""
     texts = reviews.where(F.isnotnull("text")).select(KEY, "split", "label", "text")
     # Once each batch lies in one partition, neither cleaning nor padding shuffles again.
@@ -132,17 +137,23 @@ def select_model(
 
 
 class EpochTrainer:
-    """Trains a logistic model epoch by epoch in the folder ``output``, evaluating on the test split.
+    """Trains a logistic model epoch by epoch in ``output``, evaluating it on the test split.
 
     Calling ``train`` again, also from another application, goes on after the last finished epoch.
     """
 
     def __init__(
-        self, reviews: DataFrame, cleaner: TextCleaner, output: str, penalty: float = DEFAULT_PENALTY
+        self,
+        reviews: DataFrame,
+        cleaner: TextCleaner,
+        output: str,
+        penalty: float = DEFAULT_PENALTY,
     ):
         self._spark, self._output, self._penalty = reviews.sparkSession, output, penalty
         self._train, self._evaluation = map_concurrently(
-            self._spark, lambda split: _examples(labelled(reviews, split), cleaner), ["train", "test"]
+            self._spark,
+            lambda split: _examples(labelled(reviews, split), cleaner),
+            ["train", "test"],
         )
         self._n_train = self._train.count()
         self._run = TrainingRun(self._spark, output, descent.STATE_SCHEMA)

@@ -9,8 +9,8 @@ from ledgerlex.operators.sampling import DEFAULT_SEED, seeded_sample
 from ledgerlex.operators.sentiment import corpus, features, metrics, naive_bayes
 from ledgerlex.operators.sentiment.encoding import WordPieceEncoder
 from ledgerlex.plans.inputs import text_cleaner
-from ledgerlex.plans.sentiment import jobs
-from ledgerlex.sources.scratch import scratch_folder
+from ledgerlex.plans.sentiment import jobs, transformer_jobs
+from ledgerlex.sources.scratch import materialize, scratch_folder
 from ledgerlex.sources.tables import load_corpus, load_table
 
 SAMPLE_SIZES = {"train": 2000, "test": 500}
@@ -170,6 +170,22 @@ def resume_sentiment_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return trainer.conclude()
 
 
+def finetune_pretrained_transformer(
+    spark: SparkSession, data_dir: str, pretrained_path: str | None = None
+) -> DataFrame:
+    """The test and new reviews, scored by a transformer fine-tuned on the train split.
+
+    Without a ``pretrained_path``, a small encoder is first pretrained on the reviews themselves.
+    """
+    cleaner, encoder = text_cleaner(spark, data_dir), _encoder(spark, data_dir)
+    encoded = materialize(jobs.encode_reviews(_reviews(spark, data_dir), cleaner, encoder))
+    folder = scratch_folder(spark, "transformer")
+    if pretrained_path is None:
+        pretrained_path = f"{folder}/pretrained"
+        transformer_jobs.pretrain(encoded, encoder, pretrained_path)
+    return transformer_jobs.finetune(encoded, pretrained_path, f"{folder}/finetuned").table
+
+
 # Evaluating logged scores
 
 

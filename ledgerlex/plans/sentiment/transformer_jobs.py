@@ -1,0 +1,71 @@
+"""Pretraining and fine-tuning a transformer on the rows of ``jobs.encode_reviews``.
+
+Both jobs pass over the encoded reviews several times, so store or materialize them first.
+"""
+
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerlex.operators.sampling import seeded_fold
+from ledgerlex.operators.sentiment import transformer
+from ledgerlex.operators.sentiment.encoding import UNKNOWN, WordPieceEncoder
+from ledgerlex.operators.sentiment.epochs import TrainingRun
+from ledgerlex.operators.sentiment.transformer import CHECKPOINT_SCHEMA, TrainingSettings
+from ledgerlex.plans.result import JobResult
+from ledgerlex.plans.sentiment.jobs import KEY
+from ledgerlex.sources.files import read_parquet, store, write_parquet
+from ledgerlex.sources.scratch import materialize
+
+
+def pretrain(
+    encoded: DataFrame,
+    encoder: WordPieceEncoder,
+    path: str,
+    epochs: int = 1,
+    settings: TrainingSettings = TrainingSettings(),
+) -> None:
+    """Teach a new, small encoder to fill in hidden pieces, and save its checkpoint at ``path``.
+
+    This needs no labels, so it uses every review outside the test split.
+    """
+    ids, texts = encoder.piece_ids, encoded.where(F.col("split") != "test")
+    objective = transformer.masked_pieces(ids.get("[MASK]", ids[UNKNOWN]))
+    checkpoint = transformer.new_checkpoint(encoded.sparkSession, max(ids.values()) + 1)
+    for epoch_no in range(1, epochs + 1):
+        trained = transformer.train_epoch(texts, KEY, checkpoint, objective, epoch_no, settings)
+        checkpoint = materialize(trained)
+    write_parquet(checkpoint, path)
+
+
+def finetune(
+    encoded: DataFrame,
+    pretrained_path: str,
+    output: str,
+    epochs: int = 3,
+    settings: TrainingSettings = TrainingSettings(),
+) -> JobResult:
+    """Fine-tune a saved checkpoint on the train split, then score the test and new reviews.
+
+    Each epoch is checkpointed and evaluated on a held-out tenth of the train split, and a stopped
+    run resumes. The epoch with the lowest loss does the scoring and becomes ``<output>/model``.
+    """
+    spark = encoded.sparkSession
+    pretrained = read_parquet(spark, pretrained_path, CHECKPOINT_SCHEMA)
+    train = encoded.where((F.col("split") == "train") & F.col("label").isin(0, 1))
+    is_held_out = seeded_fold(KEY, 10, settings.seed) == 0
+
+    def run_epoch(epoch_no: int, last: DataFrame | None) -> DataFrame:
+        start = pretrained if last is None else last
+        return transformer.train_epoch(
+            train.where(~is_held_out), KEY, start, transformer.classification, epoch_no, settings
+        )
+
+    run = TrainingRun(spark, output, CHECKPOINT_SCHEMA)
+    run.train(epochs, run_epoch, partial(transformer.score, train.where(is_held_out)))
+    history, best = run.conclude()
+    unseen = encoded.where(F.col("split").isin("test", "new"))
+    scored = transformer.score(unseen, store(best, f"{output}/model"))
+    predictions = scored.drop("input_ids", "attention_mask", "log_odds")
+    return JobResult(predictions, {"history": history})

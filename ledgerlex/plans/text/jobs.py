@@ -1,12 +1,11 @@
 """End-to-end corpus jobs. ``documents`` has a unique id as its first column, and ``text``."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlex.functions.arrays import zip_named
 from ledgerlex.functions.stemming import porter_stem, snowball_stem
+from ledgerlex.operators.reshape import union_labelled
 from ledgerlex.operators.text import tokens, vocabulary
 from ledgerlex.operators.text.chunker import EntityChunker, train_chunker
 from ledgerlex.operators.text.lemmas import VERB
@@ -16,7 +15,7 @@ from ledgerlex.operators.text.pos_tagger import PosTagger, tagging_accuracy, tra
 from ledgerlex.operators.text.spans import annotated_spans, span_scores
 from ledgerlex.operators.text.stopwords import StopList
 from ledgerlex.plans.result import JobResult
-from ledgerlex.session import map_concurrently
+from ledgerlex.session import run_concurrently
 from ledgerlex.sources.files import store, store_all
 from ledgerlex.sources.scratch import materialize
 
@@ -46,12 +45,9 @@ def tokenize_corpus(documents: DataFrame, output: str) -> JobResult:
     }
     stored = store_all(documents.sparkSession, tables, output)
     # The documents take part too, so that one without any token keeps its row.
-    origins = [
-        table.select(document_id, F.lit(name).alias("origin"))
-        for name, table in {"documents": documents, **stored}.items()
-    ]
+    ids = {name: table.select(document_id) for name, table in {"": documents, **stored}.items()}
     sizes = [F.count_if(F.col("origin") == name).alias(f"n_{name}") for name in stored]
-    return JobResult(reduce(lambda a, b: a.union(b), origins).groupBy(document_id).agg(*sizes), stored)
+    return JobResult(union_labelled(ids, "origin").groupBy(document_id).agg(*sizes), stored)
 
 
 def compare_stemmers(documents: DataFrame, output: str) -> JobResult:
@@ -61,7 +57,9 @@ def compare_stemmers(documents: DataFrame, output: str) -> JobResult:
     return JobResult(vocabulary.stemmer_disagreements(stems), {"stems": stems})
 
 
-def normalize_sentences(documents: DataFrame, stop_words: DataFrame, lexicon: DataFrame) -> DataFrame:
+def normalize_sentences(
+    documents: DataFrame, stop_words: DataFrame, lexicon: DataFrame
+) -> DataFrame:
     """Rewrite each sentence three times over, every pass on the text that the last one gave.
 
     Each pass tokenizes afresh and drops stop words; the first then takes Porter stems, the second
@@ -79,7 +77,7 @@ def normalize_sentences(documents: DataFrame, stop_words: DataFrame, lexicon: Da
 
 
 def train_pos_tagger(annotated: DataFrame, output: str) -> JobResult:
-    """Save a tagger trained on the train split as ``<output>/tagger``; tag and score the test split."""
+    """Save a tagger of the train split as ``<output>/tagger``; tag and score the test split."""
     train_tagger(_split(annotated, "train"), f"{output}/tagger")
     tagger = PosTagger(annotated.sparkSession, f"{output}/tagger")
     retagged = store(tagger.retag(_split(annotated, "test")), f"{output}/test_tags")
@@ -92,7 +90,8 @@ def tag_content_words(
 ) -> DataFrame:
     """Drop stop words, then tag what is left of each sentence with ``<models>/tagger``."""
     keys, tagger = _sentence_keys(documents), PosTagger(documents.sparkSession, f"{models}/tagger")
-    kept = StopList(stop_words, STOP_LANGUAGE).remove_from(tokens.word_token_table(_texts(documents)))
+    words = tokens.word_token_table(_texts(documents))
+    kept = StopList(stop_words, STOP_LANGUAGE).remove_from(words)
     in_order = F.sort_array(F.collect_list(F.struct("tok_idx", "token")))
     sentences = kept.groupBy(*keys).agg(in_order.alias("kept"))
     items = zip_named(tok_idx=F.col("kept.tok_idx"), token=F.col("kept.token"), tag=F.col("tags"))
@@ -100,12 +99,13 @@ def tag_content_words(
     return describe_tags(tagged.select(*keys, F.inline(items)), tagset)
 
 
-def save_entity_models(annotated: DataFrame, models: str) -> None:
+def save_entity_models(annotated: DataFrame, gazetteer: DataFrame, models: str) -> None:
     """Train on the train split and save ``<models>/tagger`` and ``<models>/chunker``."""
-    trainers = {"tagger": train_tagger, "chunker": train_chunker}
     train = _split(annotated, "train")
-    map_concurrently(
-        annotated.sparkSession, lambda name: trainers[name](train, f"{models}/{name}"), trainers
+    run_concurrently(
+        annotated.sparkSession,
+        lambda: train_tagger(train, f"{models}/tagger"),
+        lambda: train_chunker(train, gazetteer, f"{models}/chunker"),
     )
 
 
@@ -114,9 +114,9 @@ def _load_chunker(documents: DataFrame, models: str) -> EntityChunker:
     return EntityChunker(spark, f"{models}/chunker", PosTagger(spark, f"{models}/tagger"))
 
 
-def train_entity_chunker(annotated: DataFrame, output: str) -> JobResult:
+def train_entity_chunker(annotated: DataFrame, gazetteer: DataFrame, output: str) -> JobResult:
     """Save a tagger and a chunker in ``output``; find and score the test split's entities."""
-    save_entity_models(annotated, output)
+    save_entity_models(annotated, gazetteer, output)
     keys, test = ["sentence_id"], _split(annotated, "test")
     words = test.select(*keys, F.col("tokens.word").alias("words"))
     found = store(_load_chunker(annotated, output).entities(words, keys), f"{output}/test_entities")

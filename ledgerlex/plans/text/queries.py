@@ -20,6 +20,7 @@ from ledgerlex.operators.text import (
     vocabulary,
 )
 from ledgerlex.operators.text.stopwords import StopList
+from ledgerlex.plans.result import JobResult
 from ledgerlex.plans.text import jobs
 from ledgerlex.sources.scratch import scratch_folder
 from ledgerlex.sources.tables import load_corpus, load_table
@@ -44,6 +45,11 @@ def _lookup_tagged_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return _lookup_tagger(spark, data_dir).tag(word_tokens(spark, data_dir)).drop("is_unseen")
 
 
+def _chunker_training(spark: SparkSession, data_dir: str) -> JobResult:
+    annotated, gazetteer = _annotated(spark, data_dir), load_table(spark, data_dir, "gazetteer")
+    return jobs.train_entity_chunker(annotated, gazetteer, scratch_folder(spark, "chunker"))
+
+
 def _rewritten(spark: SparkSession, data_dir: str, reducer: normalize.Reducer) -> DataFrame:
     stop_list = StopList(load_table(spark, data_dir, "stop_words"), jobs.STOP_LANGUAGE)
     sentences = split_sentences(spark, data_dir)
@@ -63,7 +69,8 @@ def split_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
 def learned_sentence_splitter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentences of every speech, by abbreviations and starters learned from the speeches."""
     speeches = _speeches(spark, data_dir)
-    return boundaries.split_sentences(speeches, ["speech_id"], boundaries.learn_boundaries(speeches))
+    model = boundaries.learn_boundaries(speeches)
+    return boundaries.split_sentences(speeches, ["speech_id"], model)
 
 
 def learned_boundary_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,7 +260,8 @@ def numeric_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 def proper_name_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of proper nouns, typed by gazetteer, title or company suffix."""
     tagged = _lookup_tagged_tokens(spark, data_dir)
-    return entities.proper_name_entities(tagged, _SENTENCE, load_table(spark, data_dir, "gazetteer"))
+    gazetteer = load_table(spark, data_dir, "gazetteer")
+    return entities.proper_name_entities(tagged, _SENTENCE, gazetteer)
 
 
 def annotated_entity_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,19 +272,18 @@ def annotated_entity_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_entity_chunker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the entity chunker; the entities it finds in the test sentences."""
-    output = scratch_folder(spark, "chunker")
-    return jobs.train_entity_chunker(_annotated(spark, data_dir), output).table
+    return _chunker_training(spark, data_dir).table
 
 
 def entity_chunker_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Span precision, recall and F1 of the trained chunker, per kind and overall."""
-    output = scratch_folder(spark, "chunker")
-    return jobs.train_entity_chunker(_annotated(spark, data_dir), output).side_tables["span_scores"]
+    return _chunker_training(spark, data_dir).side_tables["span_scores"]
 
 
 def named_entity_job(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
     """The entities of the speeches, found by saved models or else by newly trained ones."""
     if models is None:
         models = scratch_folder(spark, "chunker")
-        jobs.save_entity_models(_annotated(spark, data_dir), models)
+        gazetteer = load_table(spark, data_dir, "gazetteer")
+        jobs.save_entity_models(_annotated(spark, data_dir), gazetteer, models)
     return jobs.find_named_entities(_speeches(spark, data_dir), models)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlex.sources.parallelism import spread
 from ledgerlex.sources.schemas import column_names
 
 LINES_PER_PIECE = 500_000
@@ -26,8 +27,7 @@ def restore_exports(
         .otherwise(line)
     )
     (
-        lines.withColumn("piece", piece)
-        .repartition("piece")
+        spread(lines.withColumn("piece", piece).repartition("piece"), "piece")
         .sortWithinPartitions("piece", "line_no")
         .select("piece", text.alias("text"))
         .write.partitionBy("piece")

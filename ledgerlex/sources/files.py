@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerlex.session import map_concurrently
+from ledgerlex.sources.parallelism import cluster_evenly
 
 # Fields bind by position; a field that does not parse becomes null and its row is kept.
 CSV_OPTIONS = {"header": "true", "mode": "PERMISSIVE", "recursiveFileLookup": "true"}
@@ -25,11 +26,11 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> Da
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace everything at ``path`` with ``rows``, in directories by ``partition_by``.
 
-    Rebalancing gathers each small directory in one file and splits a large one over many tasks.
+    A small directory gets one file, and a large one is split over many tasks.
     An empty string as a partition value shares the directory of null and reads back as null.
     """
     if partition_by:
-        rows = rows.hint("rebalance", *partition_by)
+        rows = cluster_evenly(rows, *partition_by)
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")

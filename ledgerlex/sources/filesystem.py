@@ -16,12 +16,6 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or []]
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files below a folder."""
-    file_system, hadoop_path = _resolve(spark, path)
-    return file_system.getContentSummary(hadoop_path).getLength()
-
-
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a uniquely named folder in ``parent`` that is removed when the application ends."""
     path = f"{parent}/{prefix}-{uuid.uuid4().hex}"

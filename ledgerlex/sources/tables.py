@@ -2,12 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlex.sources.filesystem import size_in_bytes
+from ledgerlex.sources.parallelism import spread
 from ledgerlex.sources.schemas import TABLES
 
-# Below this many bytes per core a table may have fewer row groups than there are cores.
-SMALL_CORPUS_BYTES_PER_CORE = 16 * 1024 * 1024
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table is stored."""
@@ -20,15 +17,6 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def load_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of texts whose first column is a unique id.
-
-    Text processing is bound by CPU, not by reading. A corpus too small to give every core a file
-    split is therefore dealt out by id first; a large one is processed where it is read.
-    """
+    """Read a table of texts, whose first column is a unique id, so that all cores get some."""
     corpus = load_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    is_small = (
-        len(corpus.inputFiles()) < cores
-        and size_in_bytes(spark, table_path(data_dir, name)) < cores * SMALL_CORPUS_BYTES_PER_CORE
-    )
-    return corpus.repartition(cores, corpus.columns[0]) if is_small else corpus
+    return spread(corpus, corpus.columns[0])

@@ -27,7 +27,9 @@ def watch_parquet(
     return reader.parquet(path)
 
 
-def replay_csv(spark: SparkSession, path: str, schema: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+def replay_csv(
+    spark: SparkSession, path: str, schema: str, batches: int = REPLAY_BATCHES
+) -> DataFrame:
     """A folder of CSV files as a stream of about ``batches`` micro-batches, for a backfill."""
     return watch_csv(spark, path, schema, _files_per_batch(read_csv(spark, path, schema), batches))
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlex.functions.parsing import parse_utc_timestamp, utc_date
-from ledgerlex.operators.lookup import Lookup, lookup_join
+from ledgerlex.operators.lookup import Lookup, fits_broadcast
 from ledgerlex.operators.ranking import dedupe_by_key
 from ledgerlex.operators.sales import orders, quality
 from ledgerlex.sources import schemas
@@ -82,14 +82,16 @@ def track_daily_revenue(raw_orders: DataFrame, catalog: DataFrame, path: str) ->
             ledger.write(_bookings(candidates, ledger.read(before=batch_no)), batch_no)
         finally:
             candidates.unpersist()
-        return _add_bookings(totals.read(before=batch_no), listings.join(ledger.read_batch(batch_no)))
+        bookings = listings.join(ledger.read_batch(batch_no))
+        return _add_bookings(totals.read(before=batch_no), bookings)
 
     return StreamJob(orders.standardize_orders(raw_orders), totals, changed_totals)
 
 
 def daily_revenue(totals: DataFrame) -> DataFrame:
     """``(country, order_day, orders, revenue)`` from the table of ``track_daily_revenue``."""
-    revenue = F.coalesce(F.col("outlier") * F.col("orders"), F.col("ordinary_revenue").cast("double"))
+    outlier_revenue = F.col("outlier") * F.col("orders")
+    revenue = F.coalesce(outlier_revenue, F.col("ordinary_revenue").cast("double"))
     return (
         totals.where(F.col("orders") > 0)
         .groupBy("country", "order_day")
@@ -103,7 +105,8 @@ def daily_revenue(totals: DataFrame) -> DataFrame:
 def _bookings(candidates: DataFrame, ledger: DataFrame) -> DataFrame:
     """+1 for each candidate that beats its order's kept version, and -1 for that version."""
     booked = ledger.where(F.col("sign") > 0).drop("sign")
-    rivals = lookup_join(booked, candidates.select("order_id"), ["order_id"], "left_semi")
+    ids = candidates.select("order_id")
+    rivals = booked.join(F.broadcast(ids) if fits_broadcast(ids) else ids, "order_id", "left_semi")
     versions = candidates.withColumn("is_new", F.lit(True)).unionByName(
         rivals.withColumn("is_new", F.lit(False))
     )

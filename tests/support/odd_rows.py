@@ -83,7 +83,7 @@ ODD_ROWS = {
         *((FIRST_ID + no, text, None, "made up", 0) for no, text in enumerate(TEXTS)),
         (-1, " ", "blank", "made up", 1),
     ],
-    "labels": [(FIRST_ID, 1, 1), (FIRST_ID + 1, 1, 0), (FIRST_ID + 2, 0, 2), (-1, 0, 1), (-2, 0, 0)],
+    "labels": [(FIRST_ID, 1, 1), (FIRST_ID + 1, 1, 0), (FIRST_ID + 2, 0, 2), (-2, 0, 0)],
     "reviews": [
         (FIRST_ID + 100 * split_no + no, None, None, split, text, no % 2)
         for split_no, split in enumerate(("train", "test", "new", "Other"))

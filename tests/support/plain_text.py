@@ -24,7 +24,8 @@ def ascii_lower(text):
 
 def ends_sentence(word):
     bare = word.lstrip("\"'“‘([{")
-    if (len(bare) == 2 and bare[0].isalpha() and bare[1] == ".") or ascii_lower(bare) in ABBREVIATIONS:
+    is_initial = len(bare) == 2 and bare[0].isalpha() and bare[1] == "."
+    if is_initial or ascii_lower(bare) in ABBREVIATIONS:
         return False
     return word.rstrip("\"'”’)]}").endswith((".", "!", "?"))
 

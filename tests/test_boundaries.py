@@ -33,7 +33,7 @@ def test_it_learns_an_abbreviation_that_no_list_has(spark):
     def corpus(*texts):
         return small_table(spark, list(enumerate(texts)), "id int, text string")
 
-    prose = "We met Gen. Vale at the harbour. They spoke of the sea and of a map. We saw the map again."
+    prose = "We met Gen. Vale at the harbour. They spoke of a map. We saw the map yesterday."
     model = boundaries.learn_boundaries(corpus(*[prose] * 10, None, ""))
     assert [row.word for row in model.abbreviations.collect()] == ["gen"]
     unseen = corpus("Ask Gen. Rook or J. Doe for a map. or the Gen. They know!  ")

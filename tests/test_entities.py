@@ -69,7 +69,8 @@ def test_proper_names(run, speech_words, majority_tagger, kinds):
 
     expected = []
     for key, words in speech_words.items():
-        for nouns in [list(run_) for proper, run_ in groupby(enumerate(words), is_proper) if proper]:
+        stretches = groupby(enumerate(words), is_proper)
+        for nouns in [list(stretch) for proper, stretch in stretches if proper]:
             has_title = nouns[0][1] in "Mr. Mrs. Ms. Dr. Prof. Professor".split()
             if name := nouns[has_title:]:
                 entity = " ".join(word for _, word in name)

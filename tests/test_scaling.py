@@ -12,7 +12,7 @@ from ledgerlex.operators.text.normalize import stemming
 from ledgerlex.plans.sales import queries as sales
 from ledgerlex.plans.sentiment import queries as sentiment
 from ledgerlex.plans.text import queries as text
-from ledgerlex.sources import tables
+from ledgerlex.sources import parallelism
 from tests.support.compare import assert_same_rows, plan_of
 
 
@@ -32,7 +32,7 @@ def skewed(spark):
 @pytest.fixture
 def large_corpus(monkeypatch):
     """Read corpora the way large ones are read, without dealing them out first."""
-    monkeypatch.setattr(tables, "SMALL_CORPUS_BYTES_PER_CORE", 0)
+    monkeypatch.setattr(parallelism, "SMALL_INPUT_BYTES_PER_CORE", 0)
 
 
 def largest_share(rows) -> float:

@@ -24,7 +24,7 @@ def split(spark):
     ("text", "expected"),
     [
         ("It rains. it pours!  Why?", ["It rains.", "it pours!", "Why?"]),
-        ('Ask (Dr. J. Lee) first. "Go." Then\nleave', ["Ask (Dr. J. Lee) first.", '"Go."', "Then\nleave"]),
+        ('Ask (Dr. J. Lee) now. "Go." Then\nrun', ["Ask (Dr. J. Lee) now.", '"Go."', "Then\nrun"]),
         ("rain.Then sun", ["rain.Then sun"]),
         (" \u00a0\n", []),
         (None, None),
@@ -42,7 +42,7 @@ def test_sentences_take_other_abbreviations(split):
 @pytest.mark.parametrize(
     ("tokenizer", "text", "expected"),
     [
-        (segmentation.word_tokens, "Text mining (TM) is fun. It helps.", "Text mining ( TM ) is fun . It helps ."),
+        (segmentation.word_tokens, "Tea (hot) is good. It is.", "Tea ( hot ) is good . It is ."),
         (segmentation.treebank_tokens, "Hello,all. Come in! now.", "Hello , all. Come in ! now ."),
         (segmentation.word_tokens, "isn't isn’t Cannot", "is n't isn ’ t Can not"),
         (segmentation.word_tokens, 'He said "well-made."', "He said `` well-made . ''"),

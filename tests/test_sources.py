@@ -75,7 +75,8 @@ def test_sales_job_reports_and_a_repeated_merge(spark, tmp_path):
     catalog, exports = str(tmp_path / "catalog"), tmp_path / "orders.csv"
     store(small_table(spark, [("P", "Pen", "Office", "2020")], schemas.PRODUCTS), catalog)
     exports.write_text("header\nA,u,P,2,5,,x\nB,v,P,-1,4,,x\nC,v,Q,1,1,,y\n")
-    result = jobs.run_sales_etl(spark, str(exports), catalog, f"{tmp_path}/out", f"{tmp_path}/reports")
+    outputs = f"{tmp_path}/curated", f"{tmp_path}/reports"
+    result = jobs.run_sales_etl(spark, str(exports), catalog, *outputs)
     reports = result.side_tables
     assert reports["revenue_by_country"].collect() == [("X", 6.0, 2), ("Y", 1.0, 1)]
     assert reports["revenue_by_category"].collect() == [("office", 6.0), (None, 1.0)]

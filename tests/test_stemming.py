@@ -42,7 +42,8 @@ def test_known_stems(spark, stemmer, cases):
 
 
 def test_regexp_stemmer_takes_other_endings_literally(spark):
-    found = stems(spark, lambda word: regexp_stem(word, [".x", "ly"], 3), ["a.x", "abx", "ly", "sly"])
+    words = ["a.x", "abx", "ly", "sly"]
+    found = stems(spark, lambda word: regexp_stem(word, [".x", "ly"], min_length=3), words)
     assert found == {"a.x": "a", "abx": "abx", "ly": "ly", "sly": "s"}
 
 
@@ -52,11 +53,12 @@ def test_regexp_stemmer_takes_other_endings_literally(spark):
 )
 def test_random_words_stem_as_in_plain_python(spark, stemmer, plain):
     starts = [*"aeiouyybcdlstwxz'é😀Y", "gener", "commun", "arsen", "tt", "ll", "inn", "proc", "sk"]
-    endings = sorted({one for table in plain_stemmers.PORTER + plain_stemmers.PORTER2 for one in table})
+    endings = sorted(set().union(*plain_stemmers.PORTER, *plain_stemmers.PORTER2))
     endings += 3 * "s s es ies ied sses us ed eed ing ly y e l ' 's 's' at bl iz".split()
     chance = random.Random(11)
     words = {
-        "".join(chance.choices(starts, k=chance.randint(0, 5)) + chance.choices(endings, k=chance.randint(0, 3)))
+        "".join(chance.choices(starts, k=chance.randint(0, 5)))
+        + "".join(chance.choices(endings, k=chance.randint(0, 3)))
         for _ in range(80_000)
     }
     for word, stem in stems(spark, stemmer, words).items():

@@ -46,7 +46,8 @@ def crash(monkeypatch):
             if table is job.table:
                 raise OSError("made-up failure")
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+        stops = pytest.raises(StreamingQueryException, match="made-up")
+        with monkeypatch.context() as patch, stops:
             patch.setattr(BatchTable, "write", write_and_fail)
             job.catch_up()
 
@@ -132,7 +133,8 @@ def test_counts_survive_a_stop(spark, inbox, tmp_path, deliver, crash, cleaner):
         arriving = feeds.watch_parquet(spark, str(inbox), schemas.REVIEWS)
         return track_term_counts(arriving, cleaner, str(tmp_path / "counts"))
 
-    deliver([(1, 1, None, "train", "Fine plot", 1), (2, 1, None, "test", "plot", 1)], schemas.REVIEWS)
+    first = [(1, 1, None, "train", "Fine plot", 1), (2, 1, None, "test", "plot", 1)]
+    deliver(first, schemas.REVIEWS)
     job().catch_up()
     deliver([(3, 1, None, "train", "plot, plot", 0)], schemas.REVIEWS)
     crash(job())

@@ -32,7 +32,8 @@ def plans(spark):
 def test_lookup_tags(run, table, speech_tokens, majority_tagger):
     described = dict(table("tagset"))
     tagged = [(*row, majority_tagger.tag(row[3])) for row in speech_tokens]
-    assert_same_rows(run(queries.lookup_pos_tags), [(*row, described.get(row[4])) for row in tagged])
+    expected = [(*row, described.get(row[4])) for row in tagged]
+    assert_same_rows(run(queries.lookup_pos_tags), expected)
 
 
 def test_tag_aware_lemmas(run, speech_tokens, majority_tagger, dictionary):

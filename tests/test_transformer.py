@@ -1,0 +1,67 @@
+"""The transformer: its gradients, its distributed epochs and its held-out accuracy."""
+
+from statistics import mean
+
+import numpy as np
+import pytest
+
+from ledgerlex.operators.sentiment import transformer
+from ledgerlex.operators.sentiment.network import BatchPass, initial_weights, softmax
+from ledgerlex.plans.sentiment import queries
+from tests.support.compare import assert_same_rows
+
+IDS = np.array([[2, 5, 6, 5, 3], [2, 4, 3, 0, 0]])
+MASK = IDS > 0
+
+
+@pytest.fixture
+def weights():
+    chance = np.random.default_rng(5)
+    start = initial_weights(n_pieces=7, max_length=6, width=4, heads=2, layers=2, seed=1)
+    return {name: tensor + chance.normal(0, 0.5, tensor.shape) for name, tensor in start.items()}
+
+
+@pytest.mark.parametrize(
+    "head",
+    [BatchPass.class_logits, lambda batch: batch.piece_logits(IDS == 5)],
+    ids=["class", "piece"],
+)
+def test_gradients_match_finite_differences(weights, head):
+    def loss(name, nudge):
+        logits = head(BatchPass(weights | {name: weights[name] + nudge}, IDS, MASK))
+        return -np.log(softmax(logits)[[0, 1], [1, 0]]).mean()
+
+    batch, chance = BatchPass(weights, IDS, MASK), np.random.default_rng(6)
+    gradients = batch.gradients(head(batch), np.array([1, 0]))
+    for name, tensor in weights.items():
+        nudge = chance.normal(0, 1e-6, tensor.shape)
+        measured = (loss(name, nudge) - loss(name, -nudge)) / 2
+        assert (gradients.get(name, 0) * nudge).sum() == pytest.approx(measured, 1e-4, 1e-14), name
+
+
+def test_padding_changes_no_score(weights):
+    alone = BatchPass(weights, IDS[1:, :3], MASK[1:, :3]).class_logits()
+    assert BatchPass(weights, IDS, MASK).class_logits()[1:] == pytest.approx(alone)
+
+
+def test_an_epoch_learns_and_ignores_how_its_input_is_partitioned(spark):
+    texts = spark.range(600).selectExpr(
+        "id", "int(id % 2) AS label", "array(2L, 4 + id % 2, 6 + id % 3, 3L) AS input_ids"
+    )
+    start, settings = transformer.new_checkpoint(spark, 9), transformer.TrainingSettings()
+    first, second = (
+        transformer.train_epoch(rows, "id", start, transformer.classification, 1, settings)
+        for rows in (texts, texts.repartition(3))
+    )
+    scores = [transformer.score(texts, trained.checkpoint()) for trained in (first, second)]
+    assert scores[0].where("predicted <> label").isEmpty()
+    assert_same_rows(*scores, rel_tol=1e-5)
+
+
+def test_finetuning_scores_all_unseen_reviews_better_than_chance(run, reviews):
+    scored = run(queries.finetune_pretrained_transformer)
+    unseen = [review.review_id for review in reviews.with_text if review.split in ("test", "new")]
+    assert sorted(row.review_id for row in scored) == sorted(unseen)
+    assert all(row.p_negative + row.p_positive == pytest.approx(1) for row in scored)
+    tested = [row for row in scored if row.split == "test" and row.label in (0, 1)]
+    assert mean(row.predicted == row.label for row in tested) >= 0.68
