@@ -32,12 +32,13 @@ def total_amount() -> Column:
 
 
 def standardize_orders(raw_orders: DataFrame) -> DataFrame:
-    """Drop rows without keys, trim and upper-case the country, and fill the defaults."""
-    return (
-        raw_orders.where(~lacks_key())
-        .withColumn("country", F.upper(F.trim("country")))
-        .fillna(DEFAULTS)
-    )
+    """Drop rows without keys, standardize the country and the number types, and fill defaults."""
+    standardized = {
+        "country": F.upper(F.trim("country")),
+        "quantity": F.col("quantity").try_cast("int"),
+        "price": F.col("price").try_cast("double"),
+    }
+    return raw_orders.where(~lacks_key()).withColumns(standardized).fillna(DEFAULTS)
 
 
 def with_order_time(orders: DataFrame) -> DataFrame:

@@ -96,4 +96,4 @@ def _step_size(examples: DataFrame, n: int, penalty: float, aimed: DataFrame) ->
     )
     slopes = loss_slopes.union(penalty_slopes).toDF("step", "slope")
     slope_at = dict(slopes.groupBy("step").sum("slope").collect())
-    return float(np.interp(0.0, [slope_at[size] for size in _STEP_SIZES], _STEP_SIZES))
+    return float(np.interp(0.0, [slope_at.get(size, 0.0) for size in _STEP_SIZES], _STEP_SIZES))

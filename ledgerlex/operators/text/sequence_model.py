@@ -76,8 +76,11 @@ class SequenceModel:
             .toArrow()
         )
         n_labels = len(counts["label"].unique())
-        if not 0 < n_labels <= MAX_LABELS:
-            raise ValueError(f"A sequence model needs 1 to {MAX_LABELS} labels, not {n_labels}.")
+        if n_labels > MAX_LABELS:
+            raise ValueError(f"A sequence model takes at most {MAX_LABELS} labels, not {n_labels}.")
+        if n_labels == 0:
+            failure = F.raise_error(f"The model at {path} was trained without any label.")
+            return lambda _views: failure.cast("array<string>")
         shared_counts = spark.sparkContext.broadcast(counts)
         lengths = {name: self._lengths(name) for name in self.cue_lengths}
 

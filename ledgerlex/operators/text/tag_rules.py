@@ -2,6 +2,7 @@
 tagger" (1992). A rule changes one tag to another wherever a third stands directly before it.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,59 +10,66 @@ from pyspark.sql import functions as F
 
 from ledgerlex.functions.arrays import predecessors, zip_named
 from ledgerlex.operators.text.lookup_tagger import LookupTagger
-from ledgerlex.sources.literals import small_table
+from ledgerlex.operators.text.tokens import gather, scatter
 from ledgerlex.sources.scratch import materialize
 
-_RULES_SCHEMA = (
+RULES_SCHEMA = (
     "round_no int, from_tag string, to_tag string, previous_tag string, gain bigint, "
     "errors_left bigint"
 )
 
 
 class ContextRule(NamedTuple):
-    """Change ``from_tag`` to ``to_tag`` after ``previous_tag``."""
+    """Change ``from_tag`` to ``to_tag`` after ``previous_tag``; and how that did in training."""
 
+    round_no: int
     from_tag: str
     to_tag: str
     previous_tag: str
+    gain: int
+    errors_left: int
 
-    def apply(self, tags: Column) -> Column:
-        """A sentence's tags with the rule applied to all of them at once."""
+    def apply(self, sentences: DataFrame) -> DataFrame:
+        """Apply the rule to all of each sentence's ``tags`` at once."""
 
-        def corrected(tag: Column, position: Column) -> Column:
-            applies = (tag == self.from_tag) & (F.get(tags, position - 1) == self.previous_tag)
+        def corrected(tag: Column, previous: Column) -> Column:
+            applies = (tag == self.from_tag) & (previous == self.previous_tag)
             return F.when(applies, self.to_tag).otherwise(tag)
 
-        return F.transform(tags, corrected)
+        tags = F.col("tags")
+        return sentences.withColumn("tags", F.zip_with(tags, predecessors(tags), corrected))
 
 
 def learn_context_rules(
     annotated: DataFrame, tagger: LookupTagger, max_rules: int = 10
-) -> DataFrame:
+) -> list[ContextRule]:
     """Repeatedly pick and apply the rule that fixes most errors, net of those it causes.
 
-    One row per rule, with its ``gain`` and the ``errors_left`` after it. Learning stops early
-    once no rule gains. Each rule takes one pass over the tags, which yields just that rule.
+    Learning stops early once no rule gains. Each rule takes one pass over the tags.
     """
-    sentences = materialize(_initial_tags(annotated, tagger))
-    learned = []
-    for round_no in range(1, max_rules + 1):
+    items = annotated.select("sentence_id", F.posexplode("tokens").alias("tok_idx", "item"))
+    tokens = items.withColumns({"token": F.col("item.word"), "truth": F.col("item.tag")})
+    gathered = gather(tagger.tag(tokens), ["sentence_id"], tags="tag", truth="truth")
+    sentences = materialize(gathered.select("tags", "truth"))
+    rules = []
+    for number in range(1, max_rules + 1):
         best, errors = _best_rule(sentences).first()
         if best is None or best.loss >= 0:
             break
-        rule = ContextRule(best.from_tag, best.to_tag, best.previous_tag)
-        learned.append((round_no, *rule, -best.loss, errors + best.loss))
-        sentences = sentences.withColumn("tags", rule.apply(F.col("tags")))
-    return small_table(annotated.sparkSession, learned, _RULES_SCHEMA)
+        loss, *tags = best
+        rules.append(ContextRule(number, *tags, gain=-loss, errors_left=errors + loss))
+        sentences = rules[-1].apply(sentences)
+    return rules
 
 
-def _initial_tags(annotated: DataFrame, tagger: LookupTagger) -> DataFrame:
-    """Per sentence, the tagger's ``tags`` beside the annotated ``truth``."""
-    items = annotated.select("sentence_id", F.posexplode("tokens").alias("tok_idx", "item"))
-    tokens = items.withColumns({"token": F.col("item.word"), "truth": F.col("item.tag")})
-    in_order = F.sort_array(F.collect_list(F.struct("tok_idx", "tag", "truth")))
-    sentences = tagger.tag(tokens).groupBy("sentence_id").agg(in_order.alias("items"))
-    return sentences.select(F.col("items.tag").alias("tags"), "items.truth")
+def apply_context_rules(
+    tagged: DataFrame, keys: Sequence[str], rules: Sequence[ContextRule]
+) -> DataFrame:
+    """``(*keys, tok_idx, token, tag)`` after all rules in turn; ``keys`` identify a sentence."""
+    sentences = gather(tagged, keys, words="token", tags="tag")
+    for rule in rules:
+        sentences = rule.apply(sentences)
+    return scatter(sentences, keys, token="words", tag="tags")
 
 
 def _best_rule(sentences: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Sentence and token tables. None of them needs a shuffle.
+"""Sentence and token tables. Making them needs no shuffle; only regrouping tokens does.
 
 ``documents`` is any table with a ``text`` column. Its other columns are repeated on every output
 row, so select the ones you need first. Positions count from 0; null or blank texts give no rows.
@@ -63,6 +63,23 @@ def alpha_tokens(tokens: DataFrame) -> DataFrame:
     return lowered.where(segmentation.is_alphabetic(F.col("token")))
 
 
+def gather(tokens: DataFrame, keys: Sequence[str], **arrays: str) -> DataFrame:
+    """One row per ``keys``, with parallel arrays in token order; ``scatter`` undoes it.
+
+    ``arrays`` maps each array's name to its column. ``tok_idx`` always becomes ``positions``.
+    """
+    arrays = {"positions": "tok_idx", **arrays}
+    in_order = F.sort_array(F.collect_list(F.struct(*arrays.values())))
+    grouped = tokens.groupBy(*keys).agg(in_order.alias("_items"))
+    return grouped.select(*keys, *(F.col("_items")[old].alias(new) for new, old in arrays.items()))
+
+
+def scatter(sentences: DataFrame, keys: Sequence[str], **columns: str) -> DataFrame:
+    """``(*keys, tok_idx, *columns)``, where ``columns`` maps each column's name to its array."""
+    arrays = {name: F.col(array) for name, array in {"tok_idx": "positions", **columns}.items()}
+    return sentences.select(*keys, F.inline(zip_named(**arrays)))
+
+
 def unpack(
     rows: DataFrame,
     keys: Sequence[str],

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlex.functions.arrays import zip_named
 from ledgerlex.functions.stemming import porter_stem, snowball_stem
 from ledgerlex.operators.reshape import union_labelled
 from ledgerlex.operators.text import tokens, vocabulary
@@ -92,11 +91,9 @@ def tag_content_words(
     keys, tagger = _sentence_keys(documents), PosTagger(documents.sparkSession, f"{models}/tagger")
     words = tokens.word_token_table(_texts(documents))
     kept = StopList(stop_words, STOP_LANGUAGE).remove_from(words)
-    in_order = F.sort_array(F.collect_list(F.struct("tok_idx", "token")))
-    sentences = kept.groupBy(*keys).agg(in_order.alias("kept"))
-    items = zip_named(tok_idx=F.col("kept.tok_idx"), token=F.col("kept.token"), tag=F.col("tags"))
-    tagged = sentences.withColumn("tags", tagger.tags(F.col("kept.token")))
-    return describe_tags(tagged.select(*keys, F.inline(items)), tagset)
+    sentences = tokens.gather(kept, keys, words="token")
+    tagged = sentences.withColumn("tags", tagger.tags(F.col("words")))
+    return describe_tags(tokens.scatter(tagged, keys, token="words", tag="tags"), tagset)
 
 
 def save_entity_models(annotated: DataFrame, gazetteer: DataFrame, models: str) -> None:

@@ -22,6 +22,7 @@ from ledgerlex.operators.text import (
 from ledgerlex.operators.text.stopwords import StopList
 from ledgerlex.plans.result import JobResult
 from ledgerlex.plans.text import jobs
+from ledgerlex.sources.literals import small_table
 from ledgerlex.sources.scratch import scratch_folder
 from ledgerlex.sources.tables import load_corpus, load_table
 
@@ -217,7 +218,15 @@ def lookup_tagger_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_tag_context_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten context rules that best correct the lookup tagger, in the order they apply."""
     train = _annotated(spark, data_dir, "train")
-    return tag_rules.learn_context_rules(train, lookup_tagger.LookupTagger.fit(train))
+    rules = tag_rules.learn_context_rules(train, _lookup_tagger(spark, data_dir))
+    return small_table(spark, rules, tag_rules.RULES_SCHEMA)
+
+
+def corrected_pos_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every token tagged by the lookup tagger and then corrected by the learned context rules."""
+    tagger = _lookup_tagger(spark, data_dir)
+    rules = tag_rules.learn_context_rules(_annotated(spark, data_dir, "train"), tagger)
+    return tag_rules.apply_context_rules(tagger.tag(word_tokens(spark, data_dir)), _SENTENCE, rules)
 
 
 def train_pos_tagger(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """CSV exports that were archived as a table of lines: ``(file_name, line_no, line)``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlex.sources.parallelism import spread
@@ -19,17 +19,19 @@ def restore_exports(
     the reader would skip its first order.
     """
     header = ",".join(column_names(schema))
-    line, offset = F.col("line"), F.col("line_no") - 1
-    piece = F.concat_ws(".", "file_name", F.floor(offset / lines_per_piece))
+    line, line_no = F.col("line"), F.col("line_no")
+    piece = F.concat_ws(".", "file_name", F.floor((line_no - 1) / lines_per_piece))
+    opens_piece = F.row_number().over(Window.partitionBy("piece").orderBy(line_no)) == 1
     text = (
-        F.when(offset == 0, F.when(line.rlike(r"[^\x00- ]"), line).otherwise(header))
-        .when(offset % lines_per_piece == 0, F.concat(F.lit(f"{header}\n"), line))
+        F.when(line_no == 1, F.when(line.rlike(r"\w"), line).otherwise(header))
+        .when(opens_piece, F.concat(F.lit(f"{header}\n"), line))
         .otherwise(line)
     )
     (
-        spread(lines.withColumn("piece", piece).repartition("piece"), "piece")
+        spread(lines.withColumn("piece", piece), "piece")
+        .withColumn("text", text)
         .sortWithinPartitions("piece", "line_no")
-        .select("piece", text.alias("text"))
+        .select("piece", "text")
         .write.partitionBy("piece")
         .text(path)
     )

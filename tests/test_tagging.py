@@ -63,6 +63,16 @@ def test_context_rules(run, train_sentences, majority_tagger):
     assert_same_rows(run(queries.learn_tag_context_rules), expected)
 
 
+def test_corrected_tags(run, speech_words, majority_tagger):
+    expected = []
+    for key, words in speech_words.items():
+        tags = [majority_tagger.tag(word) for word in words]
+        for _, old, new, before, *_ in sorted(run(queries.learn_tag_context_rules)):
+            tags = [new if pair == (before, old) else pair[1] for pair in zip([None, *tags], tags)]
+        expected += [(*key, position, *token) for position, token in enumerate(zip(words, tags))]
+    assert_same_rows(run(queries.corrected_pos_tags), expected)
+
+
 def test_rule_learning_stops_when_nothing_is_gained(plans):
     rules = learn_context_rules(plans, LookupTagger.fit(plans))
     assert_same_rows(rules, [(1, "NN", "VB", "TO", 4, 0)])
