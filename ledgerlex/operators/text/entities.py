@@ -103,20 +103,27 @@ def _leftmost_longest(matches: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def numeric_entities(sentences: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Dates, times, sums of money and percentages in the array ``words``, without a shuffle."""
-    # Tokens hold no white space, so a tab and a line break can mark a match's outer tokens.
     any_kind = "|".join(NUMERIC_PATTERNS.values())
     joined = F.array_join("words", " ")
-    marked = F.regexp_replace(joined, f"(?<![^ ])(?:{any_kind})(?![^ ])", "\t$0\n")
-    spans = cut_spans(
+    # Ruling out most tokens before the patterns are tried halves the cost of the scan.
+    may_start = rf"(?<![^ ])(?=[\d$]|{one_of(NUMBER_WORDS + MONTHS)})"
+    # Tokens hold no white space, so a tab and a line break can mark a match's outer tokens.
+    marked = F.regexp_replace(joined, f"{may_start}(?:{any_kind})(?![^ ])", "\t$0\n")
+    return cut_spans(
         sentences.withColumn("_marked", F.split(marked, " ")),
+        keys,
         is_first=lambda position: F.get("_marked", position).startswith("\t"),
         is_last=lambda position: F.get("_marked", position).endswith("\n"),
+        kind_of=lambda _start, entity: _numeric_kind(entity),
     )
+
+
+def _numeric_kind(entity: Column) -> Column:
     kinds = [
-        F.when(F.col("entity").rlike(rf"\A(?:{pattern})\z"), kind)
+        F.when(entity.rlike(rf"\A(?:{pattern})\z"), kind)
         for kind, pattern in NUMERIC_PATTERNS.items()
     ]
-    return spans.withColumn("kind", F.coalesce(*kinds)).select(*keys, *SPAN_COLUMNS)
+    return F.coalesce(*kinds)
 
 
 def proper_name_entities(tagged: DataFrame, keys: Sequence[str], gazetteer: DataFrame) -> DataFrame:

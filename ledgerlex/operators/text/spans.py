@@ -5,24 +5,32 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlex.functions.arrays import zip_named
 from ledgerlex.functions.numbers import ratio_or_zero
 
 SPAN_COLUMNS = ("start_tok", "end_tok", "entity", "kind")
 
 
 def cut_spans(
-    sentences: DataFrame, is_first: Callable[[Column], Column], is_last: Callable[[Column], Column]
+    sentences: DataFrame,
+    keys: Sequence[str],
+    is_first: Callable[[Column], Column],
+    is_last: Callable[[Column], Column],
+    kind_of: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    """One row per span of the array ``words``, adding ``start_tok``, ``end_tok`` and ``entity``.
+    """``(*keys, *SPAN_COLUMNS)`` for the spans of the array ``words``.
 
-    The two tests take a position. Spans must not overlap: the n-th start meets the n-th end.
+    The two tests take a position, and the n-th start meets the n-th end. ``kind_of`` takes a
+    span's start and text. Spans are built before they are exploded, so none copies its sentence.
     """
+
+    def span(start: Column, end: Column) -> Column:
+        entity = F.array_join(F.slice("words", start + 1, end - start + 1), " ")
+        fields = start, end, entity, kind_of(start, entity)
+        return F.struct(*(field.alias(name) for field, name in zip(fields, SPAN_COLUMNS)))
+
     positions = F.transform("words", lambda _, position: position)
-    ends = zip_named(start_tok=F.filter(positions, is_first), end_tok=F.filter(positions, is_last))
-    start, end = F.col("start_tok"), F.col("end_tok")
-    entity = F.array_join(F.slice("words", start + 1, end - start + 1), " ")
-    return sentences.select("*", F.inline(ends)).withColumn("entity", entity)
+    spans = F.zip_with(F.filter(positions, is_first), F.filter(positions, is_last), span)
+    return sentences.select(*keys, F.inline(spans))
 
 
 def labelled_spans(sentences: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -46,12 +54,13 @@ def labelled_spans(sentences: DataFrame, keys: Sequence[str]) -> DataFrame:
         same_kind = label_at(position) == F.concat(F.lit("I-"), kind_at(position - 1))
         return F.coalesce(same_kind, F.lit(False))
 
-    spans = cut_spans(
+    return cut_spans(
         sentences.withColumn("labels", F.zip_with("words", "labels", span_label)),
+        keys,
         is_first=lambda position: label_at(position).isNotNull() & ~continues(position),
         is_last=lambda position: label_at(position).isNotNull() & ~continues(position + 1),
+        kind_of=lambda start, _entity: kind_at(start),
     )
-    return spans.withColumn("kind", kind_at(F.col("start_tok"))).select(*keys, *SPAN_COLUMNS)
 
 
 def annotated_spans(annotated: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -119,7 +119,8 @@ def repack(tokens: DataFrame, keys: Sequence[str], name: str, aggregate: Column)
     grouped = tokens.groupBy(*keys)
     if _CARRIED not in tokens.columns:
         return grouped.agg(aggregate.alias(name))
-    carried = F.first(_CARRIED, ignorenulls=True).alias(_CARRIED)
+    # The list has one element. ``first`` would copy that element once for every token.
+    carried = F.get(F.collect_list(_CARRIED), 0).alias(_CARRIED)
     return grouped.agg(carried, aggregate.alias(name)).select(*keys, f"{_CARRIED}.*", name)
 
 
