@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlex.functions.arrays import predecessors, successors
 from ledgerlex.functions.segmentation import whitespace_tokens
 from ledgerlex.operators.text.pos_tagger import PosTagger, spelling
-from ledgerlex.operators.text.sequence_model import SequenceModel
+from ledgerlex.operators.text.sequence_model import Labeller, SequenceModel, observe
 from ledgerlex.operators.text.spans import labelled_spans
 
 # A word's tag and shape, and then its last two to four letters; its neighbours as whole words.
@@ -43,7 +43,7 @@ def _listed_names(gazetteer: DataFrame, annotated: DataFrame) -> DataFrame:
 def train_chunker(annotated: DataFrame, gazetteer: DataFrame, path: str) -> None:
     """Learn from annotated sentences and the names of a gazetteer, and save to ``path``."""
     views = _views(F.col("tokens.word"), F.col("tokens.tag"))
-    observations = _MODEL.observe(annotated, views, F.col("tokens.entity"))
+    observations = observe(annotated, views, F.col("tokens.entity"))
     _MODEL.train(observations.unionByName(_listed_names(gazetteer, annotated)), path)
 
 
@@ -51,12 +51,10 @@ class EntityChunker:
     """A chunker that ``train_chunker`` saved, together with the tagger that runs before it."""
 
     def __init__(self, spark: SparkSession, path: str, tagger: PosTagger):
-        self._label = _MODEL.load(spark, path)
+        self._labeller = Labeller(_MODEL, spark, path)
         self._tagger = tagger
 
     def entities(self, sentences: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The typed spans of each sentence's array ``words``. They never overlap."""
-        words = F.col("words")
-        tagged = sentences.withColumn("tags", self._tagger.tags(words))
-        labelled = tagged.withColumn("labels", self._label(_views(words, F.col("tags"))))
-        return labelled_spans(labelled, keys)
+        tagged, views = self._tagger.tag(sentences, keys), _views(F.col("words"), F.col("tags"))
+        return labelled_spans(self._labeller.label(tagged, keys, views, "labels"), keys)

@@ -1,11 +1,13 @@
 """A trained part-of-speech tagger that takes a word's neighbours into account."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlex.functions.arrays import zip_named
 from ledgerlex.functions.numbers import ratio_or_zero
-from ledgerlex.operators.text.sequence_model import SequenceModel
+from ledgerlex.operators.text.sequence_model import Labeller, SequenceModel, observe
 
 # A word's shape, and then its last one to four letters.
 _MODEL = SequenceModel({"spelling": (1, 2, 3, 4, 5)})
@@ -25,25 +27,25 @@ def _views(words: Column) -> dict[str, Column]:
 
 def train_tagger(annotated: DataFrame, path: str) -> None:
     """Learn from the words and non-null tags of annotated sentences and save to ``path``."""
-    _MODEL.train(_MODEL.observe(annotated, _views(F.col("tokens.word")), F.col("tokens.tag")), path)
+    _MODEL.train(observe(annotated, _views(F.col("tokens.word")), F.col("tokens.tag")), path)
 
 
 class PosTagger:
     """A tagger that ``train_tagger`` saved."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._label = _MODEL.load(spark, path)
+        self._labeller = Labeller(_MODEL, spark, path)
 
-    def tags(self, words: Column) -> Column:
-        """One tag per element of a sentence's array of words."""
-        return self._label(_views(words))
+    def tag(self, sentences: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add the array ``tags``, parallel to the array ``words``; ``keys`` identify a sentence."""
+        return self._labeller.label(sentences, keys, _views(F.col("words")), "tags")
 
     def retag(self, annotated: DataFrame) -> DataFrame:
         """``(sentence_id, tok_idx, word, true_tag, predicted_tag)``, predicted from words alone."""
         words = F.col("tokens.word")
         items = zip_named(word=words, true_tag=F.col("tokens.tag"), predicted_tag=F.col("tags"))
         return (
-            annotated.withColumn("tags", self.tags(words))
+            self.tag(annotated.withColumn("words", words), ["sentence_id"])
             .select("sentence_id", F.posexplode(items).alias("tok_idx", "item"))
             .select("sentence_id", "tok_idx", "item.*")
             .dropna(subset=["word"])

@@ -6,161 +6,119 @@ A cue's label counts refine the estimate of the cue before it, so an unseen word
 its suffix (Brants, "TnT: a statistical part-of-speech tagger", 2000). Different views count as
 independent evidence.
 
-Training aggregates a table of counts, which is the saved model. Labelling needs no shuffle.
+Training aggregates a table of counts, which is the saved model.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlex.functions.arrays import predecessors, zip_named
+from ledgerlex.operators.lookup import fits_broadcast, lookup_join
+from ledgerlex.operators.text.decoding import PREVIOUS_LABEL, SENTENCE_START, WHOLE, Decoder
 from ledgerlex.sources.files import read_parquet, write_parquet
+from ledgerlex.sources.scratch import materialize
 
 MAX_LABELS = 256
-MAX_LOADED_COUNTS = 1_000_000
-MAX_CUE_BYTES = 100
 
+_CUE = ("view", "length", "cue")
 _COUNTS_SCHEMA = "view string, length int, cue string, label string, n bigint"
-_WHOLE = 2**31 - 1
-_PREVIOUS_LABEL = "previous_label"
-_SENTENCE_START = "sentence start"
-# The share of the transition estimate that ignores the label before. It keeps a clear word from
-# being overruled where context is unlike the training text, as after stop-word removal.
-_CONTEXT_FREE_SHARE = 0.03
-_SENTENCES_PER_STEP = 256
+# What is broadcast of a model that is too large as a whole: at most so many counts of short cues.
+_MAX_COMMON_COUNTS = 300_000
+_MAX_COMMON_CUE_BYTES = 100
 
 
 @dataclass(frozen=True)
 class SequenceModel:
     """A kind of labeller: by view, the lengths of the cues that come before the whole string."""
 
-    cue_lengths: Mapping[str, Sequence[int]]
+    prefix_lengths: Mapping[str, Sequence[int]]
 
-    @staticmethod
-    def observe(sentences: DataFrame, views: Mapping[str, Column], labels: Column) -> DataFrame:
-        """``(view, description, label)`` for each labelled token, from parallel arrays."""
-        views = {**views, _PREVIOUS_LABEL: predecessors(labels, _SENTENCE_START)}
-        tokens = sentences.select(F.inline(zip_named(**views, label=labels)))
-        return tokens.unpivot("label", list(views), "view", "description").dropna()
+    @property
+    def cue_lengths(self) -> dict[str, list[int]]:
+        """The lengths of all cues of each view, from general to specific."""
+        return {view: [*lengths, WHOLE] for view, lengths in self.prefix_lengths.items()}
 
-    def train(self, observations: DataFrame, path: str) -> None:
-        """Count the labels of every cue and save the counts at ``path``."""
+    def cues(self, described: DataFrame) -> DataFrame:
+        """One row per cue of each ``(view, description)``, adding ``length`` and ``cue``."""
         view = F.col("view")
-        lengths = [F.when(view == name, F.lit(self._lengths(name))) for name in self.cue_lengths]
-        counts = (
-            observations.groupBy("view", "description", "label")
-            .count()
-            .withColumn("length", F.explode(F.coalesce(*lengths, F.lit([_WHOLE]))))
-            .groupBy("view", "length", F.left("description", "length").alias("cue"), "label")
-            .agg(F.sum("count").alias("n"))
-        )
+        lengths = [F.when(view == name, F.lit(own)) for name, own in self.cue_lengths.items()]
+        by_length = described.withColumn("length", F.explode(F.coalesce(*lengths, F.lit([WHOLE]))))
+        return by_length.withColumn("cue", F.left("description", "length"))
+
+    def train(self, observations: DataFrame, path: str) -> None:
+        """Count the labels of every cue in the rows of ``observe`` and save them at ``path``."""
+        distinct = observations.groupBy("view", "description", "label").count()
+        counts = self.cues(distinct).groupBy(*_CUE, "label").agg(F.sum("count").alias("n"))
         write_parquet(counts, path)
 
-    def load(self, spark: SparkSession, path: str) -> Callable[[Mapping[str, Column]], Column]:
-        """A column function from the views of a sentence to its most likely labels.
-
-        At most ``MAX_LOADED_COUNTS`` short cues are broadcast. Should a model hold more, its
-        rarest ones count as unseen, and their tokens are labelled by their more general cues.
-        """
-        is_transition = F.col("view") == _PREVIOUS_LABEL
-        counts = (
-            read_parquet(spark, path, _COUNTS_SCHEMA)
-            .where(F.octet_length("cue") <= MAX_CUE_BYTES)
-            .orderBy(is_transition.desc(), F.desc("n"), "length", "view", "cue", "label")
-            .limit(MAX_LOADED_COUNTS)
-            .toArrow()
-        )
-        n_labels = len(counts["label"].unique())
-        if n_labels > MAX_LABELS:
-            raise ValueError(f"A sequence model takes at most {MAX_LABELS} labels, not {n_labels}.")
-        if n_labels == 0:
-            failure = F.raise_error(f"The model at {path} was trained without any label.")
-            return lambda _views: failure.cast("array<string>")
-        shared_counts = spark.sparkContext.broadcast(counts)
-        lengths = {name: self._lengths(name) for name in self.cue_lengths}
 
-        @F.arrow_udf("array<string>")
-        def label(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            yield from map(_Decoder(shared_counts.value, lengths).decode, batches)
-
-        return lambda views: label(F.struct(*(views[name].alias(name) for name in lengths)))
-
-    def _lengths(self, view: str) -> list[int]:
-        return [*self.cue_lengths[view], _WHOLE]
-
-
-class _Decoder:
-    """Labels batches of sentences inside a task."""
-
-    def __init__(self, counts: pa.Table, lengths: Mapping[str, Sequence[int]]):
-        self._labels = counts["label"].unique().sort()
-        counts = counts.append_column("label_no", pc.index_in(counts["label"], self._labels))
-
-        def of(view: str, length: int) -> pa.Table:
-            return counts.filter((pc.field("view") == view) & (pc.field("length") == length))
-
-        self._cues = {view: {n: of(view, n) for n in lengths[view]} for view in lengths}
-        previous = pa.array([*self._labels.to_pylist(), _SENTENCE_START])
-        follows = self._seen(of(_PREVIOUS_LABEL, _WHOLE), previous)
-        self._prior = (follows.sum(axis=0) + 1) / (follows.sum() + len(self._labels))
-        follows = (follows + self._prior) / (follows.sum(axis=1, keepdims=True) + 1)
-        self._transitions = np.log(follows + _CONTEXT_FREE_SHARE * (self._prior - follows))
-
-    def decode(self, sentences: pa.StructArray) -> pa.ListArray:
-        lengths = sentences.field(0).value_lengths().fill_null(0).to_numpy()
-        offsets = np.concatenate([[0], np.cumsum(lengths)])
-        views = [self._evidence(view, sentences.field(view).flatten()) for view in self._cues]
-        best = np.zeros(offsets[-1], dtype=np.int64)
-        longest_first = np.argsort(-lengths)[: np.count_nonzero(lengths)]
-        for start in range(0, len(longest_first), _SENTENCES_PER_STEP):
-            group = longest_first[start : start + _SENTENCES_PER_STEP]
-            # The group's tokens by position: all first tokens, then all second ones, and so on.
-            position, sentence = np.nonzero(np.arange(lengths[group[0]])[:, None] < lengths[group])
-            tokens = offsets[group[sentence]] + position
-            evidence = sum(table[rows[tokens]] for table, rows in views)
-            steps = np.split(evidence, np.flatnonzero(np.diff(position)) + 1)
-            best[tokens] = np.concatenate(viterbi(steps, self._transitions))
-        return pa.ListArray.from_arrays(offsets, self._labels.take(best))
-
-    def _evidence(self, view: str, descriptions: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each distinct description's log-evidence for each label, and every token's row in it."""
-        distinct = descriptions.fill_null("").dictionary_encode()
-        estimate = self._prior
-        for length, counts in self._cues[view].items():
-            cues = pc.utf8_slice_codeunits(distinct.dictionary, 0, length).dictionary_encode()
-            seen, rows = self._seen(counts, cues.dictionary), cues.indices.to_numpy()
-            # Witten-Bell smoothing: the more labels a cue was seen with, the more it inherits.
-            variety = np.maximum(np.sign(seen).sum(axis=1, keepdims=True), 1)
-            total = seen.sum(axis=1, keepdims=True) + variety
-            estimate = (seen / total)[rows] + (variety / total)[rows] * estimate
-        return np.log(estimate / self._prior + 1e-30), distinct.indices.to_numpy()
-
-    def _seen(self, counts: pa.Table, cues: pa.Array) -> np.ndarray:
-        """How often each of the distinct ``cues`` was seen with each label."""
-        rows = pc.index_in(counts["cue"], cues).fill_null(len(cues)).to_numpy()
-        seen = np.zeros((len(cues) + 1, len(self._labels)), dtype=np.float32)
-        seen[rows, counts["label_no"].to_numpy()] = counts["n"].to_numpy()
-        return seen[:-1]
-
-
-def viterbi(steps: list[np.ndarray], transitions: np.ndarray) -> list[np.ndarray]:
-    """The best labels per position, from the evidence of the sentences that reach it.
-
-    Sentences come longest first. ``transitions`` holds log-probabilities by previous label, with
-    a last row for the start of a sentence.
+def observe(sentences: DataFrame, views: Mapping[str, Column], labels: Column) -> DataFrame:
+    """``(label, view, description)`` for each labelled token, from parallel arrays."""
+    views = {**views, PREVIOUS_LABEL: predecessors(labels, SENTENCE_START)}
+    tokens = sentences.select(F.inline(zip_named(**views, label=labels)))
+    return tokens.unpivot("label", list(views), "view", "description").dropna()
+
+
+class Labeller:
+    """A saved model, ready for use.
+
+    If the model fits a broadcast, labelling needs no shuffle. Otherwise only its common cues are
+    broadcast, and a join hands each sentence the rare ones it needs. The labels are the same.
     """
-    onwards = transitions[:-1]
-    scores = [(steps[0] + transitions[-1]).T.copy()]
-    for evidence in steps[1:]:
-        arriving = scores[-1][:, None, : len(evidence)] + onwards[:, :, None]
-        scores.append(arriving.max(axis=0) + evidence.T)
-    path = [scores.pop().argmax(axis=0)]
-    for score in reversed(scores):
-        score[:, : len(path[-1])] += onwards[:, path[-1]]
-        path.append(score.argmax(axis=0))
-    return path[::-1]
+
+    def __init__(self, model: SequenceModel, spark: SparkSession, path: str):
+        counts = read_parquet(spark, path, _COUNTS_SCHEMA)
+        labels = counts.select("label").distinct().take(MAX_LABELS + 1)
+        if len(labels) > MAX_LABELS:
+            raise ValueError(f"A sequence model takes at most {MAX_LABELS} labels.")
+        self._model, self._labels = model, sorted(label for (label,) in labels)
+        self._common, self._rare = (counts, None) if fits_broadcast(counts) else _divide(counts)
+        self._shared = spark.sparkContext.broadcast(self._common.toArrow())
+
+    def label(
+        self, sentences: DataFrame, keys: Sequence[str], views: Mapping[str, Column], name: str
+    ) -> DataFrame:
+        """Add the array ``name`` with the most likely labels; ``keys`` identify a sentence."""
+        if not self._labels:
+            failure = F.raise_error("Cannot label text with a model that saw no label in training.")
+            return sentences.withColumn(name, failure.cast("array<string>"))
+        shared, labels, lengths = self._shared, self._labels, self._model.cue_lengths
+
+        @F.arrow_udf("array<string>")
+        def decode(descriptions: pa.Array, rare: pa.Array) -> pa.Array:
+            joined_in = pa.Table.from_struct_array(rare.flatten())
+            counts = pa.concat_tables([shared.value, joined_in], promote_options="default")
+            return Decoder(counts, labels, lengths).decode(descriptions)
+
+        descriptions = F.struct(*(views[view].alias(view) for view in lengths))
+        supplied = self._with_rare_counts(sentences.withColumn("_views", descriptions), keys)
+        return supplied.select(*sentences.columns, decode("_views", "_rare").alias(name))
+
+    def _with_rare_counts(self, described: DataFrame, keys: Sequence[str]) -> DataFrame:
+        if self._rare is None:
+            nothing = F.lit(None).cast(f"array<struct<{_COUNTS_SCHEMA}>>")
+            return described.withColumn("_rare", nothing)
+        described = materialize(described)
+        views = {view: F.col("_views")[view] for view in self._model.cue_lengths}
+        tokens = described.select(*keys, F.inline(zip_named(**views)))
+        by_view = tokens.unpivot(list(keys), list(views), "view", "description")
+        cues = self._model.cues(by_view.fillna({"description": ""}))
+        uncommon = lookup_join(cues, self._common.select(*_CUE), _CUE, "left_anti")
+        needed = lookup_join(uncommon, self._rare, _CUE, "inner")
+        counts = F.collect_set(F.struct(*self._rare.columns)).alias("_rare")
+        return described.join(needed.groupBy(*keys).agg(counts), list(keys), "left")
+
+
+def _divide(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The counts of the transitions and the common cues, and all others."""
+    least = counts.agg(F.sum("n")).scalar() / _MAX_COMMON_COUNTS
+    is_frequent = F.avg("n").over(Window.partitionBy(*_CUE)) >= least
+    is_short = F.octet_length("cue") <= _MAX_COMMON_CUE_BYTES
+    is_common = (F.col("view") == PREVIOUS_LABEL) | (is_frequent & is_short)
+    marked = materialize(counts.withColumn("is_common", is_common))
+    common, rare = marked.where("is_common"), marked.where("NOT is_common")
+    return common.drop("is_common"), rare.drop("is_common")

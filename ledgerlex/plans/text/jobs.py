@@ -91,8 +91,7 @@ def tag_content_words(
     keys, tagger = _sentence_keys(documents), PosTagger(documents.sparkSession, f"{models}/tagger")
     words = tokens.word_token_table(_texts(documents))
     kept = StopList(stop_words, STOP_LANGUAGE).remove_from(words)
-    sentences = tokens.gather(kept, keys, words="token")
-    tagged = sentences.withColumn("tags", tagger.tags(F.col("words")))
+    tagged = tagger.tag(tokens.gather(kept, keys, words="token"), keys)
     return describe_tags(tokens.scatter(tagged, keys, token="words", tag="tags"), tagset)
 
 

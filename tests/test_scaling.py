@@ -8,6 +8,7 @@ from ledgerlex.functions.stemming import porter_stem
 from ledgerlex.operators import ranking
 from ledgerlex.operators.lookup import lookup_join
 from ledgerlex.operators.sampling import seeded_digest, seeded_sample
+from ledgerlex.operators.text import sequence_model
 from ledgerlex.operators.text.normalize import stemming
 from ledgerlex.plans.sales import queries as sales
 from ledgerlex.plans.sentiment import queries as sentiment
@@ -86,6 +87,15 @@ def test_results_are_the_same_without_broadcasts(spark, data_dir, run, request,
     assert_same_rows(query(spark, data_dir), expected)
 
 
+def test_sequence_models_too_large_to_broadcast_label_alike(
+    spark, data_dir, run, request, monkeypatch
+):
+    expected = run(text.named_entity_job)
+    request.getfixturevalue("no_broadcast")
+    monkeypatch.setattr(sequence_model, "_MAX_COMMON_COUNTS", 500)
+    assert_same_rows(text.named_entity_job(spark, data_dir), expected)
+
+
 def test_rare_tokens_are_stemmed_like_frequent_ones(spark, data_dir):
     tokens = text.word_tokens(spark, data_dir)
     reduced = stemming(porter_stem, max_prestemmed=100)(tokens).select(*tokens.columns)

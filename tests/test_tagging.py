@@ -5,9 +5,9 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
+from pyspark.errors import PySparkException
 
-from ledgerlex.operators.text import sequence_model
+from ledgerlex.operators.text.decoding import viterbi
 from ledgerlex.operators.text.lookup_tagger import LookupTagger
 from ledgerlex.operators.text.pos_tagger import PosTagger, train_tagger
 from ledgerlex.operators.text.tag_rules import learn_context_rules
@@ -103,9 +103,17 @@ def test_tagger_job_reports_its_accuracy(spark, data_dir, tmp_path, run):
 def test_saved_tagger_uses_context_and_takes_odd_sentences(spark, plans, tmp_path):
     train_tagger(plans, str(tmp_path))
     sentences = [["to", "plan"], ["the", "plan"], ["the", None], [], None]
-    words = spark.createDataFrame([(one,) for one in sentences], "words array<string>")
-    tags = words.select(PosTagger(spark, str(tmp_path)).tags(F.col("words"))).collect()
-    assert [row[0] for row in tags] == [["TO", "VB"], ["DT", "NN"], ["DT", "NN"], [], []]
+    words = spark.createDataFrame(enumerate(sentences), "no int, words array<string>")
+    tagged = sorted(PosTagger(spark, str(tmp_path)).tag(words, ["no"]).collect())
+    assert [row.tags for row in tagged] == [["TO", "VB"], ["DT", "NN"], ["DT", "NN"], [], []]
+
+
+def test_a_tagger_without_training_labels_says_so(spark, plans, tmp_path):
+    train_tagger(plans.limit(0), str(tmp_path))
+    tagger = PosTagger(spark, str(tmp_path))
+    assert tagger.retag(plans.limit(0)).collect() == []
+    with pytest.raises(PySparkException, match="saw no label"):
+        tagger.retag(plans).collect()
 
 
 def test_tagging_after_stop_word_removal(run, speech_tokens, english_stop_words, majority_tagger):
@@ -134,7 +142,7 @@ def test_viterbi_finds_the_best_of_all_paths():
     transitions = chance.normal(size=(n_labels + 1, n_labels))
     sentences = [chance.normal(size=(length, n_labels)) for length in (6, 4, 4, 1)]
     steps = [np.stack([one[at] for one in sentences if at < len(one)]) for at in range(6)]
-    found = sequence_model.viterbi(steps, transitions)
+    found = viterbi(steps, transitions)
     for no, evidence in enumerate(sentences):
         scores = {
             path: transitions[(-1, *path[:-1]), path].sum() + evidence[range(len(path)), path].sum()
