@@ -30,9 +30,9 @@ def sales_etl(spark: SparkSession, exports: str, catalog: str, curated: str, rep
     _preview(sales.run_sales_etl(spark, exports, catalog, curated, reports).side_tables)
 
 
-def merge_exports(spark: SparkSession, exports: str, catalog: str, table: str) -> None:
-    """Upsert CSV exports into an order table that is kept in batches."""
-    sales.merge_exports(spark, exports, catalog, table)
+def merge_exports(spark: SparkSession, exports: str, catalog: str, curated: str) -> None:
+    """Upsert CSV exports into the curated orders that sales-etl wrote."""
+    sales.merge_exports(spark, exports, catalog, curated)
 
 
 def ingest_orders(spark: SparkSession, inbox: str, table: str, every: str | None = None) -> None:

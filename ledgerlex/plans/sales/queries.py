@@ -8,7 +8,7 @@ from ledgerlex.operators.sales import orders, profile, quality, revenue
 from ledgerlex.plans.inputs import export_folder
 from ledgerlex.plans.sales import jobs
 from ledgerlex.sources import jdbc, schemas
-from ledgerlex.sources.files import read_csv, store
+from ledgerlex.sources.files import read_csv, store, write_parquet
 from ledgerlex.sources.scratch import scratch_folder
 from ledgerlex.sources.tables import load_table, table_path
 
@@ -70,7 +70,7 @@ def write_curated_orders(spark: SparkSession, data_dir: str, path: str | None =
 def merge_order_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the enriched feed, upsert the CSV exports into it and return the merged table."""
     path = scratch_folder(spark, "merged")
-    jobs.mergeable_orders(spark, path).write(enrich_orders(spark, data_dir))
+    write_parquet(enrich_orders(spark, data_dir), path, jobs.CURATED_PARTITIONS)
     catalog_path = table_path(data_dir, "product_catalog")
     return jobs.merge_exports(spark, export_folder(spark, data_dir), catalog_path, path)
 

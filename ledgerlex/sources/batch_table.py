@@ -23,7 +23,8 @@ class BatchTable:
     Writing a number again replaces that batch, so a load can be repeated after a stop without
     losing or doubling rows. Earlier batches are never touched: a load costs the size of the
     batch, not of the table. With a ``key``, the rows of a batch replace all earlier rows with
-    the same key when the table is read; without one, batches add up. One writer at a time.
+    the same key when the table is read; without one, batches add up. They start from the plain
+    Parquet table at ``base_path``, if there is one. Only one job may write at a time.
     """
 
     spark: SparkSession
@@ -31,6 +32,7 @@ class BatchTable:
     schema: StructType | str
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    base_path: str | None = None
 
     def last_number(self) -> int:
         """The number of the last complete batch, or -1 if there is none."""
@@ -50,11 +52,13 @@ class BatchTable:
         """The table as it stands, or as it stood before the given batch."""
         compacted = [number for number in self._complete(_COMPACTED) if number < before]
         batches = [number for number in self._complete(_BATCH) if number < before]
-        if not compacted and not batches:
+        last_folded = max(compacted, default=-1)
+        start = self._folder(_COMPACTED, last_folded) if compacted else self.base_path
+        folders = [start] if start else []
+        folders += [self._folder(_BATCH, number) for number in batches if number > last_folded]
+        if not folders:
             return small_table(self.spark, [], self.schema)
-        kind, base_no = (_COMPACTED, compacted[-1]) if compacted else (_BATCH, batches[0])
-        base = read_parquet(self.spark, self._folder(kind, base_no), self.schema)
-        later = [self._folder(_BATCH, number) for number in batches if number > base_no]
+        base, later = read_parquet(self.spark, folders[0], self.schema), folders[1:]
         if not later:
             return base
         reader = self.spark.read.schema(StructType(base.schema.fields[:]).add(_BATCH, "long"))

@@ -85,13 +85,22 @@ def test_sales_job_reports_and_a_repeated_merge(spark, tmp_path):
     ranks = reports["ranked_orders"].select("order_id", "rank_in_country")
     assert_same_rows(ranks, [("A", 1), ("B", 2), ("C", 1)])
 
-    jobs.mergeable_orders(spark, f"{tmp_path}/merged").write(result.table)
     exports.write_text("header\nC,,P,1,1,,moved\nD,u,P,1,1,,x\n")
     for _ in range(2):
-        merged = jobs.merge_exports(spark, str(exports), catalog, f"{tmp_path}/merged")
+        merged = jobs.merge_exports(spark, str(exports), catalog, f"{tmp_path}/curated")
         expected = [("A", "u", "X"), ("B", "v", "X"), ("C", None, "MOVED"), ("D", "u", "X")]
         assert_same_rows(merged.select("order_id", "user_id", "country"), expected)
 
+    exports.write_text("header\nE,u,P,1,1,,x\n")
+    jobs.run_sales_etl(spark, str(exports), catalog, *outputs)
+    rebuilt = jobs.merged_orders(spark, f"{tmp_path}/curated").read()
+    assert_same_rows(rebuilt.select("order_id"), [("E",)])
+
+
+def test_merging_needs_a_complete_curated_table(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no complete curated table"):
+        jobs.merge_exports(spark, "exports", "catalog", str(tmp_path))
+
 
 def test_appending_twice_doubles_the_rows_for_any_number_of_slices(spark, pairs):
     database = jdbc.embedded_database(spark)
