@@ -14,6 +14,7 @@ from ledgerlex.functions.segmentation import is_alphabetic
 from ledgerlex.operators.text.lemmas import NOUN, Lemmatizer
 from ledgerlex.operators.text.stopwords import StopList
 from ledgerlex.operators.text.tokens import reassemble, unpack_words
+from ledgerlex.sources.parallelism import partition_by_id
 
 BIAS = ""
 CLEANING_LEVELS = ("tokens", "alphabetic", "no_stop_words", "lemmas")
@@ -27,7 +28,7 @@ def is_bias() -> Column:
 class TextCleaner:
     """Lower-cases and tokenizes ``text``, keeps alphabetic non-stop words and takes noun lemmas.
 
-    In all methods ``keys`` identify a text, and may include small columns to pass along.
+    ``keys`` identify a text. They begin with an id, and may include small columns to pass along.
     """
 
     def __init__(self, stop_words: DataFrame, lexicon: DataFrame, lang: str = "english"):
@@ -37,8 +38,8 @@ class TextCleaner:
     def clean(self, rows: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
         """``(*keys, *carry, cleaned_text)``: null for a null text, ``''`` if nothing is left."""
         keys = [*keys, "_has_text"]
-        lemmas = self._lemmas(rows.withColumn("_has_text", F.isnotnull("text")), keys, carry)
-        cleaned = reassemble(lemmas, keys, "cleaned_text")
+        texts = partition_by_id(rows, keys[0]).withColumn("_has_text", F.isnotnull("text"))
+        cleaned = reassemble(self._lemmas(texts, keys, carry), keys, "cleaned_text")
         text_or_null = F.when(F.col("_has_text"), F.col("cleaned_text"))
         return cleaned.withColumn("cleaned_text", text_or_null).drop("_has_text")
 

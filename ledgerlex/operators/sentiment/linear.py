@@ -16,6 +16,7 @@ from ledgerlex.operators.sentiment.cleaning import BIAS, TextCleaner
 from ledgerlex.operators.sentiment.metrics import decode_scores
 from ledgerlex.operators.text.tokens import repack, unpack
 from ledgerlex.sources.files import read_parquet, write_parquet
+from ledgerlex.sources.parallelism import partition_by_id
 
 _SAVED_SCHEMA = "term string, weight double, counts_repeats boolean"
 # Sums are cut to this many decimals, so that the order of addition cannot decide an exact tie.
@@ -49,6 +50,11 @@ class LinearModel:
         """One row per text of a term table, with ``log_odds`` and the decoded scores."""
         return decode_scores(self._sum(terms if self.counts_repeats else terms.distinct(), keys))
 
+    def score_texts(self, rows: DataFrame, cleaner: TextCleaner, keys: Sequence[str]) -> DataFrame:
+        """``score`` for raw texts. If repeats count, only one sum per text is shuffled."""
+        texts = rows if self.counts_repeats else partition_by_id(rows, keys[0])
+        return self.score(cleaner.terms(texts, keys), keys)
+
     def predict(
         self, rows: DataFrame, cleaner: TextCleaner, keys: Sequence[str], carry: Sequence[str] = ()
     ) -> DataFrame:

@@ -26,7 +26,7 @@ from ledgerlex.sources.scratch import materialize
 # An abbreviation is expected to carry its stop this often, and must carry it at least so often.
 _EXPECTED_STOP_RATE = 0.99
 _MIN_STOP_RATE = 0.9
-_MIN_STOPS = 3
+_MIN_TEXTS = 3
 _MIN_ABBREVIATION_SCORE = 0.3
 _MAX_ABBREVIATION_LETTERS = 5
 # A starter opens at least this many sentences, and does so in most of its occurrences.
@@ -95,13 +95,20 @@ def _flag_known(rows: DataFrame, column: str, listed: DataFrame, flag: str) -> D
 
 
 def _word_usage(documents: DataFrame) -> DataFrame:
-    """Counts by word, by whether a stop follows, and by the possible end that precedes it."""
-    words = documents.select(whitespace_tokens(F.col("text")).alias("words"))
+    """Counts by word, by whether a stop follows, and by the possible end that precedes it.
+
+    Each text also sets one of 64 bits in ``texts``. Its copies set the same bit, so a text that
+    is repeated very often cannot pass for broad evidence.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash("text")).alias("bit")
+    words = documents.select(bit, whitespace_tokens(F.col("text")).alias("words"))
     pairs = words.select(
-        F.inline(zip_named(word=F.col("words"), before=predecessors(F.col("words"))))
+        "bit", F.inline(zip_named(word=F.col("words"), before=predecessors(F.col("words"))))
     )
     possible_end = F.when(F.col("before").rlike(rf"[.!?]{CLOSER}*+\z"), _stopped(F.col("before")))
-    counted = pairs.groupBy("word", possible_end.alias("after")).agg(F.count("*").alias("n"))
+    counted = pairs.groupBy("word", possible_end.alias("after")).agg(
+        F.count("*").alias("n"), F.bit_or("bit").alias("texts")
+    )
     has_stop = F.col("word").rlike(rf"{_WORD_CORE}\.(?!\.)")
     return counted.withColumns({"has_stop": has_stop, "word": _core(F.col("word"))})
 
@@ -111,7 +118,7 @@ def _abbreviations(usage: DataFrame) -> DataFrame:
     n_stopped = F.sum(F.when(F.col("has_stop"), F.col("n")).otherwise(0))
     stop_rate = usage.agg((n_stopped + 1) / (F.sum("n") + 2)).scalar()
     words = usage.groupBy(F.lower("word").alias("word")).agg(
-        F.sum("n").alias("n"), n_stopped.alias("n_stopped")
+        F.sum("n").alias("n"), n_stopped.alias("n_stopped"), F.bit_or("texts").alias("texts")
     )
     stopped, bare = F.col("n_stopped"), F.col("n") - F.col("n_stopped")
     log_likelihood_ratio = 2 * (
@@ -123,7 +130,7 @@ def _abbreviations(usage: DataFrame) -> DataFrame:
     score = log_likelihood_ratio * (inner_stops + 1) / F.exp(letters)
     return (
         words.where(letters.between(1, _MAX_ABBREVIATION_LETTERS))
-        .where((stopped >= _MIN_STOPS) & (stopped >= _MIN_STOP_RATE * F.col("n")))
+        .where((F.bit_count("texts") >= _MIN_TEXTS) & (stopped >= _MIN_STOP_RATE * F.col("n")))
         .select("word", "n", score.alias("score"))
         .where(F.col("score") >= _MIN_ABBREVIATION_SCORE)
     )

@@ -11,7 +11,7 @@ from ledgerlex.operators.text.lemmas import Lemmatizer
 from ledgerlex.operators.text.stopwords import StopList
 from ledgerlex.operators.text.tokens import reassemble, unpack_words
 from ledgerlex.operators.text.vocabulary import token_counts
-from ledgerlex.sources.parallelism import spread
+from ledgerlex.sources.parallelism import partition_by_id, spread
 from ledgerlex.sources.scratch import materialize
 
 # Replaces the column ``token`` of a token table, keeping every row.
@@ -20,19 +20,19 @@ Reducer = Callable[[DataFrame], DataFrame]
 MAX_PRESTEMMED = 1_000_000
 
 
-def stemming(stemmer: Stemmer, max_prestemmed: int = MAX_PRESTEMMED) -> Reducer:
+def stemming(stemmer: Stemmer, typical: DataFrame, max_prestemmed: int = MAX_PRESTEMMED) -> Reducer:
     """A reducer that replaces every token by its stem.
 
     A vocabulary grows with its corpus, so joining all of it back would shuffle every token.
-    Only tokens that make up at least one in ``max_prestemmed`` occurrences are stemmed ahead,
-    which bounds their number. The rare rest is stemmed where it occurs.
+    Only tokens that make up at least one in ``max_prestemmed`` rows of the token table
+    ``typical`` are stemmed ahead, which bounds their number. The rest is stemmed where it occurs.
     """
+    stem = stemmer(F.col("token"))
+    counts = materialize(token_counts(typical))
+    frequent = counts.where(F.col("n") >= counts.agg(F.sum("n")).scalar() / max_prestemmed)
+    stems = materialize(spread(frequent, "token").select("token", stem.alias("_stem")))
 
     def reduce(tokens: DataFrame) -> DataFrame:
-        stem = stemmer(F.col("token"))
-        counts = materialize(token_counts(tokens))
-        frequent = counts.where(F.col("n") >= counts.agg(F.sum("n")).scalar() / max_prestemmed)
-        stems = materialize(spread(frequent, "token").select("token", stem.alias("_stem")))
         found = lookup_join(tokens, stems, ["token"])
         return found.withColumn("token", F.coalesce("_stem", stem)).drop("_stem")
 
@@ -56,8 +56,8 @@ def normalize(
 ) -> DataFrame:
     """``(*keys, *carry, name)``: the reduced non-stop tokens of ``text``, joined by spaces.
 
-    ``keys`` identify a row. Stop words go before tokens are reduced, so "We" survives as "we".
-    Punctuation stays, and a text left without tokens gives ``''``.
+    ``keys`` identify a row and begin with an id. Stop words go before tokens are reduced, so
+    "We" survives as "we". Punctuation stays, and a text left without tokens gives ``''``.
     """
-    tokens = stop_list.remove_from(unpack_words(rows, keys, text, carry))
-    return reassemble(reducer(tokens), keys, name)
+    tokens = unpack_words(partition_by_id(rows, keys[0]), keys, text, carry)
+    return reassemble(reducer(stop_list.remove_from(tokens)), keys, name)

@@ -18,6 +18,7 @@ from ledgerlex.plans.result import JobResult
 from ledgerlex.session import map_concurrently
 from ledgerlex.sources.files import store, store_all
 from ledgerlex.sources.literals import small_table
+from ledgerlex.sources.parallelism import partition_by_id
 
 KEY = "review_id"
 DEFAULT_PENALTY = 0.01
@@ -31,7 +32,7 @@ _CANDIDATES_SCHEMA = (
 
 
 def _examples(reviews: DataFrame, cleaner: TextCleaner) -> DataFrame:
-    return descent.example_table(cleaner.terms(reviews, [KEY, "label"]), KEY)
+    return descent.example_table(cleaner.terms(partition_by_id(reviews, KEY), [KEY, "label"]), KEY)
 
 
 def _score_examples(examples: DataFrame, weights: DataFrame) -> DataFrame:
@@ -51,11 +52,12 @@ def encode_batches(
     reviews: DataFrame, cleaner: TextCleaner, encoder: WordPieceEncoder
 ) -> DataFrame:
     """The encoded reviews in batches, each padded only to its own longest row."""
-    texts = reviews.where(F.isnotnull("text")).select(KEY, "split", "label", "text")
-    # Once each batch lies in one partition, neither cleaning nor padding shuffles again.
-    batched = assign_batches(texts, "split", KEY).repartition("split", "batch_no")
-    encoded = encoder.encode(cleaner.clean(batched, [KEY, "split", "batch_no", "label"]))
-    return encoder.pad_batches(encoded, "split")
+    texts = reviews.where(F.isnotnull("text"))
+    # Only the ids are sorted into batches; the texts meet them where cleaning has put them.
+    batches = assign_batches(texts.select(KEY, "split"), "split", KEY)
+    cleaned = cleaner.clean(texts, [KEY, "label"]).join(batches.hint("merge"), KEY)
+    padded = encoder.pad_batches(encoder.encode(cleaned), "split")
+    return padded.select(KEY, "split", "batch_no", "label", "input_ids", "attention_mask")
 
 
 def naive_bayes_model(reviews: DataFrame, cleaner: TextCleaner) -> LinearModel:
@@ -84,7 +86,7 @@ def train_sentiment(
     spark, keys = reviews.sparkSession, [KEY, "label"]
     MODELS[model](reviews, cleaner).save(f"{output}/model")
     saved = LinearModel.load(spark, f"{output}/model")
-    scored = saved.score(cleaner.terms(labelled(reviews, "test"), keys), keys)
+    scored = saved.score_texts(labelled(reviews, "test"), cleaner, keys)
     cases = store(scored, f"{output}/test_scores")
     reports = {
         "split_sizes": split_sizes(reviews),

@@ -10,6 +10,7 @@ from ledgerlex.operators.sentiment import corpus, features, metrics, naive_bayes
 from ledgerlex.operators.sentiment.encoding import WordPieceEncoder
 from ledgerlex.plans.inputs import text_cleaner
 from ledgerlex.plans.sentiment import jobs, transformer_jobs
+from ledgerlex.sources.parallelism import partition_by_id
 from ledgerlex.sources.scratch import materialize, scratch_folder
 from ledgerlex.sources.tables import load_corpus, load_table
 
@@ -28,7 +29,7 @@ def _score_outside_training(spark: SparkSession, data_dir: str, model: str) -> D
     reviews, cleaner = _reviews(spark, data_dir), text_cleaner(spark, data_dir)
     keys = ["review_id", "split", "film_id"]
     others = reviews.where((F.col("split") != "train") & F.isnotnull("text"))
-    return jobs.MODELS[model](reviews, cleaner).score(cleaner.terms(others, keys), keys)
+    return jobs.MODELS[model](reviews, cleaner).score_texts(others, cleaner, keys)
 
 
 def _logged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,8 +85,9 @@ def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """TF-IDF features of all reviews, with document frequencies from the training rows only."""
-    reviews = _reviews(spark, data_dir).withColumn("is_training", corpus.is_labelled("train"))
-    terms = text_cleaner(spark, data_dir).terms(reviews, ["review_id", "is_training"])
+    reviews = partition_by_id(_reviews(spark, data_dir), "review_id")
+    marked = reviews.withColumn("is_training", corpus.is_labelled("train"))
+    terms = text_cleaner(spark, data_dir).terms(marked, ["review_id", "is_training"])
     return features.tfidf(terms, "review_id", "is_training")
 
 

@@ -16,7 +16,8 @@ from ledgerlex.operators.text.stopwords import StopList
 from ledgerlex.plans.result import JobResult
 from ledgerlex.session import run_concurrently
 from ledgerlex.sources.files import store, store_all
-from ledgerlex.sources.scratch import materialize
+from ledgerlex.sources.parallelism import partition_by_id
+from ledgerlex.sources.scratch import scratch_folder
 
 STOP_LANGUAGE = "english"
 
@@ -66,13 +67,20 @@ def normalize_sentences(
     """
     keys, stop_list = _sentence_keys(documents), StopList(stop_words, STOP_LANGUAGE)
 
-    def rewrite(rows: DataFrame, reducer: Reducer, name: str) -> DataFrame:
-        earlier = [column for column in rows.columns if column.startswith("after_")]
-        return normalize(rows, keys, F.col(rows.columns[-1]), stop_list, reducer, name, earlier)
+    def rewrite(rows: DataFrame, source: str, reducer: Reducer, name: str, *kept: str) -> DataFrame:
+        return normalize(rows, keys, F.col(source), stop_list, reducer, name, kept)
 
-    rows = rewrite(tokens.sentence_table(_texts(documents)), stemming(porter_stem), "after_porter")
-    rows = rewrite(materialize(rows), stemming(snowball_stem), "after_snowball")
-    return rewrite(rows, lemmatizing(lexicon, VERB), "after_lemma")
+    texts = _texts(documents)
+    porter = stemming(porter_stem, tokens.word_token_table(texts))
+    first = rewrite(tokens.sentence_table(texts), "sentence", porter, "after_porter")
+    first = store(first, scratch_folder(documents.sparkSession, "porter"))
+
+    porter_texts = first.select(F.col("after_porter").alias("text"))
+    snowball = stemming(snowball_stem, tokens.whitespace_token_table(porter_texts))
+    second = rewrite(first, "after_porter", snowball, "after_snowball", "after_porter")
+
+    verbs = lemmatizing(lexicon, VERB)
+    return rewrite(second, "after_snowball", verbs, "after_lemma", "after_porter", "after_snowball")
 
 
 def train_pos_tagger(annotated: DataFrame, output: str) -> JobResult:
@@ -89,7 +97,7 @@ def tag_content_words(
 ) -> DataFrame:
     """Drop stop words, then tag what is left of each sentence with ``<models>/tagger``."""
     keys, tagger = _sentence_keys(documents), PosTagger(documents.sparkSession, f"{models}/tagger")
-    words = tokens.word_token_table(_texts(documents))
+    words = tokens.word_token_table(partition_by_id(_texts(documents), keys[0]))
     kept = StopList(stop_words, STOP_LANGUAGE).remove_from(words)
     tagged = tagger.tag(tokens.gather(kept, keys, words="token"), keys)
     return describe_tags(tokens.scatter(tagged, keys, token="words", tag="tags"), tagset)

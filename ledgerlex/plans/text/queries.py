@@ -23,6 +23,7 @@ from ledgerlex.operators.text.stopwords import StopList
 from ledgerlex.plans.result import JobResult
 from ledgerlex.plans.text import jobs
 from ledgerlex.sources.literals import small_table
+from ledgerlex.sources.parallelism import partition_by_id
 from ledgerlex.sources.scratch import scratch_folder
 from ledgerlex.sources.tables import load_corpus, load_table
 
@@ -33,6 +34,10 @@ def _speeches(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_corpus(spark, data_dir, "speeches").select("speech_id", "text")
 
 
+def _tokens_by_speech(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tokens.word_token_table(partition_by_id(_speeches(spark, data_dir), "speech_id"))
+
+
 def _annotated(spark: SparkSession, data_dir: str, split: str | None = None) -> DataFrame:
     sentences = load_corpus(spark, data_dir, "tagged_sentences")
     return sentences if split is None else sentences.where(F.col("split") == split)
@@ -118,7 +123,7 @@ def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alphabetic_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lower-cased alphabetic word with its occurrences and the speeches that hold it."""
-    words = tokens.alpha_tokens(word_tokens(spark, data_dir))
+    words = tokens.alpha_tokens(_tokens_by_speech(spark, data_dir))
     return vocabulary.dispersion(words, "speech_id", "token").toDF("word", "n", "n_speeches")
 
 
@@ -167,12 +172,14 @@ def vocabulary_size_by_method(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def porter_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sentence as the Porter stems of its non-stop words."""
-    return _rewritten(spark, data_dir, normalize.stemming(stemming.porter_stem))
+    reducer = normalize.stemming(stemming.porter_stem, word_tokens(spark, data_dir))
+    return _rewritten(spark, data_dir, reducer)
 
 
 def snowball_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sentence as the Snowball stems of its non-stop words."""
-    return _rewritten(spark, data_dir, normalize.stemming(stemming.snowball_stem))
+    reducer = normalize.stemming(stemming.snowball_stem, word_tokens(spark, data_dir))
+    return _rewritten(spark, data_dir, reducer)
 
 
 def lemma_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,7 +233,8 @@ def corrected_pos_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token tagged by the lookup tagger and then corrected by the learned context rules."""
     tagger = _lookup_tagger(spark, data_dir)
     rules = tag_rules.learn_context_rules(_annotated(spark, data_dir, "train"), tagger)
-    return tag_rules.apply_context_rules(tagger.tag(word_tokens(spark, data_dir)), _SENTENCE, rules)
+    tagged = tagger.tag(_tokens_by_speech(spark, data_dir))
+    return tag_rules.apply_context_rules(tagged, _SENTENCE, rules)
 
 
 def train_pos_tagger(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Keeping all cores busy on small inputs.
+"""Ways of dealing rows out to tasks that keep all cores busy, also on small inputs.
 
 Spark sizes tasks by bytes. Tokenizing, stemming and creating files cost far more than their bytes
 suggest, so a small input would leave that work to one or two tasks.
@@ -22,6 +22,15 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(_cores(rows), *keys) if has_small_input(rows) else rows
 
 
+def partition_by_id(rows: DataFrame, key: str) -> DataFrame:
+    """Hash-partition by an id, so that no later grouping that includes it shuffles again.
+
+    Shuffling texts this way moves a half to a sixth of the bytes that regrouping their tokens
+    would. Spark drops the step if the rows are already partitioned alike.
+    """
+    return rows.repartition(_cores(rows), key) if has_small_input(rows) else rows.repartition(key)
+
+
 def cluster_evenly(rows: DataFrame, *keys: str) -> DataFrame:
     """Bring rows with equal ``keys`` together, but split a large group over several tasks."""
     if has_small_input(rows):

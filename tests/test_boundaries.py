@@ -34,7 +34,9 @@ def test_it_learns_an_abbreviation_that_no_list_has(spark):
         return small_table(spark, list(enumerate(texts)), "id int, text string")
 
     prose = "We met Gen. Vale at the harbour. They spoke of a map. We saw the map yesterday."
-    model = boundaries.learn_boundaries(corpus(*[prose] * 10, None, ""))
+    different = [f"{prose} {no}" for no in range(10)]
+    copies = ["and then they all went to war."] * 30
+    model = boundaries.learn_boundaries(corpus(*different, *copies, None, ""))
     assert [row.word for row in model.abbreviations.collect()] == ["gen"]
     unseen = corpus("Ask Gen. Rook or J. Doe for a map. or the Gen. They know!  ")
     found = sorted(boundaries.split_sentences(unseen, ["id"], model).collect())

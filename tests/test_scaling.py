@@ -1,5 +1,7 @@
 """Properties that matter on a large cluster: skew, broadcasts, shuffles and pushdown."""
 
+import re
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -98,7 +100,7 @@ def test_sequence_models_too_large_to_broadcast_label_alike(
 
 def test_rare_tokens_are_stemmed_like_frequent_ones(spark, data_dir):
     tokens = text.word_tokens(spark, data_dir)
-    reduced = stemming(porter_stem, max_prestemmed=100)(tokens).select(*tokens.columns)
+    reduced = stemming(porter_stem, tokens, max_prestemmed=100)(tokens).select(*tokens.columns)
     assert_same_rows(reduced, tokens.withColumn("token", porter_stem(F.col("token"))))
 
 
@@ -117,6 +119,26 @@ def test_revenue_plan_prunes_pushes_down_and_dedupes_before_its_shuffle(spark, d
     assert "row_number(), 1, Partial" in plan and "BroadcastHashJoin" in plan
 
 
+@pytest.mark.parametrize("is_large", [False, True])
+@pytest.mark.parametrize(
+    ("query", "shuffle_keys"),
+    [
+        (text.lemma_sentences, ["speech_id"]),
+        (sentiment.predict_sentiment_job, ["review_id"]),
+        # From the top of the plan: the encodings into their batches, the texts, the batch numbers.
+        (sentiment.pad_review_batches, ["split", "review_id", "review_id"]),
+    ],
+)
+def test_texts_are_shuffled_once_and_their_tokens_never(
+    spark, data_dir, request, query, shuffle_keys, is_large
+):
+    if is_large:
+        request.getfixturevalue("large_corpus")
+    plan = plan_of(query(spark, data_dir))
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == shuffle_keys
+    assert not re.search(r"Exchange.*\n.*partial_", plan)
+
+
 @pytest.mark.parametrize(
     ("query", "shuffles"),
     [
