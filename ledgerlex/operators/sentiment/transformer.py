@@ -39,10 +39,15 @@ class TrainingSettings:
     learning_rate: float = 5e-3
     weight_decay: float = 0.01
     batch_size: int = BATCH_SIZE
+    rows_per_shard: int = 5000
     min_shards: int = 4
-    rows_per_shard: int = 20_000
+    max_shards: int = 4096
     seed: int = DEFAULT_SEED
 
+    def shards(self, n_rows: int) -> int:
+        """How many copies of the model share ``n_rows`` rows between them."""
+        return min(max(math.ceil(n_rows / self.rows_per_shard), self.min_shards), self.max_shards)
+
 
 def classification(weights, ids, mask, labels, _chance) -> Tensors:
     """The objective for fine-tuning: predict each text's label."""
@@ -94,10 +99,9 @@ def train_epoch(
         chunks = _to_chunks(optimizer.weights)
         yield chunks.append_column("n_rows", pa.repeat(float(n_rows), chunks.num_rows))
 
-    shards = max(settings.min_shards, math.ceil(n / settings.rows_per_shard))
     order = F.xxhash64(key, F.lit(settings.seed), F.lit(epoch_no))
     copies = (
-        encoded.repartition(shards, order)
+        encoded.repartition(settings.shards(n), order)
         .sortWithinPartitions(order)
         .select("label", "input_ids")
         .mapInArrow(train_shard, f"{CHECKPOINT_SCHEMA}, n_rows double")

@@ -1,6 +1,6 @@
 """The common frame of the streaming jobs."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,11 +16,13 @@ class StreamJob:
     Micro-batch n becomes batch n of the table, after passing through ``prepare`` if one is
     given. After a stop Spark repeats an unfinished micro-batch with the same number and input,
     which replaces whatever it had written. No job sets a watermark, so no row is ever too late.
+    A keyed table, and the ``side_tables`` that ``prepare`` rereads, are compacted regularly.
     """
 
     updates: DataFrame
     table: BatchTable
     prepare: Callable[[DataFrame, int], DataFrame] | None = None
+    side_tables: Sequence[BatchTable] = ()
     compact_every: int = 50
 
     def start(self, **trigger) -> StreamingQuery:
@@ -40,6 +42,8 @@ class StreamJob:
 
     def _store(self, rows: DataFrame, batch_no: int) -> None:
         self.table.write(self.prepare(rows, batch_no) if self.prepare else rows, batch_no)
-        if self.table.key and batch_no % self.compact_every == 0:
-            # The current batch may yet be repeated, so only those before it are folded.
-            self.table.compact(through=batch_no - 1)
+        if batch_no % self.compact_every == 0:
+            keyed = [self.table] if self.table.key else []
+            for table in (*keyed, *self.side_tables):
+                # The current batch may yet be repeated, so only those before it are folded.
+                table.compact(through=batch_no - 1)

@@ -85,7 +85,7 @@ def track_daily_revenue(raw_orders: DataFrame, catalog: DataFrame, path: str) ->
         bookings = listings.join(ledger.read_batch(batch_no))
         return _add_bookings(totals.read(before=batch_no), bookings)
 
-    return StreamJob(orders.standardize_orders(raw_orders), totals, changed_totals)
+    return StreamJob(orders.standardize_orders(raw_orders), totals, changed_totals, [ledger])
 
 
 def daily_revenue(totals: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerlex.functions.stemming import porter_stem
 from ledgerlex.operators import ranking
-from ledgerlex.operators.lookup import lookup_join
+from ledgerlex.operators.lookup import BROADCAST_LIMIT_SETTING, lookup_join
 from ledgerlex.operators.sampling import seeded_digest, seeded_sample
 from ledgerlex.operators.text import sequence_model
 from ledgerlex.operators.text.normalize import stemming
@@ -74,6 +74,23 @@ def test_a_large_lookup_is_salted_instead_of_broadcast(spark, skewed, no_broadca
     assert largest_share(joined) < 0.3
 
 
+def test_adaptive_execution_can_split_a_salted_join_further(spark):
+    session = spark.newSession()
+    for name, value in {
+        BROADCAST_LIMIT_SETTING: "-1",
+        "spark.sql.shuffle.partitions": "100",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+    }.items():
+        session.conf.set(name, value)
+    rows = session.range(0, 200_000, numPartitions=32).selectExpr("id", "IF(id % 3 = 0, id, 0) k")
+    table = session.range(10).groupBy(F.col("id").alias("k")).count()
+    joined = lookup_join(rows, table, ["k"]).agg(F.sum("id"), F.sum("count"))
+    joined.collect()
+    assert "skew=true" in plan_of(joined)
+
+
 @pytest.mark.parametrize(
     "query",
     [

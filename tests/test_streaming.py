@@ -1,5 +1,6 @@
 """Streams must end where the batch queries do, whatever the batching and despite stops."""
 
+import math
 from collections import Counter
 from dataclasses import replace
 from datetime import date
@@ -8,6 +9,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ledgerlex.operators.sales.orders import standardize_orders, with_order_time
+from ledgerlex.operators.sentiment.cleaning import BIAS
+from ledgerlex.operators.sentiment.naive_bayes import weights_from_counts
 from ledgerlex.plans.sales.queries import read_order_csv
 from ledgerlex.plans.streams import queries, sql
 from ledgerlex.sources import schemas
@@ -138,7 +141,10 @@ def test_counts_survive_a_stop(spark, inbox, tmp_path, deliver, crash, cleaner):
     job().catch_up()
     deliver([(3, 1, None, "train", "plot, plot", 0)], schemas.REVIEWS)
     crash(job())
-    assert_same_rows(job().catch_up(), [("", 1, 1), ("fine", 0, 1), ("plot", 2, 1)])
+    counts = job().catch_up()
+    assert_same_rows(counts, [(BIAS, 1, 1), ("fine", 0, 1), ("plot", 2, 1)])
+    refreshed = [(BIAS, 0.0), ("fine", math.log(2)), ("plot", math.log(2 / 3))]
+    assert_same_rows(weights_from_counts(counts), refreshed)
 
 
 def test_monitoring_with_a_catalog_too_large_to_broadcast(no_broadcast, assert_matches_sql):
