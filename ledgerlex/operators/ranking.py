@@ -14,6 +14,9 @@ from ledgerlex.sources.scratch import materialize
 
 _PERIOD_SECONDS = 6 * 3600
 _SHARES_PER_INSTANT = 256
+# A period beyond either bound is too crowded to be given to one task row by row.
+_MAX_PERIOD_ROWS = 1_000_000
+_MAX_PERIOD_SHARE = 0.01
 
 
 def top_per_group(
@@ -85,29 +88,31 @@ def running_totals(
 ) -> DataFrame:
     """Add each measure's sum over the group's rows at or before this row's ``time``.
 
-    Rows are first summed per instant. Windows then run inside periods of a few hours, and over
-    the periods' totals. An instant is cut into shares, so that the join back stays even when
-    very many rows carry the same time. Rows with a null group or time are left out.
+    Windows run inside periods of a few hours, and over the periods' totals. If some period is
+    crowded, rows are first summed per instant and the results joined back; an instant is cut into
+    shares to keep that join even. Rows with a null group or time are left out.
     """
-    share = F.pmod(F.xxhash64(*rows.columns), F.lit(_SHARES_PER_INSTANT))
-    timed = materialize(rows).dropna(subset=[*by, time]).withColumns(
-        {"_share": share, "_period": F.floor(F.unix_seconds(time) / _PERIOD_SECONDS)}
-    )
-    sums = [F.sum(F.coalesce(value, F.lit(0))).alias(name) for name, value in measures.items()]
+    values = {name: F.coalesce(value, F.lit(0)) for name, value in measures.items()}
+    period = F.floor(F.unix_seconds(time) / _PERIOD_SECONDS)
+    timed = materialize(rows).dropna(subset=[*by, time]).withColumns({**values, "_period": period})
+    sums = [F.sum(name).alias(name) for name in measures]
 
     earlier = Window.partitionBy(*by).orderBy("_period").rowsBetween(Window.unboundedPreceding, -1)
-    opening = F.struct(
-        *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in measures)
-    )
-    periods = timed.groupBy(*by, "_period").agg(*sums)
-    openings = materialize(periods.select(*by, "_period", opening.alias("_opening")))
-
-    so_far = Window.partitionBy(*by, "_period").orderBy(time)
-    instants = timed.groupBy(*by, "_period", time, "_share").agg(*sums)
-    totals = lookup_join(instants, openings, [*by, "_period"]).select(
-        *by,
-        time,
-        "_share",
-        *((F.col("_opening")[name] + F.sum(name).over(so_far)).alias(name) for name in measures),
-    )
-    return timed.join(totals.hint("merge"), [time, *by, "_share"]).select(*rows.columns, *measures)
+    opening = F.struct(*(F.zeroifnull(F.sum(name).over(earlier)).alias(name) for name in measures))
+    periods = timed.groupBy(*by, "_period").agg(F.count("*").alias("_size"), *sums)
+    periods = materialize(periods.select(*by, "_period", "_size", opening.alias("_opening")))
+
+    def accumulate(parts: DataFrame) -> DataFrame:
+        so_far = Window.partitionBy(*by, "_period").orderBy(time)
+        within = parts.withColumns({name: F.sum(name).over(so_far) for name in measures})
+        overall = {name: F.col("_opening")[name] + F.col(name) for name in measures}
+        return lookup_join(within, periods, [*by, "_period"]).withColumns(overall)
+
+    most = F.least(F.sum("_size") * _MAX_PERIOD_SHARE, F.lit(_MAX_PERIOD_ROWS))
+    if not periods.agg(F.max("_size") > most).first()[0]:
+        return accumulate(timed).select(*rows.columns, *measures)
+    instant = [time, *by, "_share"]
+    shared = timed.withColumn("_share", F.pmod(F.hash(*rows.columns), F.lit(_SHARES_PER_INSTANT)))
+    totals = accumulate(shared.groupBy(*instant, "_period").agg(*sums)).select(*instant, *measures)
+    joined = shared.drop(*measures).join(totals.hint("merge"), instant)
+    return joined.select(*rows.columns, *measures)

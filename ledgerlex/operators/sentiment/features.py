@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerlex.operators.lookup import lookup_join
 from ledgerlex.operators.sentiment.cleaning import is_bias
-from ledgerlex.sources.scratch import materialize
+from ledgerlex.sources.scratch import materialize, stage
 
 _SKETCH_GROUPS = 64
 
@@ -17,7 +17,7 @@ def tfidf(terms: DataFrame, key: str, is_training: str) -> DataFrame:
     number N. The weight is ``term_count * ln((N + 1) / (doc_freq + 1))``.
     """
     per_text = terms.groupBy(key, is_training, "term")
-    counts = materialize(per_text.agg(F.count("*").alias("term_count")))
+    counts = stage(per_text.agg(F.count("*").alias("term_count")))
     frequencies = materialize(
         counts.where(F.col(is_training)).groupBy("term").agg(F.count("*").alias("doc_freq"))
     )

@@ -22,8 +22,7 @@ from ledgerlex.operators.sentiment.cleaning import BIAS
 from ledgerlex.operators.sentiment.corpus import CLASS_NAMES
 from ledgerlex.operators.sentiment.descent import descend
 from ledgerlex.session import map_concurrently
-from ledgerlex.sources.files import store
-from ledgerlex.sources.scratch import materialize, scratch_folder
+from ledgerlex.sources.scratch import materialize, stage
 
 # Fitting stops when the gradient proves the weights to be this close to the minimum.
 TOLERANCE = 1e-4
@@ -60,9 +59,9 @@ def fit_logistic(examples: DataFrame, penalties: Sequence[float]) -> list[DataFr
 def _fit_table(examples: DataFrame, n: int, penalty: float) -> DataFrame:
     # States are written as tables: a checkpoint keeps the size estimate of its joins, which
     # would double in digits with every pass.
-    folder, state = scratch_folder(examples.sparkSession, "descent"), None
-    for pass_no in range(MAX_PASSES):
-        state = store(descend(examples, n, penalty, state), f"{folder}/{pass_no}")
+    state = None
+    for _ in range(MAX_PASSES):
+        state = stage(descend(examples, n, penalty, state))
         if state.agg(F.sqrt(F.sum(F.col("gradient") ** 2))).first()[0] <= TOLERANCE * penalty:
             return state.select("term", "weight")
     raise RuntimeError(f"Logistic regression did not converge in {MAX_PASSES} passes.")

@@ -17,7 +17,7 @@ from ledgerlex.plans.result import JobResult
 from ledgerlex.session import run_concurrently
 from ledgerlex.sources.files import store, store_all
 from ledgerlex.sources.parallelism import partition_by_id
-from ledgerlex.sources.scratch import scratch_folder
+from ledgerlex.sources.scratch import stage
 
 STOP_LANGUAGE = "english"
 
@@ -72,8 +72,7 @@ def normalize_sentences(
 
     texts = _texts(documents)
     porter = stemming(porter_stem, tokens.word_token_table(texts))
-    first = rewrite(tokens.sentence_table(texts), "sentence", porter, "after_porter")
-    first = store(first, scratch_folder(documents.sparkSession, "porter"))
+    first = stage(rewrite(tokens.sentence_table(texts), "sentence", porter, "after_porter"))
 
     porter_texts = first.select(F.col("after_porter").alias("text"))
     snowball = stemming(snowball_stem, tokens.whitespace_token_table(porter_texts))

@@ -5,6 +5,7 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlex.session import runs_in_one_process
+from ledgerlex.sources.files import store
 from ledgerlex.sources.filesystem import make_temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -35,3 +36,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, cutting their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet: more compact, and Spark learns the true size."""
+    return store(rows, f"{scratch_folder(rows.sparkSession, 'staged')}/table")
