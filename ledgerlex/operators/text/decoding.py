@@ -15,7 +15,7 @@ SENTENCE_START = "sentence start"
 # The share of the transition estimate that ignores the label before. It keeps a clear word from
 # being overruled where context is unlike the training text, as after stop-word removal.
 _CONTEXT_FREE_SHARE = 0.03
-_SENTENCES_PER_STEP = 256
+_SENTENCES_PER_STEP = 1024
 
 
 class Decoder:
@@ -45,10 +45,10 @@ class Decoder:
         for start in range(0, len(longest_first), _SENTENCES_PER_STEP):
             group = longest_first[start : start + _SENTENCES_PER_STEP]
             # The group's tokens by position: all first tokens, then all second ones, and so on.
-            position, sentence = np.nonzero(np.arange(lengths[group[0]])[:, None] < lengths[group])
-            tokens = offsets[group[sentence]] + position
+            reaching = np.searchsorted(-lengths[group], -np.arange(lengths[group[0]]))
+            tokens = np.concatenate([offsets[group[:n]] + at for at, n in enumerate(reaching)])
             evidence = sum(table[rows[tokens]] for table, rows in views)
-            steps = np.split(evidence, np.flatnonzero(np.diff(position)) + 1)
+            steps = np.split(evidence, np.cumsum(reaching)[:-1])
             best[tokens] = np.concatenate(viterbi(steps, self._transitions))
         return pa.ListArray.from_arrays(offsets, self._labels.take(best))
 
@@ -80,12 +80,19 @@ def viterbi(steps: list[np.ndarray], transitions: np.ndarray) -> list[np.ndarray
     a last row for the start of a sentence.
     """
     onwards = transitions[:-1]
-    scores = [(steps[0] + transitions[-1]).T.copy()]
+    # The most that one more step can gain a label (column) on the leading label (row). A label
+    # that trails by more is on no best path, so leaving it out changes nothing.
+    catch_up = (onwards[None] - onwards[:, None]).max(axis=2)
+    scores = [steps[0] + transitions[-1]]
     for evidence in steps[1:]:
-        arriving = scores[-1][:, None, : len(evidence)] + onwards[:, :, None]
-        scores.append(arriving.max(axis=0) + evidence.T)
-    path = [scores.pop().argmax(axis=0)]
+        last = scores[-1][: len(evidence)]
+        contends = last + catch_up[last.argmax(axis=1)] >= last.max(axis=1, keepdims=True)
+        sentence, label = np.nonzero(contends)
+        arriving = last[sentence, label, None] + onwards[label]
+        firsts = np.searchsorted(sentence, np.arange(len(last)))
+        scores.append(np.maximum.reduceat(arriving, firsts) + evidence)
+    path = [scores.pop().argmax(axis=1)]
     for score in reversed(scores):
-        score[:, : len(path[-1])] += onwards[:, path[-1]]
-        path.append(score.argmax(axis=0))
+        score[: len(path[-1])] += onwards.T[path[-1]]
+        path.append(score.argmax(axis=1))
     return path[::-1]

@@ -9,7 +9,7 @@ independent evidence.
 Training aggregates a table of counts, which is the saved model.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -89,10 +89,13 @@ class Labeller:
         shared, labels, lengths = self._shared, self._labels, self._model.cue_lengths
 
         @F.arrow_udf("array<string>")
-        def decode(descriptions: pa.Array, rare: pa.Array) -> pa.Array:
-            joined_in = pa.Table.from_struct_array(rare.flatten())
-            counts = pa.concat_tables([shared.value, joined_in], promote_options="default")
-            return Decoder(counts, labels, lengths).decode(descriptions)
+        def decode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            decoder = Decoder(shared.value, labels, lengths)
+            for described, rare in batches:
+                if joined_in := pa.Table.from_struct_array(rare.flatten()):
+                    counts = pa.concat_tables([shared.value, joined_in], promote_options="default")
+                    decoder = Decoder(counts, labels, lengths)
+                yield decoder.decode(described)
 
         descriptions = F.struct(*(views[view].alias(view) for view in lengths))
         supplied = self._with_rare_counts(sentences.withColumn("_views", descriptions), keys)

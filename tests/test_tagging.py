@@ -137,8 +137,9 @@ def test_tagging_after_stop_word_removal(run, speech_tokens, english_stop_words,
     assert all(len(found) == 1 for found in taggings.values())
 
 
-def test_viterbi_finds_the_best_of_all_paths():
-    chance, n_labels = np.random.default_rng(3), 3
+@pytest.mark.parametrize("seed", range(8))
+def test_viterbi_finds_the_best_of_all_paths(seed):
+    chance, n_labels = np.random.default_rng(seed), 4
     transitions = chance.normal(size=(n_labels + 1, n_labels))
     sentences = [chance.normal(size=(length, n_labels)) for length in (6, 4, 4, 1)]
     steps = [np.stack([one[at] for one in sentences if at < len(one)]) for at in range(6)]
