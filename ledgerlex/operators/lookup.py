@@ -1,15 +1,21 @@
 """Joins of large, skewed tables to dimension and dictionary tables."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlex.session import shuffle_partitions
+from ledgerlex.sources.scratch import materialize
+
 BROADCAST_LIMIT_SETTING = "spark.ledgerlex.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
-SALTS = 16
 
 _BYTES_PER_FIELD = 16
+# A key is hot once it would fill a quarter of an average shuffle partition.
+_SHARES_PER_PARTITION = 4
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -24,13 +30,32 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= int(limit)
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """The table, marked for a broadcast if it fits. Enough for joins on keys that are never hot."""
+    return F.broadcast(table) if fits_broadcast(table) else table.hint("merge")
+
+
+def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The keys that would crowd a shuffle partition, and the ``_shares`` to cut each one into.
+
+    However large ``rows`` is, there are fewer than four such keys per shuffle partition.
+    """
+    counts = rows.groupBy(*on).agg(F.count("*").alias("_rows"))
+    all_shares = _SHARES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    shares = F.ceil(F.col("_rows") * all_shares / counts.agg(F.sum("_rows")).scalar())
+    return materialize(counts.select(*on, shares.alias("_shares")).where(F.col("_shares") > 1))
+
+
 class Lookup:
     """A table that is measured once and can then be joined to any number of large inputs.
 
-    It is broadcast if it fits. Otherwise the join is salted: the table is repeated ``SALTS``
-    times and each input partition meets one copy, which spreads a hot key over that many
-    partitions; adaptive execution splits any that are still too large. The table is read once
-    for measuring and once per join, so materialize one that is costly to compute.
+    It is broadcast if it fits, so give it only the columns that are needed. Otherwise the input's
+    keys are counted first. The rows of a hot key are then cut into shares by input partition, and
+    only that key's table rows are repeated, once per share; all other keys are joined as they are.
+    A stream cannot be counted and is joined without shares.
+
+    The table is read once for measuring and once per join, so materialize one that is costly to
+    compute.
     """
 
     def __init__(self, table: DataFrame, on: Sequence[str]):
@@ -38,13 +63,26 @@ class Lookup:
         self._on = list(on)
         self._is_small = fits_broadcast(table)
 
-    def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """Join ``rows`` to the table; ``how`` is left, inner, left_semi or left_anti."""
+    def join(self, rows: DataFrame, how: str = "left", hot: DataFrame | None = None) -> DataFrame:
+        """Join ``rows`` to the table; ``how`` is left, inner, left_semi or left_anti.
+
+        A caller that joins the same rows again and again can pass their ``hot_keys`` as ``hot``.
+        """
         if self._is_small:
             return rows.join(F.broadcast(self._table), self._on, how)
-        copies = self._table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-        return salted.join(copies.hint("merge"), [*self._on, "_salt"], how).drop("_salt")
+        if rows.isStreaming:
+            return rows.join(self._table.hint("merge"), self._on, how)
+
+        hot = F.broadcast(hot_keys(rows, self._on) if hot is None else hot)
+        shares = F.coalesce("_shares", F.lit(1))
+        table = self._table.join(hot, self._on, "left")
+        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
+        # A null key matches nothing, so its rows may go anywhere.
+        has_null = reduce(or_, (F.col(name).isNull() for name in self._on))
+        salt = F.when(has_null, F.spark_partition_id()).otherwise(F.spark_partition_id() % shares)
+        salted = rows.join(hot, self._on, "left").withColumn("_salt", salt).drop("_shares")
+        joined = salted.join(table.drop("_shares").hint("merge"), [*self._on, "_salt"], how)
+        return joined.drop("_salt")
 
 
 def lookup_join(

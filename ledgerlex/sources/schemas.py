@@ -25,6 +25,8 @@ TABLES = {
     "speeches": "speech_id bigint, lang string, text string",
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
+    "benchmark": "item_id bigint, text string",
+    "conversations": "conv_id bigint, turn bigint, role string, text string",
     "tagged_sentences": (
         "sentence_id bigint, split string, "
         "tokens array<struct<word: string, tag: string, entity: string>>"

@@ -4,11 +4,12 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlex.session import runs_in_one_process
+from ledgerlex.session import runs_in_one_process, with_setting
 from ledgerlex.sources.files import store
 from ledgerlex.sources.filesystem import make_temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,3 +42,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 def stage(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but as Parquet: more compact, and Spark learns the true size."""
     return store(rows, f"{scratch_folder(rows.sparkSession, 'staged')}/table")
+
+
+def stage_and_release(rows: DataFrame) -> DataFrame:
+    """Like ``stage``, and let Spark drop the shuffle files that the written table makes obsolete.
+
+    Spark otherwise keeps them until a garbage collection happens to find them, so a job of several
+    large steps would need disk for all of its shuffles at once.
+    """
+    with with_setting(rows.sparkSession, _RELEASE_SHUFFLES_SETTING, "true"):
+        return stage(rows)
