@@ -205,9 +205,8 @@ def _judge_fragments(batches: Iterator[pa.RecordBatch], window: int) -> Iterator
             fragments = pa.RecordBatch.from_struct_array(batch["fragments"][anchors].flatten())
             fragments = fragments.take(pc.sort_indices(fragments, [(n, "ascending") for n in _PIECE]))
             data, offsets = columnar.flat_bytes(fragments["data"])
-            starts, ends = _true_runs(_first_occurrences(data, offsets, window))
-            rows = np.searchsorted(offsets, starts, "right") - 1
-            shifts = (fragments["offset"].to_numpy() - offsets[:-1])[rows]
+            rows, starts, ends = _first_occurrences(data, offsets, window)
+            shifts = fragments["offset"].to_numpy()[rows]
             spans = (starts + shifts) << 32 | (ends + shifts)
             yield pa.record_batch(
                 {
@@ -218,8 +217,8 @@ def _judge_fragments(batches: Iterator[pa.RecordBatch], window: int) -> Iterator
             )
 
 
-def _first_occurrences(data: np.ndarray, offsets: np.ndarray, window: int) -> np.ndarray:
-    """For each byte of some strings, whether a window starts there that starts nowhere before."""
+def _first_occurrences(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+    """The ranges of windows in some strings that start nowhere before: string, start and end."""
     transforms, positions = [], []
     for strings in columnar.slices(np.diff(offsets) + 1, _SHARD_SYMBOLS):
         bounds = offsets[strings.start : strings.stop + 1]
@@ -236,12 +235,9 @@ def _first_occurrences(data: np.ndarray, offsets: np.ndarray, window: int) -> np
 
     is_first = np.zeros(len(positions), bool)
     is_first[np.minimum.reduceat(positions[order], np.flatnonzero(common < window))] = True
-    return np.delete(is_first, string_starts[1:] - 1)
-
-
-def _true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
-    return edges[::2], edges[1::2]
+    starts, ends = np.flatnonzero(np.diff(is_first, prepend=False)).reshape(-1, 2).T
+    rows = np.searchsorted(string_starts, starts, "right") - 1
+    return rows, starts - string_starts[rows], ends - string_starts[rows]
 
 
 def _cut_out(texts: pa.Array, fresh_spans: pa.Array, window: int) -> pa.Array:
