@@ -79,7 +79,8 @@ def _bounded_buckets(fingerprints: DataFrame, segments: list[int], max_bucket: i
         marked = lookup_join(entries, crowded.join(F.broadcast(finer), "mask"), _BUCKET)
         settled.append(marked.where(F.col("finer").isNull()).drop("finer"))
         entries = marked.select("fingerprint", "start", F.explode("finer").alias("mask"))
-        entries = stage_and_release(entries)
+        # Different masks can be refined to the same one.
+        entries = stage_and_release(entries.distinct())
 
 
 def _link_buckets(
