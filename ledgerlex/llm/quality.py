@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlex.llm.columnar import list_array, map_slices
-from ledgerlex.llm.word_vectors import POOLED_SIZE, Pooler, fit_word_vectors
+from ledgerlex.llm.word_vectors import DIMENSIONS, POOLED_SIZE, Pooler, fit_word_vectors
 from ledgerlex.sources.literals import small_table
 from ledgerlex.sources.parallelism import spread
 
@@ -150,8 +150,10 @@ def _fit_network(pooled: np.ndarray, targets: np.ndarray, seed: int) -> Network:
     )
     if len(np.unique(targets)) < 2:
         return network
-    centre, spread_out = pooled.mean(axis=0, dtype=float), pooled.std(axis=0, dtype=float)
-    network = replace(network, centre=centre, scale=spread_out + 1e-3)
+    scale = pooled.std(axis=0, dtype=float) + 1e-3
+    # A whole pooled vector weighs as much as one of the single figures, which it would drown out.
+    scale[: 2 * DIMENSIONS] *= DIMENSIONS**0.5
+    network = replace(network, centre=pooled.mean(axis=0, dtype=float), scale=scale)
 
     # Every fifth example of each class is held back, so even a rare class is trained on.
     held = np.zeros(len(targets), bool)
