@@ -55,20 +55,20 @@ class Lookup:
     A stream cannot be counted and is joined without shares.
 
     The table is read once for measuring and once per join, so materialize one that is costly to
-    compute.
+    compute. ``is_small`` passes on what ``fits_broadcast`` said of a table of the same size.
     """
 
-    def __init__(self, table: DataFrame, on: Sequence[str]):
+    def __init__(self, table: DataFrame, on: Sequence[str], is_small: bool | None = None):
         self._table = table
         self._on = list(on)
-        self._is_small = fits_broadcast(table)
+        self.is_small = fits_broadcast(table) if is_small is None else is_small
 
     def join(self, rows: DataFrame, how: str = "left", hot: DataFrame | None = None) -> DataFrame:
         """Join ``rows`` to the table; ``how`` is left, inner, left_semi or left_anti.
 
         A caller that joins the same rows again and again can pass their ``hot_keys`` as ``hot``.
         """
-        if self._is_small:
+        if self.is_small:
             return rows.join(F.broadcast(self._table), self._on, how)
         if rows.isStreaming:
             return rows.join(self._table.hint("merge"), self._on, how)

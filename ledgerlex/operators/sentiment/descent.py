@@ -1,26 +1,28 @@
 """Logistic regression by conjugate-gradient steps on tables, for a vocabulary of any size.
 
 Weights, gradient and search direction are columns of one table keyed by term, so no step needs
-them in one place, and saving that table is a complete checkpoint. ``examples`` are the rows of
-``example_table``. The objective is the mean log-loss plus ``penalty / 2`` times the squared
-weights other than the intercept.
+them in one place, and saving that table is a complete checkpoint. The objective is the mean
+log-loss plus ``penalty / 2`` times the squared weights other than the intercept.
 """
 
+import math
+from collections.abc import Sequence
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerlex.functions.numbers import sigmoid
-from ledgerlex.operators.lookup import lookup_join
-from ledgerlex.operators.sentiment.cleaning import is_bias
-from ledgerlex.sources.scratch import materialize
-
-STATE_SCHEMA = (
-    "term string, weight double, gradient double, scaled_gradient double, direction double"
-)
+from ledgerlex.operators.lookup import Lookup, fits_broadcast, hot_keys
+from ledgerlex.operators.sentiment.cleaning import BIAS, is_bias
+from ledgerlex.sources.literals import small_table
+from ledgerlex.sources.parallelism import partition_by_id
+from ledgerlex.sources.scratch import materialize, stage
 
-# Where the slope along a direction is probed. Directions are scaled so that 1 is a long step.
-_STEP_SIZES = [0.0, *(3.0**power for power in range(-8, 3))]
+# Where the slope along a direction is probed. Directions are scaled so that 1 is Newton's step.
+_STEP_SIZES = [0.0, *(2 ** (power / 2) for power in range(-12, 7))]
+_STATE_FIELDS = ("weight", "gradient", "direction")
+_LEAST_CURVATURE = 1e-12
 
 
 def example_table(terms: DataFrame, key: str) -> DataFrame:
@@ -29,71 +31,147 @@ def example_table(terms: DataFrame, key: str) -> DataFrame:
     return materialize(grouped.agg(F.collect_set("term").alias("terms")))
 
 
-def descend(examples: DataFrame, n: int, penalty: float, state: DataFrame | None) -> DataFrame:
-    """The state after one step that uses all ``n`` examples; ``None`` starts from zero weights."""
-    slopes = materialize(_gradient(examples, n, penalty, state))
-    gradient, scaled = F.col("gradient"), F.col("scaled_gradient")
-    direction = -scaled
-    if state is not None:
-        # Polak-Ribière, with a restart whenever the factor turns negative.
-        factor = F.try_divide(
-            F.sum(scaled * (gradient - F.col("last.gradient"))),
-            F.sum(F.col("last.scaled_gradient") * F.col("last.gradient")),
+def state_schema(n_models: int = 1) -> str:
+    """The columns of ``Descent.state``."""
+    fields = [f"{field}_{no} double" for no in range(n_models) for field in _STATE_FIELDS]
+    return ", ".join(["term string", *fields])
+
+
+def weights_of(state: DataFrame, model_no: int = 0) -> DataFrame:
+    """``(term, weight)`` of one model in a ``Descent.state``."""
+    return state.select("term", F.col(f"weight_{model_no}").alias("weight"))
+
+
+class Descent:
+    """One model per penalty, all fitted in the same passes over the rows of ``example_table``.
+
+    A step reads the examples twice: to sum their errors by term, and to score the new direction.
+    Their scores are kept for the next step, and their terms stay where they are cached until
+    ``close``.
+    """
+
+    def __init__(self, examples: DataFrame, penalties: Sequence[float]):
+        by_example = partition_by_id(examples, "example").sortWithinPartitions("example")
+        self._examples = by_example.cache()
+        n_examples = max(self._examples.count(), 1)
+        self._occurrences = self._examples.select("example", "label", _each_term())
+        self._models = [_Model(no, penalty, n_examples) for no, penalty in enumerate(penalties)]
+        self._is_small = self._hot_terms = None
+
+        zeros = [(BIAS, *[0.0] * len(_STATE_FIELDS) * len(penalties))]
+        self.state = small_table(examples.sparkSession, zeros, state_schema(len(penalties)))
+        no_scores = {model.name("weight"): F.lit(0.0) for model in self._models}
+        self._scored = self._examples.withColumns(no_scores)
+
+    def close(self) -> None:
+        """Release the cached examples."""
+        self._examples.unpersist()
+
+    def restore(self, state: DataFrame) -> None:
+        """Go on from a saved ``state``."""
+        self.state = state
+        self._scored = self._examples.join(self._score(state).hint("merge"), "example")
+
+    def step(self) -> list[float]:
+        """Move every model downhill; gives the length of the gradient that each had before."""
+        errors = [column for model in self._models for column in model.errors]
+        parts = self._scored.select(*errors, _each_term())
+        parts = parts.unionByName(self.state, allowMissingColumns=True)
+        totals = [F.zeroifnull(F.sum(name)).alias(name) for name in parts.drop("term").columns]
+        slopes = stage(parts.groupBy("term").agg(*totals))
+
+        [bias] = slopes.where(is_bias()).collect()
+        products = slopes.agg(*(model.products(bias) for model in self._models)).first()
+        aims = [model.aim(bias, own) for model, own in zip(self._models, products)]
+        aimed = slopes.select("term", *(column for columns in aims for column in columns))
+
+        scores = self._score(aimed)
+        moves = {
+            model.name("weight"): model.weight + size * model.direction
+            for model, size in zip(self._models, self._step_sizes(aimed, scores))
+        }
+        self.state = aimed.withColumns(moves)
+        self._scored = self._examples.join(scores.withColumns(moves).hint("merge"), "example")
+        return [math.sqrt(own.gradient_squared) for own in products]
+
+    def _score(self, state: DataFrame) -> DataFrame:
+        """Each example's ``target`` and its sums of the weights and of the directions."""
+        summed = [model.name(field) for model in self._models for field in ("weight", "direction")]
+        table = state.select("term", *summed)
+        if self._is_small is None:
+            self._is_small = fits_broadcast(table)
+            self._hot_terms = None if self._is_small else hot_keys(self._occurrences, ["term"])
+        found = Lookup(table, ["term"], self._is_small).join(self._occurrences, hot=self._hot_terms)
+        sums = [F.sum(name).alias(name) for name in summed]
+        return materialize(found.groupBy("example").agg(F.max("label").alias("target"), *sums))
+
+    def _step_sizes(self, aimed: DataFrame, scores: DataFrame) -> list[float]:
+        """Where each objective stops falling, interpolated between probes of its slope."""
+        probe = F.explode(F.lit(np.array(_STEP_SIZES))).alias("size")
+        of_loss = scores.select("*", probe).select("size", *(m.loss_slope for m in self._models))
+        penalty_slopes = [model.penalty_slope for model in self._models]
+        of_penalty = aimed.select("*", probe).select("size", *penalty_slopes)
+        both = of_loss.union(of_penalty)
+        sizes, *slopes = zip(*sorted(both.groupBy("size").sum(*both.columns[1:]).collect()))
+        return [float(np.interp(0.0, own, sizes)) for own in slopes]
+
+
+class _Model:
+    """The columns of one model. Those of a term's row and an example's row are named alike."""
+
+    def __init__(self, no: int, penalty: float, n_examples: int):
+        self._no, self._penalty = no, penalty
+        self.weight, last_gradient, self.direction = (F.col(self.name(f)) for f in _STATE_FIELDS)
+        shrinkage = F.when(is_bias(), 0.0).otherwise(penalty)
+
+        p = sigmoid(self.weight)
+        self.errors = (
+            ((p - F.col("label")) / n_examples).alias(self.name("error")),
+            (p * (1 - p) / n_examples).alias(self.name("curvature")),
         )
-        direction += max(slopes.agg(factor).first()[0] or 0.0, 0.0) * F.col("last.direction")
-    aimed = slopes.select("term", "weight", gradient, scaled, direction.alias("direction"))
-    step = _step_size(examples, n, penalty, aimed)
-    return aimed.withColumn("weight", F.col("weight") + step * F.col("direction"))
-
-
-def _shrinkage(penalty: float) -> Column:
-    return F.when(is_bias(), 0.0).otherwise(penalty)
-
-
-def _sums_per_example(examples: DataFrame, by_term: DataFrame, *columns: str) -> DataFrame:
-    occurrences = examples.select("example", "label", F.explode("terms").alias("term"))
-    found = lookup_join(occurrences, by_term.select("term", *columns), ["term"])
-    return found.groupBy("example", "label").agg(*(F.sum(name).alias(name) for name in columns))
-
-
-def _gradient(examples: DataFrame, n: int, penalty: float, state: DataFrame | None) -> DataFrame:
-    """Per term: its weight, gradient, gradient over curvature, and its ``last`` state."""
-    if state is None:
-        scored = examples.withColumn("p", F.lit(0.5))
-    else:
-        scores = _sums_per_example(examples, state, "weight")
-        chances = scores.select("example", sigmoid(F.col("weight")).alias("p"))
-        scored = examples.join(chances, "example")
-    p = F.col("p")
-    by_term = (
-        scored.select("label", p, F.explode("terms").alias("term"))
-        .groupBy("term")
-        .agg(
-            (F.sum(p - F.col("label")) / n).alias("error"),
-            (F.sum(p * (1 - p)) / n).alias("curvature"),
+        self._gradient = F.col(self.name("error")) + shrinkage * self.weight
+        self._change = self._gradient - last_gradient
+
+        moved, slope = self.weight + F.col("size") * self.direction, self.name("slope")
+        error = sigmoid(moved) - F.col("target")
+        self.loss_slope = (error * self.direction / n_examples).alias(slope)
+        self.penalty_slope = (shrinkage * moved * self.direction).alias(slope)
+
+    def name(self, field: str) -> str:
+        return f"{field}_{self._no}"
+
+    def products(self, bias: Row) -> Column:
+        """An aggregate over the terms: the inner products that ``aim`` needs."""
+        share, scaled = self._precondition(bias)
+        return F.struct(
+            F.sum(self._gradient**2).alias("gradient_squared"),
+            F.sum(scaled * share).alias("scaled_share"),
+            F.sum(scaled * self._change).alias("scaled_change"),
+            F.sum(self.direction * self._change).alias("direction_change"),
         )
-    )
-    if state is None:
-        by_term = by_term.withColumn("weight", F.lit(0.0))
-    else:
-        by_term = by_term.join(state.select("term", "weight", F.struct("*").alias("last")), "term")
-    gradient = F.col("error") + _shrinkage(penalty) * F.col("weight")
-    scaled = gradient / (F.col("curvature") + penalty)
-    return by_term.withColumns({"gradient": gradient, "scaled_gradient": scaled})
-
-
-def _step_size(examples: DataFrame, n: int, penalty: float, aimed: DataFrame) -> float:
-    """The step at which the objective stops falling, interpolated from one pass over all probes."""
-    step = F.explode(F.lit(_STEP_SIZES)).alias("step")
-    moved = F.col("weight") + F.col("step") * F.col("direction")
-    loss_slopes = (
-        _sums_per_example(examples, aimed, "weight", "direction")
-        .select("*", step)
-        .select("step", (sigmoid(moved) - F.col("label")) * F.col("direction") / n)
-    )
-    penalty_slopes = aimed.select("*", step).select(
-        "step", _shrinkage(penalty) * moved * F.col("direction")
-    )
-    slopes = loss_slopes.union(penalty_slopes).toDF("step", "slope")
-    slope_at = dict(slopes.groupBy("step").sum("slope").collect())
-    return float(np.interp(0.0, [slope_at.get(size, 0.0) for size in _STEP_SIZES], _STEP_SIZES))
+
+    def aim(self, bias: Row, products: Row) -> list[Column]:
+        """A term's state with the next direction, by Hestenes-Stiefel with restarts."""
+        error, curvature = self._of_bias(bias)
+        scaled_bias = error / curvature - products.scaled_share
+        gain = products.scaled_change + scaled_bias * (error - bias[self.name("gradient")])
+        bend = products.direction_change
+        factor = gain / bend if gain > 0 and bend > 0 else 0.0
+        scaled = F.when(is_bias(), scaled_bias).otherwise(self._precondition(bias)[1])
+        state = self.weight, self._gradient, factor * self.direction - scaled
+        return [column.alias(self.name(field)) for column, field in zip(state, _STATE_FIELDS)]
+
+    def _precondition(self, bias: Row) -> tuple[Column, Column]:
+        """A term's share of the examples, and Newton's step if terms occurred independently."""
+        bias_error, bias_curvature = self._of_bias(bias)
+        curvature = F.col(self.name("curvature"))
+        share = curvature / bias_curvature
+        centred = self._gradient - share * bias_error
+        return share, centred / (curvature * (1 - share) + self._penalty)
+
+    def _of_bias(self, bias: Row) -> tuple[float, float]:
+        return bias[self.name("error")], max(bias[self.name("curvature")], _LEAST_CURVATURE)
+
+
+def _each_term() -> Column:
+    return F.explode("terms").alias("term")

@@ -9,26 +9,28 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlex.operators.lookup import BROADCAST_LIMIT_SETTING, fits_broadcast
 from ledgerlex.operators.ranking import number_rows
 
 MAX_LENGTH = 512
 BATCH_SIZE = 8
 MAX_WORD_LENGTH = 100
-# A vocabulary comes with a model and does not grow with the corpus; the largest have 250,000.
-MAX_PIECES = 1_000_000
 PAD, UNKNOWN, START, END = "[PAD]", "[UNK]", "[CLS]", "[SEP]"
 
 _REMEMBERED_WORDS = 200_000
 
 
 class WordPieceEncoder:
-    """Encodes the column ``cleaned_text`` without a shuffle."""
+    """Encodes the column ``cleaned_text`` without a shuffle.
+
+    The vocabulary is broadcast: it comes with a model and does not grow with the corpus.
+    """
 
     def __init__(self, vocabulary: DataFrame):
-        pieces = vocabulary.select("piece", "piece_id").take(MAX_PIECES + 1)
-        if len(pieces) > MAX_PIECES:
-            raise ValueError(f"A subword vocabulary may hold at most {MAX_PIECES} pieces.")
-        self.piece_ids: dict[str, int] = dict(pieces)
+        pieces = vocabulary.select("piece", "piece_id")
+        if not fits_broadcast(pieces):
+            raise ValueError(f"Raise {BROADCAST_LIMIT_SETTING} to fit the subword vocabulary.")
+        self.piece_ids: dict[str, int] = dict(pieces.collect())
         if missing := {PAD, UNKNOWN, START, END} - self.piece_ids.keys():
             raise ValueError(f"The subword vocabulary lacks {', '.join(sorted(missing))}.")
 

@@ -1,180 +1,34 @@
 """L2-regularised logistic regression on the presence of terms, fitted to convergence.
 
-MLlib's solver always rescales features to unit variance. With a penalty on the unscaled weights,
-that makes rare terms stiffer as the corpus grows, and the number of passes grows with it. Here
-the features stay unscaled, so the number of passes depends on the penalty and not on the corpus.
+MLlib's solver holds all weights in one vector and rescales features to unit variance. With a
+penalty on the unscaled weights, that makes rare terms stiffer as the corpus grows. Here the weights
+are a table and the features stay unscaled, so the number of steps depends on the penalty and not on
+the corpus: about 7 for 0.1, 16 for 0.01 and 40 for 0.001.
 """
 
-import math
-from collections import deque
-from collections.abc import Callable, Iterator, Sequence
-from operator import add
+from collections.abc import Sequence
+from contextlib import closing
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlex.operators.lookup import fits_broadcast
-from ledgerlex.operators.sentiment.cleaning import BIAS
 from ledgerlex.operators.sentiment.corpus import CLASS_NAMES
-from ledgerlex.operators.sentiment.descent import descend
-from ledgerlex.session import map_concurrently
-from ledgerlex.sources.scratch import materialize, stage
+from ledgerlex.operators.sentiment.descent import Descent, weights_of
 
-# Fitting stops when the gradient proves the weights to be this close to the minimum.
-TOLERANCE = 1e-4
-MAX_PASSES = 1000
+# The last step starts from weights that the gradient proves to be this close to the minimum.
+TOLERANCE = 1e-3
+MAX_STEPS = 1000
 
-_REMEMBERED_STEPS = 20
-# The mean of p * (1 - p) that the preconditioner assumes. It affects speed only.
-_TYPICAL_CURVATURE = 0.1
 
-
-def _class_sizes(examples: DataFrame) -> list[int]:
-    """The number of examples in each class; fails if one of them has none."""
+def fit_logistic(examples: DataFrame, penalties: Sequence[float]) -> list[DataFrame]:
+    """One weight table per positive penalty, fitted on the rows of ``example_table``."""
     sizes = examples.agg(*(F.count_if(F.col("label") == no) for no in (0, 1))).first()
     for name, size in zip(CLASS_NAMES, sizes):
         if size == 0:
             raise ValueError(f"Cannot fit a classifier: the class '{name}' has no training row.")
-    return list(sizes)
-
-
-def fit_logistic(examples: DataFrame, penalties: Sequence[float]) -> list[DataFrame]:
-    """One weight table per positive penalty, fitted on the rows of ``example_table``.
-
-    If the vocabulary fits a broadcast, the weights are a vector and a pass is a map and a tree
-    reduction. Otherwise they stay a table and a pass is made of joins. The minimum is the same.
-    """
-    n = sum(_class_sizes(examples))
-    terms = examples.select(F.explode("terms").alias("term"))
-    vocabulary = materialize(terms.groupBy("term").count())
-    if fits_broadcast(vocabulary):
-        return _fit_vectors(examples, n, penalties, vocabulary.toArrow())
-    return [_fit_table(examples, n, penalty) for penalty in penalties]
-
-
-def _fit_table(examples: DataFrame, n: int, penalty: float) -> DataFrame:
-    # States are written as tables: a checkpoint keeps the size estimate of its joins, which
-    # would double in digits with every pass.
-    state = None
-    for _ in range(MAX_PASSES):
-        state = stage(descend(examples, n, penalty, state))
-        if state.agg(F.sqrt(F.sum(F.col("gradient") ** 2))).first()[0] <= TOLERANCE * penalty:
-            return state.select("term", "weight")
-    raise RuntimeError(f"Logistic regression did not converge in {MAX_PASSES} passes.")
-
-
-def _fit_vectors(
-    examples: DataFrame, n: int, penalties: Sequence[float], vocabulary: pa.Table
-) -> list[DataFrame]:
-    spark = examples.sparkSession
-    terms = pd.Index(vocabulary["term"].to_pandas())
-    share = vocabulary["count"].to_numpy() / n
-    intercept = terms.get_loc(BIAS)
-    is_word = terms != BIAS
-    blocks = _index_blocks(examples, terms).persist(StorageLevel.MEMORY_AND_DISK)
-
-    def fit(penalty: float) -> DataFrame:
-        def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
-            means = _loss_and_gradient_sums(blocks, weights) / n
-            shrunk = penalty * weights * is_word
-            return means[0] + shrunk @ weights / 2, means[1:] + shrunk
-
-        def precondition(gradient: np.ndarray) -> np.ndarray:
-            """Newton's step if terms occurred independently of each other."""
-            curvature = _TYPICAL_CURVATURE * share * (1 - share) + penalty
-            step = (gradient - share * gradient[intercept]) / curvature
-            step[intercept] = gradient[intercept] / _TYPICAL_CURVATURE - share @ step
-            return step
-
-        weights = _lbfgs(objective, precondition, len(terms), TOLERANCE * penalty)
-        return spark.createDataFrame(pa.table({"term": vocabulary["term"], "weight": weights}))
-
-    try:
-        return map_concurrently(spark, fit, penalties)
-    finally:
-        blocks.unpersist()
-
-
-def _index_blocks(examples: DataFrame, terms: pd.Index) -> RDD:
-    """The examples as sparse blocks: labels, terms per example, and the terms' positions."""
-    context = examples.sparkSession.sparkContext
-    shared_terms = context.broadcast(terms)
-
-    def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = batch["terms"].flatten().dictionary_encode()
-            positions = shared_terms.value.get_indexer(found.dictionary.to_pandas())
-            arrays = batch["label"], batch["terms"].value_lengths(), positions[found.indices]
-            block = [np.asarray(array, dtype=np.int32).tobytes() for array in arrays]
-            yield pa.record_batch({"block": [block]})
-
-    # Every partition yields a whole gradient in every pass, so there are only a few per core.
-    merged = examples.select("label", "terms").coalesce(4 * context.defaultParallelism)
-    blocks = merged.mapInArrow(to_blocks, "block array<binary>")
-    return blocks.rdd.map(lambda row: [np.frombuffer(array, np.int32) for array in row.block])
-
-
-def _loss_and_gradient_sums(blocks: RDD, weights: np.ndarray) -> np.ndarray:
-    """One pass over the examples: their summed loss, followed by their summed gradient."""
-
-    def partition_sums(own_blocks: Iterator[list[np.ndarray]]) -> Iterator[np.ndarray]:
-        sums = np.zeros(len(weights) + 1)
-        for labels, lengths, positions in own_blocks:
-            scores = np.add.reduceat(weights[positions], np.cumsum(lengths) - lengths)
-            softplus = np.logaddexp(0, scores)
-            sums[0] += softplus.sum() - (labels * scores).sum()
-            np.add.at(sums[1:], positions, np.repeat(np.exp(scores - softplus) - labels, lengths))
-        yield sums
-
-    return blocks.mapPartitions(partition_sums).treeReduce(add, _tree_depth(blocks))
-
-
-def _tree_depth(blocks: RDD) -> int:
-    """Enough levels that no reducer receives more than about 32 vectors."""
-    return max(1, math.ceil(math.log(blocks.getNumPartitions(), 32)))
-
-
-def _lbfgs(
-    objective: Callable[[np.ndarray], tuple[float, np.ndarray]],
-    precondition: Callable[[np.ndarray], np.ndarray],
-    size: int,
-    gradient_tolerance: float,
-) -> np.ndarray:
-    """Minimise a strictly convex function by L-BFGS with a backtracking line search."""
-    point, step = np.zeros(size), np.zeros(size)
-    value, gradient = objective(point)
-    history = deque(maxlen=_REMEMBERED_STEPS)
-    accepted = True
-    for _ in range(MAX_PASSES):
-        if np.linalg.norm(gradient) <= gradient_tolerance:
-            return point
-        step = -_inverse_hessian_times(gradient, history, precondition) if accepted else step / 4
-        new_value, new_gradient = objective(point + step)
-        accepted = new_value <= value + 1e-4 * (gradient @ step)
-        if accepted:
-            history.append((step, new_gradient - gradient))
-            point, value, gradient = point + step, new_value, new_gradient
-    raise RuntimeError(f"Logistic regression did not converge in {MAX_PASSES} passes.")
-
 
-def _inverse_hessian_times(
-    vector: np.ndarray,
-    history: Sequence[tuple[np.ndarray, np.ndarray]],
-    precondition: Callable[[np.ndarray], np.ndarray],
-) -> np.ndarray:
-    """The two-loop recursion over earlier steps and the gradient changes they caused."""
-    factors = []
-    for step, change in reversed(history):
-        factors.append(step @ vector / (step @ change))
-        vector = vector - factors[-1] * change
-    vector = precondition(vector)
-    if history:
-        step, change = history[-1]
-        vector *= step @ change / (change @ precondition(change))
-    for (step, change), factor in zip(history, reversed(factors)):
-        vector += (factor - change @ vector / (step @ change)) * step
-    return vector
+    with closing(Descent(examples, penalties)) as descent:
+        for _ in range(MAX_STEPS):
+            if all(norm <= TOLERANCE * one for norm, one in zip(descent.step(), penalties)):
+                return [weights_of(descent.state, no) for no in range(len(penalties))]
+    raise RuntimeError(f"Logistic regression did not converge in {MAX_STEPS} steps.")

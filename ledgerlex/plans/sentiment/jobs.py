@@ -1,6 +1,7 @@
 """End-to-end classifier jobs over reviews ``(review_id, split, text, label)``."""
 
 from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -158,20 +159,27 @@ class EpochTrainer:
             ["train", "test"],
         )
         self._n_train = self._train.count()
-        self._run = TrainingRun(self._spark, output, descent.STATE_SCHEMA)
+        self._run = TrainingRun(self._spark, output, descent.state_schema())
 
     def train(self, epochs: int) -> None:
         """Run, evaluate and checkpoint the epochs up to number ``epochs`` that are still to do."""
-        self._run.train(
-            epochs,
-            lambda _, last: descent.descend(self._train, self._n_train, self._penalty, last),
-            lambda checkpoint: _score_examples(self._evaluation, checkpoint),
-        )
+
+        def run_epoch(_epoch_no: int, checkpoint: DataFrame | None) -> DataFrame:
+            if checkpoint is not None:
+                steps.restore(checkpoint)
+            steps.step()
+            return steps.state
+
+        def score(checkpoint: DataFrame) -> DataFrame:
+            return _score_examples(self._evaluation, descent.weights_of(checkpoint))
+
+        with closing(descent.Descent(self._train, [self._penalty])) as steps:
+            self._run.train(epochs, run_epoch, score)
 
     def conclude(self) -> DataFrame:
         """Save the best epoch's checkpoint as ``<output>/model``; one row of figures per epoch."""
         history, best = self._run.conclude()
-        LinearModel(best, counts_repeats=False).save(f"{self._output}/model")
+        LinearModel(descent.weights_of(best), counts_repeats=False).save(f"{self._output}/model")
         return history.select(
             "epoch_no",
             F.lit(self._n_train).cast("bigint").alias("n_train"),

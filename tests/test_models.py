@@ -4,8 +4,9 @@ import math
 
 import pytest
 
+from ledgerlex.operators.sampling import seeded_fold
 from ledgerlex.operators.sentiment import metrics
-from ledgerlex.operators.sentiment.corpus import labelled
+from ledgerlex.operators.sentiment.corpus import CLASS_NAMES, labelled
 from ledgerlex.operators.sentiment.linear import LinearModel
 from ledgerlex.plans.sentiment import jobs, queries
 from ledgerlex.sources.literals import small_table
@@ -45,6 +46,33 @@ def test_logistic_fit_without_a_broadcast_reaches_the_same_minimum(spark, cleane
     assert_same_rows(found, expected, rel_tol=1e-3)
 
 
+def test_the_default_penalty_converges_without_broadcasts_too(spark, data_dir, run, request):
+    expected = run(queries.logistic_sentiment)
+    request.getfixturevalue("no_broadcast")
+    assert_same_rows(queries.logistic_sentiment(spark, data_dir), expected, rel_tol=1e-6)
+
+
+def test_selection_saves_the_best_candidate(spark, cleaner, tmp_path):
+    reviews = review_table(spark, EXAMPLES * 6)
+    rows = jobs.select_model(reviews, cleaner, str(tmp_path), penalties=(100.0, 1.0)).collect()
+    assert [row.is_best for row in rows] == [False, True]
+    held_out = reviews.where(seeded_fold("review_id", jobs.VALIDATION_FOLDS) == 0)
+    saved = LinearModel.load(spark, f"{tmp_path}/model")
+    cases = saved.score_texts(held_out, cleaner, ["review_id", "label"])
+    assert metrics.classification_metrics(cases).first().log_loss == pytest.approx(rows[1].log_loss)
+
+
+def test_training_reports_the_sizes_and_test_scores(spark, cleaner, tmp_path):
+    tested = review_table(spark, [(1, "fine"), (1, "cast"), (0, "fine"), (0, "dull dull")], "test")
+    reviews = review_table(spark, EXAMPLES).union(tested)
+    reports = jobs.train_sentiment(reviews, cleaner, str(tmp_path)).side_tables
+    sizes = [row[:2] for row in reports["split_sizes"].collect()]
+    assert_same_rows(sizes, [("train", 5), ("test", 4)])
+    assert_same_rows(reports["metrics"].drop("log_loss"), [(4, 0.75, 11 / 15)])
+    by_class = [row for row in reports["class_report"].collect() if row[0] in CLASS_NAMES]
+    assert_same_rows(by_class, [("negative", 1.0, 0.5, 2 / 3, 2), ("positive", 2 / 3, 1.0, 0.8, 2)])
+
+
 def test_logistic_fit_names_a_missing_class(spark, cleaner):
     with pytest.raises(ValueError, match="'negative' has no training row"):
         jobs.logistic_model(review_table(spark, EXAMPLES[:2]), cleaner)
