@@ -1,8 +1,8 @@
 """A sentence splitter that learns from unlabelled text.
 
 It follows Kiss and Strunk, "Unsupervised multilingual sentence boundary detection" (2006): an
-abbreviation is a short word that clings to its full stop, and after one a sentence ends only if
-the next word is known to open sentences.
+abbreviation is a word that clings to its full stop, the shorter the likelier, in mid-sentence.
+After one, a sentence ends only if the next word is known to open sentences.
 """
 
 from collections.abc import Sequence
@@ -28,7 +28,8 @@ _EXPECTED_STOP_RATE = 0.99
 _MIN_STOP_RATE = 0.9
 _MIN_TEXTS = 3
 _MIN_ABBREVIATION_SCORE = 0.3
-_MAX_ABBREVIATION_LETTERS = 5
+# A word that sentence starters follow more often than this ends sentences, and abbreviates nothing.
+_MAX_STARTER_RATE = 0.5
 # A starter opens at least this many sentences, and does so in most of its occurrences.
 _MIN_STARTS = 3
 _MIN_START_RATE = 0.6
@@ -129,13 +130,27 @@ def _abbreviations(usage: DataFrame) -> DataFrame:
     letters = F.length("word") - inner_stops
     score = log_likelihood_ratio * (inner_stops + 1) / F.exp(letters)
     return (
-        words.where(letters.between(1, _MAX_ABBREVIATION_LETTERS))
+        words.where(letters > 0)
         .where((F.bit_count("texts") >= _MIN_TEXTS) & (stopped >= _MIN_STOP_RATE * F.col("n")))
         .select("word", "n", score.alias("score"))
         .where(F.col("score") >= _MIN_ABBREVIATION_SCORE)
+        .join(_sentence_enders(usage), "word", "left_anti")
     )
 
 
+def _sentence_enders(usage: DataFrame) -> DataFrame:
+    """Words after whose stop mostly comes a capitalised word that is also written in lower case."""
+    lower_case = usage.where(F.col("word").rlike(r"\A\p{Ll}")).select("word").distinct()
+    is_capitalised = F.col("word").rlike(r"\A\p{Lu}") & ~F.col("has_stop")
+    followers = usage.where(F.col("after") != "").select(
+        "after", "n", F.when(is_capitalised, F.lower("word")).alias("lowered")
+    )
+    flagged = _flag_known(followers, "lowered", materialize(lower_case), "is_starter")
+    starter_rate = F.sum(F.when(F.col("is_starter"), F.col("n"))) / F.sum("n")
+    rates = flagged.groupBy(F.col("after").alias("word")).agg(starter_rate.alias("rate"))
+    return rates.where(F.col("rate") > _MAX_STARTER_RATE)
+
+
 def _starters(usage: DataFrame, abbreviations: DataFrame) -> DataFrame:
     """Capitalised words that mostly stand after an end that no abbreviation explains."""
     capitalised = usage.where(F.col("word").rlike(r"\A\p{Lu}") & ~F.col("has_stop"))

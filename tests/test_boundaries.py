@@ -1,11 +1,13 @@
 """The sentence splitter that learns from unlabelled text."""
 
+import math
 from collections import defaultdict
 
 from ledgerlex.operators.text import boundaries
 from ledgerlex.plans.text import queries
 from ledgerlex.sources.literals import small_table
 from tests.support import plain_text
+from tests.support.compare import assert_same_rows
 
 
 def test_sentences_hold_every_word_once_and_in_order(run, table):
@@ -42,3 +44,12 @@ def test_it_learns_an_abbreviation_that_no_list_has(spark):
     found = sorted(boundaries.split_sentences(unseen, ["id"], model).collect())
     expected = ["Ask Gen. Rook or J. Doe for a map.", "or the Gen.", "They know!"]
     assert [row.sentence for row in found] == expected
+
+
+def test_a_long_abbreviation_is_learned_and_a_word_that_ends_sentences_is_not(spark):
+    prose = "It took approx. {} days de facto. The rest of the way was easy"
+    texts = small_table(spark, [(prose.format(no),) for no in range(2000)], "text string")
+    model = boundaries.learn_boundaries(texts)
+    score = 2 * 2000 * math.log(0.99 / (4001 / 28002)) / math.exp(6)
+    assert_same_rows(model.abbreviations, [("approx", 2000, score)])
+    assert_same_rows(model.starters, [("The", 2000, 1.0)])
