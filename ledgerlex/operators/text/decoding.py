@@ -15,7 +15,8 @@ SENTENCE_START = "sentence start"
 # The share of the transition estimate that ignores the label before. It keeps a clear word from
 # being overruled where context is unlike the training text, as after stop-word removal.
 _CONTEXT_FREE_SHARE = 0.03
-_SENTENCES_PER_STEP = 1024
+# A step holds up to one score per sentence and pair of labels.
+_SCORES_PER_STEP = 1 << 21
 
 
 class Decoder:
@@ -34,6 +35,7 @@ class Decoder:
         self._prior = (follows.sum(axis=0) + 1) / (follows.sum() + len(self._labels))
         follows = (follows + self._prior) / (follows.sum(axis=1, keepdims=True) + 1)
         self._transitions = np.log(follows + _CONTEXT_FREE_SHARE * (self._prior - follows))
+        self._catch_up = catch_up_table(self._transitions)
 
     def decode(self, sentences: pa.StructArray) -> pa.ListArray:
         """The labels of sentences that are given as one array of descriptions per view."""
@@ -42,14 +44,15 @@ class Decoder:
         views = [self._evidence(view, sentences.field(view).flatten()) for view in self._cues]
         best = np.zeros(offsets[-1], dtype=np.int64)
         longest_first = np.argsort(-lengths)[: np.count_nonzero(lengths)]
-        for start in range(0, len(longest_first), _SENTENCES_PER_STEP):
-            group = longest_first[start : start + _SENTENCES_PER_STEP]
+        at_once = min(1024, max(1, _SCORES_PER_STEP // len(self._labels) ** 2))
+        for start in range(0, len(longest_first), at_once):
+            group = longest_first[start : start + at_once]
             # The group's tokens by position: all first tokens, then all second ones, and so on.
             reaching = np.searchsorted(-lengths[group], -np.arange(lengths[group[0]]))
             tokens = np.concatenate([offsets[group[:n]] + at for at, n in enumerate(reaching)])
             evidence = sum(table[rows[tokens]] for table, rows in views)
             steps = np.split(evidence, np.cumsum(reaching)[:-1])
-            best[tokens] = np.concatenate(viterbi(steps, self._transitions))
+            best[tokens] = np.concatenate(viterbi(steps, self._transitions, self._catch_up))
         return pa.ListArray.from_arrays(offsets, self._labels.take(best))
 
     def _evidence(self, view: str, descriptions: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -73,16 +76,24 @@ class Decoder:
         return seen[:-1]
 
 
-def viterbi(steps: list[np.ndarray], transitions: np.ndarray) -> list[np.ndarray]:
+def catch_up_table(transitions: np.ndarray) -> np.ndarray:
+    """The most that one more step can gain a label (column) on the leading label (row).
+
+    A label that trails by more is on no best path, so leaving it out changes nothing.
+    """
+    onwards = transitions[:-1]
+    return np.array([(onwards - leading).max(axis=1) for leading in onwards])
+
+
+def viterbi(
+    steps: list[np.ndarray], transitions: np.ndarray, catch_up: np.ndarray
+) -> list[np.ndarray]:
     """The best labels per position, from the evidence of the sentences that reach it.
 
     Sentences come longest first. ``transitions`` holds log-probabilities by previous label, with
     a last row for the start of a sentence.
     """
     onwards = transitions[:-1]
-    # The most that one more step can gain a label (column) on the leading label (row). A label
-    # that trails by more is on no best path, so leaving it out changes nothing.
-    catch_up = (onwards[None] - onwards[:, None]).max(axis=2)
     scores = [steps[0] + transitions[-1]]
     for evidence in steps[1:]:
         last = scores[-1][: len(evidence)]

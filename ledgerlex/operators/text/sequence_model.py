@@ -22,8 +22,6 @@ from ledgerlex.operators.text.decoding import PREVIOUS_LABEL, SENTENCE_START, WH
 from ledgerlex.sources.files import read_parquet, write_parquet
 from ledgerlex.sources.scratch import materialize
 
-MAX_LABELS = 256
-
 _CUE = ("view", "length", "cue")
 _COUNTS_SCHEMA = "view string, length int, cue string, label string, n bigint"
 # What is broadcast of a model that is too large as a whole: at most so many counts of short cues.
@@ -72,9 +70,7 @@ class Labeller:
 
     def __init__(self, model: SequenceModel, spark: SparkSession, path: str):
         counts = read_parquet(spark, path, _COUNTS_SCHEMA)
-        labels = counts.select("label").distinct().take(MAX_LABELS + 1)
-        if len(labels) > MAX_LABELS:
-            raise ValueError(f"A sequence model takes at most {MAX_LABELS} labels.")
+        labels = counts.select("label").distinct().collect()
         self._model, self._labels = model, sorted(label for (label,) in labels)
         self._common, self._rare = (counts, None) if fits_broadcast(counts) else _divide(counts)
         self._shared = spark.sparkContext.broadcast(self._common.toArrow())
