@@ -67,12 +67,20 @@ _SNOWBALL_STEP_4 = (
 )
 
 
+def pattern_stem(token: Column, pattern: str, min_length: int = SIMPLE_MIN_LENGTH) -> Column:
+    """The token without any match of a Java regular expression, if it is long enough.
+
+    Matches are found left to right in one pass, and nothing has to remain.
+    """
+    stripped = F.regexp_replace(token, pattern, "")
+    return F.when(F.length(token) >= min_length, stripped).otherwise(token)
+
+
 def regexp_stem(
     token: Column, endings: Sequence[str] = SIMPLE_ENDINGS, min_length: int = SIMPLE_MIN_LENGTH
 ) -> Column:
-    """The token without the longest of ``endings``, if it is long enough. Case matters."""
-    stripped = F.regexp_replace(token, rf"{one_of(endings)}\z", "")
-    return F.when(F.length(token) >= min_length, stripped).otherwise(token)
+    """The ``pattern_stem`` that drops the longest of some literal ``endings``. Case matters."""
+    return pattern_stem(token, rf"{one_of(endings)}\z", min_length)
 
 
 def porter_stem(token: Column) -> Column:

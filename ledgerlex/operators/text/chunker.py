@@ -9,7 +9,7 @@ from ledgerlex.functions.arrays import predecessors, successors
 from ledgerlex.functions.segmentation import whitespace_tokens
 from ledgerlex.operators.text.pos_tagger import PosTagger, spelling
 from ledgerlex.operators.text.sequence_model import Labeller, SequenceModel, observe
-from ledgerlex.operators.text.spans import labelled_spans
+from ledgerlex.operators.text.spans import labelled_spans, tidy_labels
 
 # A word's tag and shape, and then its last two to four letters; its neighbours as whole words.
 _MODEL = SequenceModel({"word": (4, 6, 7, 8), "before": (), "after": ()})
@@ -56,5 +56,12 @@ class EntityChunker:
 
     def entities(self, sentences: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The typed spans of each sentence's array ``words``. They never overlap."""
+        return labelled_spans(self._label(sentences, keys), keys)
+
+    def annotate(self, sentences: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add the arrays ``tags`` and ``labels``, which marks the ``entities`` by B, I and O."""
+        return tidy_labels(self._label(sentences, keys))
+
+    def _label(self, sentences: DataFrame, keys: Sequence[str]) -> DataFrame:
         tagged, views = self._tagger.tag(sentences, keys), _views(F.col("words"), F.col("tags"))
-        return labelled_spans(self._labeller.label(tagged, keys, views, "labels"), keys)
+        return self._labeller.label(tagged, keys, views, "labels")

@@ -1,12 +1,13 @@
 """Rewriting texts as the stems or lemmas of their non-stop words."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlex.functions.stemming import Stemmer
-from ledgerlex.operators.lookup import lookup_join
+from ledgerlex.operators.lookup import Lookup
 from ledgerlex.operators.text.lemmas import Lemmatizer
 from ledgerlex.operators.text.stopwords import StopList
 from ledgerlex.operators.text.tokens import reassemble, unpack_words
@@ -21,22 +22,32 @@ MAX_PRESTEMMED = 1_000_000
 
 
 def stemming(stemmer: Stemmer, typical: DataFrame, max_prestemmed: int = MAX_PRESTEMMED) -> Reducer:
-    """A reducer that replaces every token by its stem.
+    """A reducer that replaces every token by its stem; see ``stemming_in_turn``."""
+    return stemming_in_turn([stemmer], typical, max_prestemmed)[0]
+
+
+def stemming_in_turn(
+    stemmers: Sequence[Stemmer], typical: DataFrame, max_prestemmed: int = MAX_PRESTEMMED
+) -> list[Reducer]:
+    """One reducer per stemmer, each meant for the stems that the one before it gives.
 
     A vocabulary grows with its corpus, so joining all of it back would shuffle every token.
     Only tokens that make up at least one in ``max_prestemmed`` rows of the token table
     ``typical`` are stemmed ahead, which bounds their number. The rest is stemmed where it occurs.
     """
-    stem = stemmer(F.col("token"))
     counts = materialize(token_counts(typical))
     frequent = counts.where(F.col("n") >= counts.agg(F.sum("n")).scalar() / max_prestemmed)
-    stems = materialize(spread(frequent, "token").select("token", stem.alias("_stem")))
+    reducers = []
+    for stemmer in stemmers:
+        stem = stemmer(F.col("token"))
+        stems = materialize(spread(frequent, "token").select("token", stem.alias("_stem")))
+        reducers.append(partial(_replace_by_stems, Lookup(stems, ["token"]), stem))
+        frequent = stems.select(F.col("_stem").alias("token")).distinct()
+    return reducers
 
-    def reduce(tokens: DataFrame) -> DataFrame:
-        found = lookup_join(tokens, stems, ["token"])
-        return found.withColumn("token", F.coalesce("_stem", stem)).drop("_stem")
 
-    return reduce
+def _replace_by_stems(known: Lookup, stem: Column, tokens: DataFrame) -> DataFrame:
+    return known.join(tokens).withColumn("token", F.coalesce("_stem", stem)).drop("_stem")
 
 
 def lemmatizing(lexicon: DataFrame, pos: str) -> Reducer:

@@ -39,28 +39,40 @@ def labelled_spans(sentences: DataFrame, keys: Sequence[str]) -> DataFrame:
     ``B-kind`` starts a span; ``I-kind`` continues one of the same kind and otherwise starts one.
     Any other label, and a null word, lies outside all spans.
     """
+    return cut_spans(
+        _inside_labels_only(sentences),
+        keys,
+        is_first=lambda position: _kind_at(position).isNotNull() & ~_continues(position),
+        is_last=lambda position: _kind_at(position).isNotNull() & ~_continues(position + 1),
+        kind_of=lambda start, _entity: _kind_at(start),
+    )
+
+
+def tidy_labels(sentences: DataFrame) -> DataFrame:
+    """Rewrite ``labels`` so that each of the ``labelled_spans`` starts with B and all else is O."""
+
+    def tidy(_label: Column, position: Column) -> Column:
+        prefix = F.when(_continues(position), "I-").otherwise("B-")
+        return F.coalesce(F.concat(prefix, _kind_at(position)), F.lit("O"))
 
+    return _inside_labels_only(sentences).withColumn("labels", F.transform("labels", tidy))
+
+
+def _inside_labels_only(sentences: DataFrame) -> DataFrame:
     def span_label(word: Column, label: Column) -> Column:
         is_inside = F.substring(label, 1, 2).isin("B-", "I-") & (F.length(label) > 2)
         return F.when(is_inside & word.isNotNull(), label)
 
-    def label_at(position: Column) -> Column:
-        return F.get("labels", position)
+    return sentences.withColumn("labels", F.zip_with("words", "labels", span_label))
 
-    def kind_at(position: Column) -> Column:
-        return F.substr(label_at(position), F.lit(3))
 
-    def continues(position: Column) -> Column:
-        same_kind = label_at(position) == F.concat(F.lit("I-"), kind_at(position - 1))
-        return F.coalesce(same_kind, F.lit(False))
+def _kind_at(position: Column) -> Column:
+    return F.substr(F.get("labels", position), F.lit(3))
 
-    return cut_spans(
-        sentences.withColumn("labels", F.zip_with("words", "labels", span_label)),
-        keys,
-        is_first=lambda position: label_at(position).isNotNull() & ~continues(position),
-        is_last=lambda position: label_at(position).isNotNull() & ~continues(position + 1),
-        kind_of=lambda start, _entity: kind_at(start),
-    )
+
+def _continues(position: Column) -> Column:
+    same_kind = F.get("labels", position) == F.concat(F.lit("I-"), _kind_at(position - 1))
+    return F.coalesce(same_kind, F.lit(False))
 
 
 def annotated_spans(annotated: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,16 +1,27 @@
-"""Stop-word removal by a table ``(lang, word)``. Case matters: with "we" listed, "We" stays."""
+"""Stop-word removal by a table ``(lang, word)``."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlex.operators.lookup import Lookup, flag_listed
+from ledgerlex.operators.text.tokens import gather
+from ledgerlex.sources.parallelism import partition_by_id
+
+# A longer list is joined, and not written into the plan.
+_MAX_INLINED_WORDS = 5000
 
 
 class StopList:
-    """The stop words of one language or, without ``lang``, of each token's own ``lang``."""
+    """The stop words of one language or, without ``lang``, of each token's own ``lang``.
+
+    With "we" listed, "We" stays unless ``case_sensitive`` is off. Tokens always keep their case.
+    """
 
-    def __init__(self, stop_words: DataFrame, lang: str | None = None):
-        listed = stop_words.select("lang", F.col("word").alias("token"))
+    def __init__(self, stop_words: DataFrame, lang: str | None = None, case_sensitive: bool = True):
+        self._case_sensitive = case_sensitive
+        listed = stop_words.select("lang", self._compared(F.col("word")).alias("_stop_word"))
         if lang is not None:
             listed = listed.where(F.col("lang") == lang).drop("lang")
         self._listed = listed
@@ -18,8 +29,38 @@ class StopList:
 
     def remove_from(self, tokens: DataFrame) -> DataFrame:
         """The rows whose ``token`` is no stop word. Positions keep their gaps."""
-        return self._lookup.join(tokens, "left_anti").select(*tokens.columns)
+        return self._lookup.join(self._keyed(tokens), "left_anti").select(*tokens.columns)
 
     def flag(self, tokens: DataFrame, name: str) -> DataFrame:
         """Add the column ``name``: whether ``token`` is a stop word."""
-        return flag_listed(tokens, self._listed.distinct(), name)
+        return flag_listed(self._keyed(tokens), self._listed.distinct(), name).drop("_stop_word")
+
+    def remove_from_sentences(self, sentences: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """``(*keys, positions, words)``: what is left of each array ``words``, if anything is.
+
+        ``keys`` identify a sentence and begin with an id. One language's list of ordinary length
+        filters the arrays in place, without a shuffle.
+        """
+        is_inlined = self._lookup.is_small and "lang" not in self._listed.columns
+        listed = self._listed.dropna().take(_MAX_INLINED_WORDS + 1) if is_inlined else []
+        if not is_inlined or len(listed) > _MAX_INLINED_WORDS:
+            numbered = F.posexplode("words").alias("tok_idx", "token")
+            tokens = partition_by_id(sentences, keys[0]).select("*", numbered).drop("words")
+            return gather(self.remove_from(tokens), keys, words="token")
+
+        def if_kept(word: Column, position: Column) -> Column:
+            is_stop_word = self._compared(word).isin([stop_word for (stop_word,) in listed])
+            return F.when(~is_stop_word, F.struct(position.alias("positions"), word.alias("words")))
+
+        kept = F.array_compact(F.transform("words", if_kept))
+        # Exploding a list of one or none drops empty sentences without tokenizing them twice.
+        unless_empty = F.explode(F.filter(F.array(kept), lambda some: F.size(some) > 0))
+        return sentences.select(*keys, unless_empty.alias("kept")).select(
+            *keys, "kept.positions", "kept.words"
+        )
+
+    def _keyed(self, tokens: DataFrame) -> DataFrame:
+        return tokens.withColumn("_stop_word", self._compared(F.col("token")))
+
+    def _compared(self, word: Column) -> Column:
+        return word if self._case_sensitive else F.lower(word)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerlex.functions.segmentation import whitespace_tokens
 from ledgerlex.functions.stemming import STEMMERS, Stemmer
+from ledgerlex.operators.lookup import lookup_join
 from ledgerlex.operators.reshape import aggregate_to_rows
 from ledgerlex.operators.text.lemmas import PARTS_OF_SPEECH, Lemmatizer
 from ledgerlex.sources.parallelism import spread
@@ -38,6 +39,16 @@ def stem_index(tokens: DataFrame, stemmer: Stemmer) -> DataFrame:
     return counts.select("token", stemmer(F.col("token")).alias("stem"), "n")
 
 
+def conflations(index: DataFrame) -> DataFrame:
+    """The rows of a ``stem_index`` whose stem several tokens share, with the stem's totals.
+
+    ``n_forms`` is the number of those tokens and ``stem_n`` that of their occurrences.
+    """
+    index = materialize(index)
+    stems = index.groupBy("stem").agg(F.count("*").alias("n_forms"), F.sum("n").alias("stem_n"))
+    return lookup_join(index, materialize(stems.where(F.col("n_forms") > 1)), ["stem"], "inner")
+
+
 def with_stems(words: DataFrame) -> DataFrame:
     """Add ``porter_stem``, ``snowball_stem`` and ``regexp_stem`` of the column ``word``."""
     return spread(words, *words.columns).withColumns(

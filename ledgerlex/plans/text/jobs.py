@@ -9,15 +9,13 @@ from ledgerlex.operators.text import tokens, vocabulary
 from ledgerlex.operators.text.chunker import EntityChunker, train_chunker
 from ledgerlex.operators.text.lemmas import VERB
 from ledgerlex.operators.text.lookup_tagger import describe_tags
-from ledgerlex.operators.text.normalize import Reducer, lemmatizing, normalize, stemming
+from ledgerlex.operators.text.normalize import Reducer, lemmatizing, normalize, stemming_in_turn
 from ledgerlex.operators.text.pos_tagger import PosTagger, tagging_accuracy, train_tagger
 from ledgerlex.operators.text.spans import annotated_spans, span_scores
 from ledgerlex.operators.text.stopwords import StopList
 from ledgerlex.plans.result import JobResult
 from ledgerlex.session import run_concurrently
 from ledgerlex.sources.files import store, store_all
-from ledgerlex.sources.parallelism import partition_by_id
-from ledgerlex.sources.scratch import stage
 
 STOP_LANGUAGE = "english"
 
@@ -71,14 +69,13 @@ def normalize_sentences(
         return normalize(rows, keys, F.col(source), stop_list, reducer, name, kept)
 
     texts = _texts(documents)
-    porter = stemming(porter_stem, tokens.word_token_table(texts))
-    first = stage(rewrite(tokens.sentence_table(texts), "sentence", porter, "after_porter"))
-
-    porter_texts = first.select(F.col("after_porter").alias("text"))
-    snowball = stemming(snowball_stem, tokens.whitespace_token_table(porter_texts))
+    (porter, snowball), verbs = run_concurrently(
+        documents.sparkSession,
+        lambda: stemming_in_turn([porter_stem, snowball_stem], tokens.word_token_table(texts)),
+        lambda: lemmatizing(lexicon, VERB),
+    )
+    first = rewrite(tokens.sentence_table(texts), "sentence", porter, "after_porter")
     second = rewrite(first, "after_porter", snowball, "after_snowball", "after_porter")
-
-    verbs = lemmatizing(lexicon, VERB)
     return rewrite(second, "after_snowball", verbs, "after_lemma", "after_porter", "after_snowball")
 
 
@@ -96,9 +93,9 @@ def tag_content_words(
 ) -> DataFrame:
     """Drop stop words, then tag what is left of each sentence with ``<models>/tagger``."""
     keys, tagger = _sentence_keys(documents), PosTagger(documents.sparkSession, f"{models}/tagger")
-    words = tokens.word_token_table(partition_by_id(_texts(documents), keys[0]))
-    kept = StopList(stop_words, STOP_LANGUAGE).remove_from(words)
-    tagged = tagger.tag(tokens.gather(kept, keys, words="token"), keys)
+    sentences = tokens.sentence_words(_texts(documents))
+    stop_list = StopList(stop_words, STOP_LANGUAGE)
+    tagged = tagger.tag(stop_list.remove_from_sentences(sentences, keys), keys)
     return describe_tags(tokens.scatter(tagged, keys, token="words", tag="tags"), tagset)
 
 
@@ -131,3 +128,16 @@ def find_named_entities(documents: DataFrame, models: str) -> DataFrame:
     """Tokenize, tag and chunk every sentence with the models saved in ``models``."""
     sentences = tokens.sentence_words(_texts(documents))
     return _load_chunker(documents, models).entities(sentences, _sentence_keys(documents))
+
+
+def annotate_corpus(documents: DataFrame, tagset: DataFrame, models: str, output: str) -> DataFrame:
+    """Store every token at ``output`` with its tag, the tag's description and its entity label.
+
+    The models saved in ``models`` see whole sentences, stop words included.
+    """
+    keys, sentences = _sentence_keys(documents), tokens.sentence_words(_texts(documents))
+    annotated = _load_chunker(documents, models).annotate(sentences, keys)
+    numbered = annotated.withColumn("positions", F.transform("words", lambda _, position: position))
+    by_token = tokens.scatter(numbered, keys, token="words", tag="tags", entity_label="labels")
+    columns = *keys, "tok_idx", "token", "tag", "description", "entity_label"
+    return store(describe_tags(by_token, tagset).select(*columns), output)

@@ -56,6 +56,12 @@ def _chunker_training(spark: SparkSession, data_dir: str) -> JobResult:
     return jobs.train_entity_chunker(annotated, gazetteer, scratch_folder(spark, "chunker"))
 
 
+def _new_entity_models(spark: SparkSession, data_dir: str) -> str:
+    models, gazetteer = scratch_folder(spark, "chunker"), load_table(spark, data_dir, "gazetteer")
+    jobs.save_entity_models(_annotated(spark, data_dir), gazetteer, models)
+    return models
+
+
 def _rewritten(spark: SparkSession, data_dir: str, reducer: normalize.Reducer) -> DataFrame:
     stop_list = StopList(load_table(spark, data_dir, "stop_words"), jobs.STOP_LANGUAGE)
     sentences = split_sentences(spark, data_dir)
@@ -153,6 +159,20 @@ def regexp_stem_index(
     return vocabulary.stem_index(word_tokens(spark, data_dir), stemmer)
 
 
+def pattern_stem_conflations(
+    spark: SparkSession,
+    data_dir: str,
+    pattern: str = "^re|ing$|s$|e$|able$",
+    min_length: int = stemming.SIMPLE_MIN_LENGTH,
+) -> DataFrame:
+    """The different words that a stemming expression merges, without stop words in any case."""
+    stop_words = load_table(spark, data_dir, "stop_words")
+    stop_list = StopList(stop_words, jobs.STOP_LANGUAGE, case_sensitive=False)
+    stemmer = partial(stemming.pattern_stem, pattern=pattern, min_length=min_length)
+    index = vocabulary.stem_index(word_tokens(spark, data_dir), stemmer)
+    return vocabulary.conflations(stop_list.remove_from(index))
+
+
 def compare_stemmers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the stemmed vocabulary and list the words on which Porter and Snowball disagree."""
     return jobs.compare_stemmers(_speeches(spark, data_dir), scratch_folder(spark, "stems")).table
@@ -299,8 +319,14 @@ def entity_chunker_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def named_entity_job(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
     """The entities of the speeches, found by saved models or else by newly trained ones."""
-    if models is None:
-        models = scratch_folder(spark, "chunker")
-        gazetteer = load_table(spark, data_dir, "gazetteer")
-        jobs.save_entity_models(_annotated(spark, data_dir), gazetteer, models)
+    models = models or _new_entity_models(spark, data_dir)
     return jobs.find_named_entities(_speeches(spark, data_dir), models)
+
+
+def annotate_corpus_job(
+    spark: SparkSession, data_dir: str, models: str | None = None, path: str | None = None
+) -> DataFrame:
+    """Store every token of the speeches with its trained tag and its place in a named entity."""
+    models = models or _new_entity_models(spark, data_dir)
+    tagset, path = load_table(spark, data_dir, "tagset"), path or scratch_folder(spark, "annotated")
+    return jobs.annotate_corpus(_speeches(spark, data_dir), tagset, models, path)

@@ -93,6 +93,11 @@ def test_chunker_on_held_out_sentences(run):
     scores = n_right / len(found), n_right / len(truth), f1
     assert_same_rows(overall, [(None, len(truth), len(found), n_right, *scores)])
 
+    counts = [Counter(span[-1] for span in spans) for spans in (truth, found, truth & set(found))]
+    by_kind = [row[:4] for row in run(queries.entity_chunker_scores) if row.kind is not None]
+    expected = [(kind, *(n[kind] for n in counts)) for kind in counts[0] + counts[1]]
+    assert_same_rows(by_kind, expected)
+
 
 def test_chunker_finds_what_the_rules_find_in_the_speeches(run, speech_words, train_sentences):
     found = run(queries.named_entity_job)

@@ -20,6 +20,18 @@ def split(spark):
     return apply
 
 
+def test_sentences_and_words_of_an_everyday_text(split):
+    sentences = [
+        "Natural Language Processing (NLP) is amazing.",
+        "It helps computers understand text.",
+    ]
+    assert split(segmentation.sentences, [" ".join(sentences)]) == [sentences]
+    assert split(segmentation.sentence_tokens, sentences) == [
+        ["Natural", "Language", "Processing", "(", "NLP", ")", "is", "amazing", "."],
+        ["It", "helps", "computers", "understand", "text", "."],
+    ]
+
+
 @pytest.mark.parametrize(
     ("text", "expected"),
     [

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 
-from ledgerlex.operators.text.decoding import viterbi
+from ledgerlex.operators.text.decoding import catch_up_table, viterbi
 from ledgerlex.operators.text.lookup_tagger import LookupTagger
 from ledgerlex.operators.text.pos_tagger import PosTagger, train_tagger
 from ledgerlex.operators.text.tag_rules import learn_context_rules
@@ -108,6 +108,40 @@ def test_saved_tagger_uses_context_and_takes_odd_sentences(spark, plans, tmp_pat
     assert [row.tags for row in tagged] == [["TO", "VB"], ["DT", "NN"], ["DT", "NN"], [], []]
 
 
+def test_a_tagger_and_a_chunker_keep_hundreds_of_labels(spark, tmp_path):
+    def name(no):
+        return "".join(chr(ord("a") + int(digit)) for digit in f"{no:03}")
+
+    tokens = [(name(no), name(no).upper(), f"B-KIND{no}") for no in range(300)]
+    rows = [(no, "train", [tokens[no % 300]]) for no in range(900)]
+    annotated = spark.createDataFrame(rows, TABLES["tagged_sentences"])
+    gazetteer = spark.createDataFrame([], TABLES["gazetteer"])
+    jobs.save_entity_models(annotated, gazetteer, str(tmp_path))
+    texts = spark.createDataFrame([(no, name(no)) for no in range(300)], "id int, text string")
+    tagset = spark.createDataFrame([], TABLES["tagset"])
+    found = jobs.annotate_corpus(texts, tagset, str(tmp_path), f"{tmp_path}/tokens")
+    assert_same_rows(found.select("token", "tag", "entity_label"), tokens)
+
+
+def test_annotated_corpus_has_every_token_and_entity(run, speech_tokens, majority_tagger):
+    rows = run(queries.annotate_corpus_job)
+    assert_same_rows([row[:4] for row in rows], speech_tokens)
+    assert np.mean([row.tag == majority_tagger.tag(row.token) for row in rows]) > 0.8
+    labels = {
+        (*span[:2], at): f"{'B' if at == span.start_tok else 'I'}-{span.kind}"
+        for span in run(queries.named_entity_job)
+        for at in range(span.start_tok, span.end_tok + 1)
+    }
+    assert all(row.entity_label == labels.get(row[:3], "O") for row in rows)
+
+
+@pytest.mark.parametrize("query", [queries.pos_tagging_job, queries.annotate_corpus_job])
+def test_trained_tags_are_described(run, table, query):
+    described = dict(table("tagset"))
+    assert all(row.description == described.get(row.tag) for row in run(query))
+    assert len({row.description for row in run(query)}) > 10
+
+
 def test_a_tagger_without_training_labels_says_so(spark, plans, tmp_path):
     train_tagger(plans.limit(0), str(tmp_path))
     tagger = PosTagger(spark, str(tmp_path))
@@ -143,7 +177,7 @@ def test_viterbi_finds_the_best_of_all_paths(seed):
     transitions = chance.normal(size=(n_labels + 1, n_labels))
     sentences = [chance.normal(size=(length, n_labels)) for length in (6, 4, 4, 1)]
     steps = [np.stack([one[at] for one in sentences if at < len(one)]) for at in range(6)]
-    found = viterbi(steps, transitions)
+    found = viterbi(steps, transitions, catch_up_table(transitions))
     for no, evidence in enumerate(sentences):
         scores = {
             path: transitions[(-1, *path[:-1]), path].sum() + evidence[range(len(path)), path].sum()

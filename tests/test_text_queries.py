@@ -1,10 +1,12 @@
 """Token, vocabulary and rewriting queries against SQL and plain Python."""
 
+import re
 from collections import Counter, defaultdict
 
 import pytest
 
-from ledgerlex.plans.text import queries, sql
+from ledgerlex.plans.text import jobs, queries, sql
+from ledgerlex.sources.tables import load_table
 from tests.support import plain_stemmers, plain_text
 from tests.support.compare import assert_same_rows
 
@@ -99,10 +101,26 @@ def test_stem_index(run, speech_tokens, query, stem):
     assert_same_rows(run(query), [(token, stem(token), n) for token, n in counts.items()])
 
 
-def test_stemmer_comparison(run, words):
+def test_conflations_of_a_pattern_with_a_prefix(run, speech_tokens, english_stop_words):
+    kept = Counter(token for *_, token in speech_tokens if token.lower() not in english_stop_words)
+    forms = defaultdict(Counter)
+    for token, n in kept.items():
+        forms[re.sub("^re|ing$|s$|e$|able$", "", token) if len(token) >= 4 else token][token] = n
+    expected = [
+        (stem, token, n, len(counts), counts.total())
+        for stem, counts in forms.items()
+        for token, n in counts.items()
+        if len(counts) > 1
+    ]
+    assert_same_rows(run(queries.pattern_stem_conflations), expected)
+
+
+def test_stemmer_comparison(spark, data_dir, tmp_path, run, words):
     stemmers = plain_stemmers.porter, plain_stemmers.porter2, plain_stemmers.simple
     stems = [(word, n, *(stem(word) for stem in stemmers)) for word, n in words.items()]
     assert_same_rows(run(queries.compare_stemmers_job), [row for row in stems if row[2] != row[3]])
+    result = jobs.compare_stemmers(load_table(spark, data_dir, "speeches"), str(tmp_path))
+    assert_same_rows(result.side_tables["stems"], stems)
 
 
 def test_vocabulary_lemmas(run, words, dictionary):
