@@ -64,10 +64,13 @@ def with_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
 
 
 def map_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    action: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_once: int | None = None,
 ) -> list[Result]:
     """Run one independent Spark action per item side by side, so small stages share the cores."""
-    with ThreadPoolExecutor() as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]
 
