@@ -2,14 +2,14 @@
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerlex.sources.files import read_parquet, write_parquet
-from ledgerlex.sources.filesystem import glob
+from ledgerlex.sources.filesystem import OwnFolders, glob
 from ledgerlex.sources.literals import small_table
 
 _BATCH = "batch"
@@ -23,8 +23,8 @@ class BatchTable:
     Writing a number again replaces that batch, so a load can be repeated after a stop without
     losing or doubling rows. Earlier batches are never touched: a load costs the size of the
     batch, not of the table. With a ``key``, the rows of a batch replace all earlier rows with
-    the same key when the table is read; without one, batches add up. They start from the plain
-    Parquet table at ``base_path``, if there is one. Only one job may write at a time.
+    the same key when the table is read; without one, batches add up. Only one job may write at a
+    time.
     """
 
     spark: SparkSession
@@ -32,7 +32,7 @@ class BatchTable:
     schema: StructType | str
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
-    base_path: str | None = None
+    _made: OwnFolders = field(default_factory=OwnFolders, init=False, repr=False, compare=False)
 
     def last_number(self) -> int:
         """The number of the last complete batch, or -1 if there is none."""
@@ -42,7 +42,7 @@ class BatchTable:
         """Store ``rows`` as the given batch, by default the one after the last complete one."""
         if batch_no is None:
             batch_no = self.last_number() + 1
-        write_parquet(rows, self._folder(_BATCH, batch_no), self.partition_by)
+        self._write(rows, _BATCH, batch_no)
 
     def read_batch(self, batch_no: int) -> DataFrame:
         """The rows of one batch."""
@@ -53,8 +53,7 @@ class BatchTable:
         compacted = [number for number in self._complete(_COMPACTED) if number < before]
         batches = [number for number in self._complete(_BATCH) if number < before]
         last_folded = max(compacted, default=-1)
-        start = self._folder(_COMPACTED, last_folded) if compacted else self.base_path
-        folders = [start] if start else []
+        folders = [self._folder(_COMPACTED, last_folded)] if compacted else []
         folders += [self._folder(_BATCH, number) for number in batches if number > last_folded]
         if not folders:
             return small_table(self.spark, [], self.schema)
@@ -67,12 +66,22 @@ class BatchTable:
     def compact(self, through: int | None = None) -> None:
         """Fold the batches up to ``through`` (by default all) into one folder for faster reads.
 
-        The folders it supersedes are left for the storage's retention policy to expire.
+        The folders that it supersedes stay until the next compaction, for readers that are under
+        way. They are then removed if this object made them; those of earlier runs are left alone.
         """
         through = self.last_number() if through is None else through
-        if through in self._complete(_BATCH) and through not in self._complete(_COMPACTED):
-            folded = self.read(before=through + 1)
-            write_parquet(folded, self._folder(_COMPACTED, through), self.partition_by)
+        batches, compacted = self._complete(_BATCH), self._complete(_COMPACTED)
+        last_folded = max(compacted, default=-1)
+        if through not in batches or through <= last_folded:
+            return
+        self._write(self.read(before=through + 1), _COMPACTED, through)
+        expired = [self._folder(_BATCH, number) for number in batches if number <= last_folded]
+        for folder in expired + [self._folder(_COMPACTED, number) for number in compacted[:-1]]:
+            self._made.remove(self.spark, folder)
+
+    def _write(self, rows: DataFrame, kind: str, number: int) -> None:
+        self._made.make(self.spark, self._folder(kind, number))
+        write_parquet(rows, self._folder(kind, number), self.partition_by)
 
     def _apply(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         if self.key:

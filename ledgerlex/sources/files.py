@@ -2,19 +2,49 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
+from ledgerlex.functions.parsing import is_decimal, is_int32
 from ledgerlex.session import map_concurrently
 from ledgerlex.sources.parallelism import cluster_evenly
 
-# Fields bind by position; a field that does not parse becomes null and its row is kept.
-CSV_OPTIONS = {"header": "true", "mode": "PERMISSIVE", "recursiveFileLookup": "true"}
+# The parser fails on a line with more fields than ``maxColumns``, and reserves room for that many.
+_CSV_OPTIONS = {
+    "header": "true",
+    "mode": "PERMISSIVE",
+    "recursiveFileLookup": "true",
+    "maxColumns": "1000000",
+}
+# Spark's own parser would also take digits of other scripts, and spellings like -NaN.
+_IS_VALID = {IntegerType(): is_int32, DoubleType(): is_decimal}
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read a headed CSV file, or all such files below a folder."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    """Read a headed CSV file, or all such files below a folder; see ``load_csv``."""
+    return load_csv(spark.read, path, schema)
+
+
+def load_csv(
+    reader: DataFrameReader | DataStreamReader, path: str, schema: StructType | str
+) -> DataFrame:
+    """Headed CSV files as a table or a stream.
+
+    Fields bind by position, and extra ones are ignored. A field that does not parse becomes null
+    and its row is kept.
+    """
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    numbers = {one.name: one.dataType for one in declared if one.dataType in _IS_VALID}
+    as_text = [StructField(f.name, StringType()) if f.name in numbers else f for f in declared]
+    rows = reader.schema(StructType(as_text)).options(**_CSV_OPTIONS).csv(path)
+    return rows.withColumns(
+        {
+            name: F.when(_IS_VALID[data_type](F.col(name)), F.col(name).try_cast(data_type))
+            for name, data_type in numbers.items()
+        }
+    )
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

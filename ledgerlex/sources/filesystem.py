@@ -23,3 +23,24 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     file_system.mkdirs(hadoop_path)
     file_system.deleteOnExit(hadoop_path)
     return path
+
+
+class OwnFolders:
+    """Remembers the folders that it has made, and removes no others."""
+
+    def __init__(self):
+        self._paths: set[str] = set()
+
+    def make(self, spark: SparkSession, path: str) -> None:
+        """Create a folder unless it exists."""
+        file_system, hadoop_path = _resolve(spark, path)
+        if not file_system.exists(hadoop_path):
+            file_system.mkdirs(hadoop_path)
+            self._paths.add(path)
+
+    def remove(self, spark: SparkSession, path: str) -> None:
+        """Remove a folder if ``make`` created it."""
+        if path in self._paths:
+            file_system, hadoop_path = _resolve(spark, path)
+            file_system.delete(hadoop_path, True)
+            self._paths.remove(path)

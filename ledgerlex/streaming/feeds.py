@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlex.sources.files import CSV_OPTIONS, read_csv, read_parquet, store
+from ledgerlex.sources.files import load_csv, read_csv, read_parquet, store
 from ledgerlex.sources.scratch import scratch_folder
 
 FILES_PER_BATCH = 1000
@@ -15,8 +15,7 @@ def watch_csv(
     spark: SparkSession, path: str, schema: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The rows of the headed CSV files that appear below a folder."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.options(**CSV_OPTIONS).csv(path)
+    return load_csv(spark.readStream.option("maxFilesPerTrigger", files_per_batch), path, schema)
 
 
 def watch_parquet(

@@ -1,11 +1,13 @@
 """The common frame of the streaming jobs."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from contextlib import ExitStack
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerlex.session import with_setting
 from ledgerlex.sources.batch_table import BatchTable
 
 
@@ -16,24 +18,28 @@ class StreamJob:
     Micro-batch n becomes batch n of the table, after passing through ``prepare`` if one is
     given. After a stop Spark repeats an unfinished micro-batch with the same number and input,
     which replaces whatever it had written. No job sets a watermark, so no row is ever too late.
-    A keyed table, and the ``side_tables`` that ``prepare`` rereads, are compacted regularly.
+    A keyed table is compacted regularly. ``settings`` hold for this stream alone.
     """
 
     updates: DataFrame
     table: BatchTable
     prepare: Callable[[DataFrame, int], DataFrame] | None = None
-    side_tables: Sequence[BatchTable] = ()
+    settings: Mapping[str, str] = field(default_factory=dict)
     compact_every: int = 50
 
     def start(self, **trigger) -> StreamingQuery:
         """Start, or resume after a stop, with a trigger such as ``processingTime="1 minute"``."""
-        return (
+        writer = (
             self.updates.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.table.path}/_checkpoint")
             .foreachBatch(self._store)
             .trigger(**trigger)
-            .start()
         )
+        # A stream copies the session's settings as it starts.
+        with ExitStack() as changed:
+            for name, value in self.settings.items():
+                changed.enter_context(with_setting(self.updates.sparkSession, name, value))
+            return writer.start()
 
     def catch_up(self) -> DataFrame:
         """Process all that has arrived since the last run, stop, and return the stored table."""
@@ -42,8 +48,6 @@ class StreamJob:
 
     def _store(self, rows: DataFrame, batch_no: int) -> None:
         self.table.write(self.prepare(rows, batch_no) if self.prepare else rows, batch_no)
-        if batch_no % self.compact_every == 0:
-            keyed = [self.table] if self.table.key else []
-            for table in (*keyed, *self.side_tables):
-                # The current batch may yet be repeated, so only those before it are folded.
-                table.compact(through=batch_no - 1)
+        if self.table.key and batch_no % self.compact_every == 0:
+            # The current batch may yet be repeated, so only those before it are folded.
+            self.table.compact(through=batch_no - 1)

@@ -1,18 +1,24 @@
 """Streaming jobs over raw orders. Each keeps its table and its checkpoint in ``path``."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlex.functions.parsing import parse_utc_timestamp, utc_date
-from ledgerlex.operators.lookup import Lookup, fits_broadcast
-from ledgerlex.operators.ranking import dedupe_by_key
+from ledgerlex.operators.lookup import Lookup
 from ledgerlex.operators.sales import orders, quality
 from ledgerlex.sources import schemas
 from ledgerlex.sources.batch_table import BatchTable
 from ledgerlex.sources.scratch import materialize
 from ledgerlex.streaming.job import StreamJob
 
-_LEDGER_SCHEMA = f"{schemas.ORDERS}, sign int"
+_COUNTS_SCHEMA = (
+    "order_day date, n_rows bigint, missing_key bigint, invalid_rows bigint, "
+    "unlisted_product bigint"
+)
 _TOTALS_KEY = ("country", "order_day", "outlier")
 _TOTALS_SCHEMA = (
     "country string, order_day date, outlier double, orders bigint, priced_orders bigint, "
@@ -20,6 +26,9 @@ _TOTALS_SCHEMA = (
 )
 # Amounts below this are summed as decimals, where taking one back is exact.
 _ORDINARY_AMOUNT = 1e13
+# Spark refuses one aggregation after another, lest a watermark drop the rows between them. These
+# jobs set no watermark.
+_CHAINED_AGGREGATIONS = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
 
 
 def _order_day() -> Column:
@@ -27,65 +36,54 @@ def _order_day() -> Column:
 
 
 def _listings(catalog: DataFrame) -> Lookup:
-    counts = catalog.groupBy("product_id").agg(F.count("*").alias("listings"))
-    return Lookup(materialize(counts), ["product_id"])
+    return Lookup(materialize(orders.listing_counts(catalog)), ["product_id"])
 
 
 def ingest_orders(raw_orders: DataFrame, path: str) -> StreamJob:
     """Append each order, cleaned, when it first arrives; never store a repeat, however late.
 
-    Seen orders are tracked by an aggregation and not by ``dropDuplicates``, which would shuffle
-    every copy of a much-repeated order to one task. An order is new if the first and the last
-    micro-batch that brought it are the same.
+    The state holds only the ids seen. Repeats within a task are dropped before the shuffle, so the
+    copies of a much-repeated order do not meet in one place.
     """
-    arrived = orders.standardize_orders(raw_orders).withColumn("arrival", F.current_timestamp())
-    seen = arrived.groupBy("order_id").agg(
-        F.min(F.struct("arrival", *orders.VERSION_COLUMNS)).alias("first"),
-        F.max("arrival").alias("last_arrival"),
-    )
-    new = seen.select("order_id", "first.*").where(F.col("arrival") == F.col("last_arrival"))
-    cleaned = orders.with_order_time(new.select(*raw_orders.columns))
-    return StreamJob(cleaned, BatchTable(raw_orders.sparkSession, path, schemas.CLEAN_ORDERS))
+    arrived = orders.standardize_orders(raw_orders)
+    new = arrived.mapInArrow(_first_of_each_order, arrived.schema).dropDuplicates(["order_id"])
+    table = BatchTable(raw_orders.sparkSession, path, schemas.CLEAN_ORDERS)
+    return StreamJob(orders.with_order_time(new), table)
 
 
 def monitor_feed(raw_orders: DataFrame, catalog: DataFrame, path: str) -> StreamJob:
     """Keep daily counts of raw rows, missing keys, negative values and unlisted products."""
-    is_unlisted = F.isnotnull("product_id") & F.isnull("listings")
-    counts = (
-        _listings(catalog)
-        .join(raw_orders)
-        .groupBy(_order_day())
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(orders.lacks_key()).alias("missing_key"),
-            F.count_if(quality.is_invalid()).alias("invalid_rows"),
-            F.count_if(is_unlisted).alias("unlisted_product"),
-        )
-    )
-    return StreamJob(counts, BatchTable(counts.sparkSession, path, counts.schema, ["order_day"]))
+    listings = _listings(catalog)
+    counts = BatchTable(raw_orders.sparkSession, path, _COUNTS_SCHEMA, ["order_day"])
+    faults = {
+        "n_rows": F.lit(True),
+        "missing_key": orders.lacks_key(),
+        "invalid_rows": quality.is_invalid(),
+        "unlisted_product": F.isnotnull("product_id") & F.isnull("listings"),
+    }
+    ones = [F.when(fault, 1).otherwise(0).alias(name) for name, fault in faults.items()]
+
+    def changed_counts(arrived: DataFrame, batch_no: int) -> DataFrame:
+        return _add_to(counts, batch_no, listings.join(arrived).select(_order_day(), *ones))
+
+    return StreamJob(raw_orders, counts, changed_counts)
 
 
 def track_daily_revenue(raw_orders: DataFrame, catalog: DataFrame, path: str) -> StreamJob:
     """Keep order totals per country and day; ``daily_revenue`` turns them into the report.
 
-    A late repeat can displace the version of an order that was already counted. A ledger
-    therefore books every version that comes to be kept with +1 and every displaced one with -1,
-    and each micro-batch adds its bookings to just the totals they touch.
+    A late repeat can displace the version of an order that was already counted. Keyed state knows
+    each order's kept version, so a micro-batch looks up only its own orders, books the new version
+    with +1 and the displaced one with -1, and adds that to just the totals they touch.
     """
-    spark, listings = raw_orders.sparkSession, _listings(catalog)
-    ledger = BatchTable(spark, f"{path}/ledger", _LEDGER_SCHEMA)
-    totals = BatchTable(spark, f"{path}/totals", _TOTALS_SCHEMA, _TOTALS_KEY)
+    listings = _listings(catalog)
+    totals = BatchTable(raw_orders.sparkSession, path, _TOTALS_SCHEMA, _TOTALS_KEY)
 
-    def changed_totals(arrived: DataFrame, batch_no: int) -> DataFrame:
-        candidates = dedupe_by_key(arrived, ["order_id"], orders.version_preference()).persist()
-        try:
-            ledger.write(_bookings(candidates, ledger.read(before=batch_no)), batch_no)
-        finally:
-            candidates.unpersist()
-        bookings = listings.join(ledger.read_batch(batch_no))
-        return _add_bookings(totals.read(before=batch_no), bookings)
+    def changed_totals(bookings: DataFrame, batch_no: int) -> DataFrame:
+        return _add_to(totals, batch_no, _amounts(listings.join(bookings)))
 
-    return StreamJob(orders.standardize_orders(raw_orders), totals, changed_totals, [ledger])
+    bookings = _bookings(orders.standardize_orders(raw_orders))
+    return StreamJob(bookings, totals, changed_totals, _CHAINED_AGGREGATIONS)
 
 
 def daily_revenue(totals: DataFrame) -> DataFrame:
@@ -102,23 +100,39 @@ def daily_revenue(totals: DataFrame) -> DataFrame:
     )
 
 
-def _bookings(candidates: DataFrame, ledger: DataFrame) -> DataFrame:
-    """+1 for each candidate that beats its order's kept version, and -1 for that version."""
-    booked = ledger.where(F.col("sign") > 0).drop("sign")
-    ids = candidates.select("order_id")
-    rivals = booked.join(F.broadcast(ids) if fits_broadcast(ids) else ids, "order_id", "left_semi")
-    versions = candidates.withColumn("is_new", F.lit(True)).unionByName(
-        rivals.withColumn("is_new", F.lit(False))
+def _first_of_each_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        _, firsts = np.unique(batch["order_id"].dictionary_encode().indices, return_index=True)
+        yield batch.take(firsts)
+
+
+def _bookings(arrived: DataFrame) -> DataFrame:
+    """A ``sign`` of +1 for each version that comes to be kept, and of -1 for the one it displaces.
+
+    The first aggregation reduces an order's rows before the shuffle, and passes on its best version
+    if this micro-batch brought it. The second remembers those few winners, each better than the
+    last.
+    """
+    nulls_last = [
+        column
+        for name in orders.VERSION_COLUMNS
+        for column in (F.isnull(name).alias(f"lacks_{name}"), F.col(name))
+    ]
+    # The time is that of the micro-batch, and stays the same when one is repeated.
+    stamped = arrived.withColumn("arrival", F.current_timestamp())
+    winners = (
+        stamped.groupBy("order_id")
+        .agg(F.min(F.struct(*nulls_last, "arrival")).alias("best"), F.max("arrival").alias("last"))
+        .where(F.col("best.arrival") == F.col("last"))
+        .groupBy("order_id")
+        .agg(F.sort_array(F.collect_list("best")).alias("winners"))
     )
-    # An order has at most one booked version per micro-batch, so its window stays small.
-    best_first = Window.partitionBy("order_id").orderBy(*orders.version_preference(), "is_new")
-    place, new_one_wins = F.row_number().over(best_first), F.first("is_new").over(best_first)
-    sign = F.when(new_one_wins, F.when(place == 1, 1).when(place == 2, -1))
-    return versions.select(*candidates.columns, sign.alias("sign")).dropna(subset=["sign"])
+    changed = winners.select(F.posexplode(F.slice("winners", 1, 2)).alias("place", "version"))
+    return changed.select("version.*", (1 - 2 * F.col("place")).alias("sign"))
 
 
-def _add_bookings(totals: DataFrame, bookings: DataFrame) -> DataFrame:
-    """The new totals of the groups that the bookings touch.
+def _amounts(bookings: DataFrame) -> DataFrame:
+    """What each booking adds to the totals.
 
     NaN, infinite and huge amounts could not be taken out of a sum again. Each such ``outlier``
     is counted in a group of its own.
@@ -126,19 +140,23 @@ def _add_bookings(totals: DataFrame, bookings: DataFrame) -> DataFrame:
     rows = F.col("sign") * F.coalesce("listings", F.lit(1))
     amount = orders.total_amount()
     is_ordinary = F.abs(amount) < _ORDINARY_AMOUNT
-    changes = bookings.select(
+    return bookings.select(
         "country",
         _order_day(),
         F.when(~is_ordinary, amount).alias("outlier"),
         rows.alias("orders"),
         F.when(amount.isNotNull(), rows).alias("priced_orders"),
         F.when(is_ordinary, rows * amount).cast("decimal(38, 12)").alias("ordinary_revenue"),
-        F.lit(True).alias("is_touched"),
     )
-    sums = [F.sum(name).alias(name) for name in totals.columns if name not in _TOTALS_KEY]
+
+
+def _add_to(totals: BatchTable, batch_no: int, changes: DataFrame) -> DataFrame:
+    """The new sums of the keys that a micro-batch's ``changes`` touch."""
+    sums = [F.sum(name).alias(name) for name in changes.columns if name not in totals.key]
     return (
-        changes.unionByName(totals, allowMissingColumns=True)
-        .groupBy(*_TOTALS_KEY)
+        changes.withColumn("is_touched", F.lit(True))
+        .unionByName(totals.read(before=batch_no), allowMissingColumns=True)
+        .groupBy(*totals.key)
         .agg(*sums, F.bool_or("is_touched").alias("is_touched"))
         .where("is_touched")
         .drop("is_touched")

@@ -1,10 +1,11 @@
 """Round trips through files, batch tables and databases, and the rules of the scratch space."""
 
+from itertools import product
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from ledgerlex.plans.sales import jobs
 from ledgerlex.sources import jdbc, schemas, scratch
 from ledgerlex.sources.batch_table import BatchTable
 from ledgerlex.sources.exports import restore_exports
@@ -71,35 +72,15 @@ def test_an_unfinished_batch_is_invisible_and_then_replaced(spark, pairs, tmp_pa
     assert_same_rows(table.read(), [("a", 1), ("b", 2)])
 
 
-def test_sales_job_reports_and_a_repeated_merge(spark, tmp_path):
-    catalog, exports = str(tmp_path / "catalog"), tmp_path / "orders.csv"
-    store(small_table(spark, [("P", "Pen", "Office", "2020")], schemas.PRODUCTS), catalog)
-    exports.write_text("header\nA,u,P,2,5,,x\nB,v,P,-1,4,,x\nC,v,Q,1,1,,y\n")
-    outputs = f"{tmp_path}/curated", f"{tmp_path}/reports"
-    result = jobs.run_sales_etl(spark, str(exports), catalog, *outputs)
-    reports = result.side_tables
-    assert reports["revenue_by_country"].collect() == [("X", 6.0, 2), ("Y", 1.0, 1)]
-    assert reports["revenue_by_category"].collect() == [("office", 6.0), (None, 1.0)]
-    assert reports["quality_counts"].collect() == [(3, 1, 0, 1, 1, 1)]
-    assert reports["cardinality"].collect() == [(2, 2)]
-    ranks = reports["ranked_orders"].select("order_id", "rank_in_country")
-    assert_same_rows(ranks, [("A", 1), ("B", 2), ("C", 1)])
-
-    exports.write_text("header\nC,,P,1,1,,moved\nD,u,P,1,1,,x\n")
-    for _ in range(2):
-        merged = jobs.merge_exports(spark, str(exports), catalog, f"{tmp_path}/curated")
-        expected = [("A", "u", "X"), ("B", "v", "X"), ("C", None, "MOVED"), ("D", "u", "X")]
-        assert_same_rows(merged.select("order_id", "user_id", "country"), expected)
-
-    exports.write_text("header\nE,u,P,1,1,,x\n")
-    jobs.run_sales_etl(spark, str(exports), catalog, *outputs)
-    rebuilt = jobs.merged_orders(spark, f"{tmp_path}/curated").read()
-    assert_same_rows(rebuilt.select("order_id"), [("E",)])
-
-
-def test_merging_needs_a_complete_curated_table(spark, tmp_path):
-    with pytest.raises(FileNotFoundError, match="no complete curated table"):
-        jobs.merge_exports(spark, "exports", "catalog", str(tmp_path))
+def test_compacting_expires_only_its_own_old_folders(spark, pairs, tmp_path):
+    BatchTable(spark, str(tmp_path), PAIRS, key=["name"]).write(pairs(("earlier run", 0)))
+    table = BatchTable(spark, str(tmp_path), PAIRS, key=["name"])
+    for no in (1, 2, 3):
+        table.write(pairs(("a", no)))
+        table.compact()
+    left = sorted(folder.name for folder in tmp_path.iterdir())
+    assert left == ["batch=0", "batch=3", "compacted=2", "compacted=3"]
+    assert_same_rows(table.read(), [("earlier run", 0), ("a", 3)])
 
 
 def test_appending_twice_doubles_the_rows_for_any_number_of_slices(spark, pairs):
@@ -107,8 +88,41 @@ def test_appending_twice_doubles_the_rows_for_any_number_of_slices(spark, pairs)
     rows = [("a", -5), ("a", -5), ("", None), (None, 2**31 - 1), (" é\t", 0)]
     for _ in range(2):
         jdbc.write_jdbc(pairs(*rows), database, "pairs")
-    for slices in (1, 2, 7):
-        assert_same_rows(jdbc.read_jdbc(spark, database, "pairs", PAIRS, "n", slices), rows * 2)
+    for split in product(("n", "name"), (1, 2, 7)):
+        assert_same_rows(jdbc.read_jdbc(spark, database, "pairs", PAIRS, *split), rows * 2)
+
+
+def test_slices_are_even_despite_far_off_and_awkward_keys(spark, pairs):
+    database = jdbc.embedded_database(spark)
+    rows = [(f"O'{no:03}", no) for no in range(98)] + [("\\", -(2**31)), ("é" * 500, 2**31 - 1)]
+    jdbc.insert_rows(pairs(*rows), database, "pairs")
+    for column in ("name", "n"):
+        sliced = jdbc.read_jdbc(spark, database, "pairs", PAIRS, column, slices=4)
+        assert_same_rows(sliced, rows)
+        assert {row[1] for row in sliced.groupBy(F.spark_partition_id()).count().collect()} == {25}
+
+
+def test_a_stopped_load_goes_on_with_its_missing_chunks(spark, pairs, monkeypatch):
+    database, rows = jdbc.embedded_database(spark), [(str(no % 30), no % 30) for no in range(40)]
+    publish = jdbc._publish
+
+    def load(loaded):
+        jdbc.write_jdbc(pairs(*loaded), database, "pairs", 3, load_id="may", rows_per_chunk=10)
+
+    def stop_at_one_chunk(*details):
+        if details[-1][1] == 2:
+            raise OSError("made-up failure")
+        publish(*details)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
+        patch.setattr(jdbc, "_publish", stop_at_one_chunk)
+        load(rows)
+    assert 0 < jdbc.read_jdbc(spark, database, "pairs", PAIRS, "n").count() < len(rows)
+    for _ in range(2):
+        load(rows)
+        assert_same_rows(jdbc.read_jdbc(spark, database, "pairs", PAIRS, "n"), rows)
+    with pytest.raises(ValueError, match="begun with other rows"):
+        load(rows[:5])
 
 
 def test_a_task_that_inserts_twice_adds_no_duplicates(spark, pairs, monkeypatch):

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from ledgerlex.operators.sales.orders import standardize_orders, with_order_time
 from ledgerlex.operators.sentiment.cleaning import BIAS
+from ledgerlex.operators.sentiment.linear import LinearModel
 from ledgerlex.operators.sentiment.naive_bayes import weights_from_counts
 from ledgerlex.plans.sales.queries import read_order_csv
 from ledgerlex.plans.streams import queries, sql
@@ -17,7 +18,7 @@ from ledgerlex.sources import schemas
 from ledgerlex.sources.batch_table import BatchTable
 from ledgerlex.sources.literals import small_table
 from ledgerlex.streaming import feeds, orders
-from ledgerlex.streaming.reviews import track_term_counts
+from ledgerlex.streaming.reviews import score_new_reviews, track_term_counts
 from tests.support.compare import assert_same_rows, rows_of
 
 WITH_SQL = [name for name in vars(queries) if hasattr(sql, name.upper())]
@@ -97,6 +98,8 @@ def test_ingest_survives_a_stop_and_drops_late_repeats(spark, inbox, tmp_path, c
     crash(job())
     stored = job().catch_up().select("order_id", "product_id")
     assert_same_rows(stored, [("A", "P2"), ("B", "P1")])
+    state = spark.read.format("statestore").load(str(tmp_path / "orders" / "_checkpoint"))
+    assert "order_id" in state.schema.simpleString() and "price" not in state.schema.simpleString()
 
 
 def test_a_displaced_version_leaves_no_trace_in_the_revenue(spark, inbox, tmp_path, deliver, crash):
@@ -147,6 +150,36 @@ def test_counts_survive_a_stop(spark, inbox, tmp_path, deliver, crash, cleaner):
     assert_same_rows(weights_from_counts(counts), refreshed)
 
 
+def test_monitoring_survives_a_stop(spark, inbox, tmp_path, deliver, crash):
+    def job():
+        arriving = feeds.watch_parquet(spark, str(inbox), schemas.ORDERS)
+        catalog = small_table(spark, [("P1",)], "product_id string")
+        return orders.monitor_feed(arriving, catalog, str(tmp_path / "counts"))
+
+    deliver([("A", "u", "P1", 1, 1.0, MAY_1, "x"), (None, "u", "P1", 1, 1.0, MAY_2, "x")])
+    job().catch_up()
+    deliver([("B", "u", "P2", -1, 1.0, MAY_1, "x")])
+    crash(job())
+    expected = [(date(2024, 5, 1), 2, 0, 1, 1), (date(2024, 5, 2), 1, 1, 0, 0)]
+    assert_same_rows(job().catch_up(), expected)
+
+
+def test_scoring_survives_a_stop(spark, inbox, tmp_path, deliver, crash, cleaner):
+    weights = small_table(spark, [("fine", 1.0), ("dull", -1.0)], "term string, weight double")
+    LinearModel(weights).save(f"{tmp_path}/model")
+
+    def job():
+        arriving = feeds.watch_parquet(spark, str(inbox), schemas.REVIEWS)
+        return score_new_reviews(arriving, cleaner, f"{tmp_path}/model", f"{tmp_path}/scores")
+
+    deliver([(1, 1, None, "new", "Fine plot", None)], schemas.REVIEWS)
+    job().catch_up()
+    deliver([(2, 1, None, "new", "Dull plot", None)], schemas.REVIEWS)
+    crash(job())
+    stored = job().catch_up().select("review_id", "sentiment")
+    assert_same_rows(stored, [(1, "positive"), (2, "negative")])
+
+
 def test_monitoring_with_a_catalog_too_large_to_broadcast(no_broadcast, assert_matches_sql):
     assert_matches_sql(queries.stream_feed_quality, sql.STREAM_FEED_QUALITY)
 
