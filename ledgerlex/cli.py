@@ -2,7 +2,9 @@
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +14,7 @@ from ledgerlex.plans.sales import jobs as sales
 from ledgerlex.plans.sentiment import jobs as sentiment
 from ledgerlex.plans.text import jobs as text
 from ledgerlex.session import build_session
-from ledgerlex.sources import schemas
+from ledgerlex.sources import jdbc, schemas
 from ledgerlex.sources.files import read_parquet
 from ledgerlex.sources.tables import load_corpus, load_table
 from ledgerlex.streaming import feeds, orders
@@ -30,6 +32,28 @@ def sales_etl(spark: SparkSession, exports: str, catalog: str, curated: str, rep
     _preview(sales.run_sales_etl(spark, exports, catalog, curated, reports).side_tables)
 
 
+def database_etl(
+    spark: SparkSession,
+    source_url: str,
+    source_table: str,
+    catalog: str,
+    target_url: str,
+    target_table: str,
+    reports: str,
+    credentials: str | None = None,
+    reads: int = jdbc.CONNECTIONS,
+    writes: int = jdbc.CONNECTIONS,
+    load_id: str | None = None,
+) -> None:
+    """Append curated orders between databases; CREDENTIALS is a JSON file of properties by URL."""
+    by_url = json.loads(Path(credentials).read_text()) if credentials else {}
+    source, target = (jdbc.Database(url, by_url.get(url, {})) for url in (source_url, target_url))
+    result = sales.run_database_etl(
+        spark, source, source_table, catalog, target, target_table, reports, reads, writes, load_id
+    )
+    _preview(result.side_tables)
+
+
 def merge_exports(spark: SparkSession, exports: str, catalog: str, curated: str) -> None:
     """Upsert CSV exports into the curated orders that sales-etl wrote."""
     sales.merge_exports(spark, exports, catalog, curated)
@@ -78,6 +102,7 @@ def find_entities(
 _COMMANDS = (
     query,
     sales_etl,
+    database_etl,
     merge_exports,
     ingest_orders,
     train_sentiment,
@@ -111,7 +136,8 @@ def _parser() -> argparse.ArgumentParser:
             if parameter.default is parameter.empty:
                 own.add_argument(parameter.name, **details)
             else:
-                own.add_argument(f"--{parameter.name}", default=parameter.default, **details)
+                flag, kind = f"--{parameter.name.replace('_', '-')}", type(parameter.default or "")
+                own.add_argument(flag, type=kind, default=parameter.default, **details)
     return parser
 
 

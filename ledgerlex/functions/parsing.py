@@ -8,6 +8,7 @@ SECONDS_PER_DAY = 86_400
 # yyyy-MM-dd HH:mm:ss and nothing else. The calendar has no year 0000.
 _TIMESTAMP = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _STARTS_WITH_YEAR = r"\A[\p{Cntrl} ]*(?!0000)\d{4}(?!\d)"
+_OUTER_SPACE = r"\A[\s\p{Z}]++|[\s\p{Z}]++\z"
 _INTEGER = r"\A[+-]?\d+\z"
 _DECIMAL = r"\A(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN)\z"
 _CSV_FIELD = r',((?:"[^"]*+")++(?=,|\z)|[^,]*)'
@@ -20,6 +21,7 @@ def parse_utc_timestamp(text: Column) -> Column:
 
 def parse_date(text: Column) -> Column:
     """The date written as year, year-month or year-month-day; a time after it is ignored."""
+    text = F.regexp_replace(text, _OUTER_SPACE, "")
     return F.when(text.rlike(_STARTS_WITH_YEAR), text.try_cast("date"))
 
 

@@ -6,6 +6,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlex.sources.scratch import materialize
+
+# The rows of a report, each a mapping from column names to aggregates.
+Lines = Iterable[Mapping[str, Column]]
+
 
 def union_labelled(tables: Mapping[str, DataFrame], name: str) -> DataFrame:
     """The rows of all tables, matched by position, with each table's label as column ``name``."""
@@ -13,12 +18,20 @@ def union_labelled(tables: Mapping[str, DataFrame], name: str) -> DataFrame:
     return reduce(lambda some, more: some.union(more), labelled)
 
 
-def aggregate_to_rows(
-    rows: DataFrame, lines: Iterable[Mapping[str, Column]], by: Sequence[str] = ()
-) -> DataFrame:
-    """Aggregate once and give each group one row per line, a mapping from names to aggregates.
+def aggregate_to_rows(rows: DataFrame, lines: Lines, by: Sequence[str] = ()) -> DataFrame:
+    """Aggregate once and give each group one row per line.
 
     Without ``by``, every line gets its row even if the table is empty.
     """
+    return rows.groupBy(*by).agg(_as_array(lines).alias("lines")).select(*by, F.inline("lines"))
+
+
+def aggregate_together(rows: DataFrame, reports: Mapping[str, Lines]) -> dict[str, DataFrame]:
+    """``aggregate_to_rows`` for several reports on a whole table, in one pass over it."""
+    together = materialize(rows.agg(*(_as_array(own).alias(name) for name, own in reports.items())))
+    return {name: together.select(F.inline(name)) for name in reports}
+
+
+def _as_array(lines: Lines) -> Column:
     structs = [F.struct(*(value.alias(name) for name, value in line.items())) for line in lines]
-    return rows.groupBy(*by).agg(F.array(*structs).alias("lines")).select(*by, F.inline("lines"))
+    return F.array(*structs)

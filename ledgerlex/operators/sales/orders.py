@@ -1,5 +1,7 @@
 """From raw orders and the raw catalog to the enriched order table."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,14 +48,50 @@ def with_order_time(orders: DataFrame) -> DataFrame:
     return orders.withColumn("order_ts", parse_utc_timestamp(F.col("order_timestamp")))
 
 
-def clean_orders(raw_orders: DataFrame) -> DataFrame:
-    """One standardized row per order, with its parsed time. Negative values stay."""
+def unreadable_order_times(raw_orders: DataFrame) -> DataFrame:
+    """``(raw_value, n_rows, first_id)`` for each order time that is given but cannot be read."""
+    return _unreadable(raw_orders, "order_timestamp", parse_utc_timestamp, "order_id")
+
+
+def unreadable_launch_dates(raw_products: DataFrame) -> DataFrame:
+    """``(raw_value, n_rows, first_id)`` for each launch date that is given but cannot be read."""
+    return _unreadable(raw_products, "launch_date", parse_date, "product_id")
+
+
+def _unreadable(
+    rows: DataFrame, column: str, parse: Callable[[Column], Column], row_id: str
+) -> DataFrame:
+    rejected = rows.where(F.isnotnull(column) & parse(F.col(column)).isNull())
+    return rejected.groupBy(F.col(column).alias("raw_value")).agg(
+        F.count("*").alias("n_rows"), F.min(row_id).alias("first_id")
+    )
+
+
+def refuse_unreadable(rejected: DataFrame, what: str) -> None:
+    """Fail, with an example, if there are unreadable times or dates."""
+    for raw_value, n_rows, first_id in rejected.orderBy("raw_value").take(1):
+        where = f"in {n_rows} row(s), first id {first_id!r}"
+        raise ValueError(f"Unreadable {what} {raw_value!r} {where}.")
+
+
+def clean_orders(raw_orders: DataFrame, strict: bool = False) -> DataFrame:
+    """One standardized row per order, with its parsed time. Negative values stay.
+
+    If ``strict``, an unreadable time in any raw row is an error instead of a null.
+    """
+    if strict:
+        refuse_unreadable(unreadable_order_times(raw_orders), "order time")
     kept = dedupe_by_key(standardize_orders(raw_orders), ["order_id"], version_preference())
     return with_order_time(kept)
 
 
-def clean_products(raw_products: DataFrame) -> DataFrame:
-    """Trim names, trim and lower-case categories, and parse launch dates. Every row stays."""
+def clean_products(raw_products: DataFrame, strict: bool = False) -> DataFrame:
+    """Trim names, trim and lower-case categories, and parse launch dates. Every row stays.
+
+    If ``strict``, an unreadable launch date is an error instead of a null.
+    """
+    if strict:
+        refuse_unreadable(unreadable_launch_dates(raw_products), "launch date")
     return raw_products.withColumns(
         {
             "product_name": F.trim("product_name"),
@@ -63,6 +101,12 @@ def clean_products(raw_products: DataFrame) -> DataFrame:
     )
 
 
+def listing_counts(products: DataFrame) -> DataFrame:
+    """``(product_id, listings)``: how often each product is listed."""
+    listed = products.dropna(subset=["product_id"])
+    return listed.groupBy("product_id").agg(F.count("*").alias("listings"))
+
+
 def match_catalog(orders: DataFrame, products: DataFrame) -> DataFrame:
     """The rows of ``enrich_orders`` plus ``in_catalog``: whether the product is listed at all."""
     listings = products.withColumn("_listed", F.lit(True))
@@ -83,5 +127,6 @@ def enrich_orders(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Clean orders with their product, amount and price bucket.
 
     An order of an unlisted product keeps its row; one of a product listed twice appears twice.
+    Leave out the product columns that are not needed: the rest then fits a broadcast for longer.
     """
     return match_catalog(orders, products).drop("in_catalog")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlex.operators.profiling import null_profile
+from ledgerlex.operators.reshape import union_labelled
 from ledgerlex.operators.sales import orders, profile, quality, revenue
 from ledgerlex.plans.inputs import export_folder
 from ledgerlex.plans.sales import jobs
@@ -12,11 +13,17 @@ from ledgerlex.sources.files import read_csv, store, write_parquet
 from ledgerlex.sources.scratch import scratch_folder
 from ledgerlex.sources.tables import load_table, table_path
 
-_SLICE_KEYS = 1024
 
+def _enriched_with(spark: SparkSession, data_dir: str, *product_columns: str) -> DataFrame:
+    """The rows of ``match_catalog`` with only some of the catalog, so that less is broadcast."""
+    products = clean_products(spark, data_dir).select("product_id", *product_columns)
+    return orders.match_catalog(clean_orders(spark, data_dir), products)
 
-def _matched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return orders.match_catalog(clean_orders(spark, data_dir), clean_products(spark, data_dir))
+
+def _database_with_feed(spark: SparkSession, data_dir: str, table: str) -> jdbc.Database:
+    database = jdbc.embedded_database(spark)
+    jdbc.insert_rows(load_table(spark, data_dir, "order_feed"), database, table)
+    return database
 
 
 # Reading and cleaning
@@ -80,11 +87,12 @@ def append_orders_to_database(
     data_dir: str,
     database: jdbc.Database | None = None,
     table: str = "enriched_orders",
+    connections: int = jdbc.CONNECTIONS,
 ) -> DataFrame:
     """Append the enriched orders to a database table, by default embedded, and read it back."""
     database = database or jdbc.embedded_database(spark)
-    jdbc.write_jdbc(enrich_orders(spark, data_dir), database, table)
-    return jdbc.read_jdbc(spark, database, table, schemas.ENRICHED_ORDERS, "order_ts")
+    jdbc.write_jdbc(enrich_orders(spark, data_dir), database, table, connections)
+    return jdbc.read_jdbc(spark, database, table, schemas.ENRICHED_ORDERS, "order_id", connections)
 
 
 def read_orders_from_database(
@@ -92,20 +100,44 @@ def read_orders_from_database(
     data_dir: str,
     database: jdbc.Database | None = None,
     table: str = "raw_orders",
-    split_column: str = "slice_key",
-    slices: int = 8,
+    slices: int = jdbc.CONNECTIONS,
+) -> DataFrame:
+    """Extract raw orders from a database table, in concurrent ranges of their ids.
+
+    Without a ``database``, an embedded one is filled with the feed first.
+    """
+    database = database or _database_with_feed(spark, data_dir, table)
+    return jdbc.read_jdbc(spark, database, table, schemas.ORDERS, "order_id", slices)
+
+
+def database_sales_job(
+    spark: SparkSession,
+    data_dir: str,
+    source: jdbc.Database | None = None,
+    source_table: str = "raw_orders",
+    target: jdbc.Database | None = None,
+    target_table: str = "enriched_orders",
+    reads: int = jdbc.CONNECTIONS,
+    writes: int = jdbc.CONNECTIONS,
 ) -> DataFrame:
-    """Extract raw orders from a database table in concurrent slices.
+    """Run the sales job from database to database, and reconcile the target by country.
 
-    Without a ``database``, an embedded one is filled with the feed first. The feed has no
-    numeric key, so it is stored with an evenly spread ``split_column``.
+    Without a ``source``, an embedded database is filled with the feed first. Without a ``target``,
+    the curated table lies beside the source table.
     """
-    if database is None:
-        database = jdbc.embedded_database(spark)
-        slice_key = F.monotonically_increasing_id() % _SLICE_KEYS
-        feed = load_table(spark, data_dir, "order_feed").withColumn(split_column, slice_key)
-        jdbc.insert_rows(feed, database, table)
-    return jdbc.read_jdbc(spark, database, table, schemas.ORDERS, split_column, slices)
+    source = source or _database_with_feed(spark, data_dir, source_table)
+    result = jobs.run_database_etl(
+        spark,
+        source,
+        source_table,
+        table_path(data_dir, "product_catalog"),
+        target or source,
+        target_table,
+        scratch_folder(spark, "reports"),
+        reads,
+        writes,
+    )
+    return quality.reconcile_by_country(result.table)
 
 
 # Revenue
@@ -113,17 +145,17 @@ def read_orders_from_database(
 
 def revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and number of orders per country, largest revenue first."""
-    return revenue.revenue_by_country(enrich_orders(spark, data_dir))
+    return revenue.revenue_by_country(_enriched_with(spark, data_dir))
 
 
 def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per product category, largest first."""
-    return revenue.revenue_by_category(enrich_orders(spark, data_dir))
+    return revenue.revenue_by_category(_enriched_with(spark, data_dir, "category"))
 
 
 def revenue_by_price_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, units and revenue per category and price bucket."""
-    return revenue.revenue_by_price_bucket(enrich_orders(spark, data_dir))
+    return revenue.revenue_by_price_bucket(_enriched_with(spark, data_dir, "category"))
 
 
 def rank_orders_in_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,22 +165,22 @@ def rank_orders_in_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_orders_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five largest orders of each country."""
-    return revenue.top_orders_per_country(enrich_orders(spark, data_dir))
+    return revenue.top_orders_per_country(_enriched_with(spark, data_dir))
 
 
 def rank_products_in_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's products ranked by revenue."""
-    return revenue.rank_products_in_country(enrich_orders(spark, data_dir))
+    return revenue.rank_products_in_country(_enriched_with(spark, data_dir))
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty products with the highest revenue."""
-    return revenue.top_products(enrich_orders(spark, data_dir))
+    return revenue.top_products(_enriched_with(spark, data_dir))
 
 
 def running_revenue_in_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every timed order with its country's cumulative order count and revenue."""
-    return revenue.running_revenue_in_country(enrich_orders(spark, data_dir))
+    return revenue.running_revenue_in_country(_enriched_with(spark, data_dir))
 
 
 # Profiling
@@ -156,7 +188,7 @@ def running_revenue_in_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, standard deviation and extremes of quantity, price and amount."""
-    return profile.summary_stats(enrich_orders(spark, data_dir))
+    return profile.summary_stats(_enriched_with(spark, data_dir))
 
 
 def order_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,7 +208,7 @@ def approx_order_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles and 99th percentile of the order amounts per country."""
-    return profile.amount_quantiles(enrich_orders(spark, data_dir))
+    return profile.amount_quantiles(_enriched_with(spark, data_dir))
 
 
 # Quality
@@ -184,7 +216,7 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of negative values and missing product mappings."""
-    return quality.quality_counts(_matched_orders(spark, data_dir))
+    return quality.quality_counts(_enriched_with(spark, data_dir, "product_name"))
 
 
 def invalid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,15 +226,27 @@ def invalid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that got no product name, and whether their product is listed at all."""
-    return quality.orphan_orders(_matched_orders(spark, data_dir))
+    return quality.orphan_orders(_enriched_with(spark, data_dir, "product_name"))
 
 
 def order_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What cleaning dropped or repaired, and how many rows the catalog join added."""
     feed = load_table(spark, data_dir, "order_feed")
-    clean = orders.clean_orders(feed)
-    enriched = orders.enrich_orders(clean, clean_products(spark, data_dir))
-    return quality.cleaning_audit(feed, clean, enriched)
+    return quality.cleaning_audit(feed, load_table(spark, data_dir, "product_catalog"))
+
+
+def strict_date_check(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Each order time and launch date that lenient cleaning would silently turn into null.
+
+    If ``strict``, any such value is an error, as it is in strict cleaning.
+    """
+    times = orders.unreadable_order_times(load_table(spark, data_dir, "order_feed"))
+    dates = orders.unreadable_launch_dates(load_table(spark, data_dir, "product_catalog"))
+    if strict:
+        orders.refuse_unreadable(times, "order time")
+        orders.refuse_unreadable(dates, "launch date")
+    rejected = union_labelled({"order_feed": times, "product_catalog": dates}, "source_table")
+    return rejected.select("source_table", *times.columns)
 
 
 def conflicting_order_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

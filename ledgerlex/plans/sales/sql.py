@@ -46,16 +46,36 @@ CASE WHEN regexp_full_match(order_timestamp, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d')
      THEN try_strptime(order_timestamp, '%Y-%m-%d %H:%M:%S') END
 """
 
-CLEAN_PRODUCTS = r"""
-SELECT product_id, trim(product_name, ' ') AS product_name,
-       lower(trim(category, ' ')) AS category,
-       CAST(try_strptime(
+_DATED_PRODUCTS = r"""
+SELECT *, CAST(try_strptime(
            CASE WHEN written LIKE '0000%' THEN NULL
                 WHEN regexp_full_match(written, '\d{4}') THEN written || '-1-1'
                 WHEN regexp_full_match(written, '\d{4}-\d\d?') THEN written || '-1'
                 ELSE regexp_extract(written, '^(\d{4}-\d\d?-\d\d?)([ T]|$)', 1) END,
-           '%Y-%m-%d') AS DATE) AS launch_date
-FROM (SELECT *, regexp_replace(launch_date, '^\s+|\s+$', '', 'g') AS written FROM product_catalog)
+           '%Y-%m-%d') AS DATE) AS launched
+FROM (
+    SELECT *, regexp_replace(launch_date, '^[\s\pZ]+|[\s\pZ]+$', '', 'g') AS written
+    FROM product_catalog
+)
+"""
+
+CLEAN_PRODUCTS = f"""
+SELECT product_id, trim(product_name, ' ') AS product_name,
+       lower(trim(category, ' ')) AS category, launched AS launch_date
+FROM ({_DATED_PRODUCTS})
+"""
+
+STRICT_DATE_CHECK = f"""
+SELECT 'order_feed' AS source_table, order_timestamp AS raw_value, count(*) AS n_rows,
+       min(order_id) AS first_id
+FROM order_feed
+WHERE order_timestamp IS NOT NULL AND {ORDER_TIME} IS NULL
+GROUP BY order_timestamp
+UNION ALL
+SELECT 'product_catalog', launch_date, count(*), min(product_id)
+FROM ({_DATED_PRODUCTS})
+WHERE launch_date IS NOT NULL AND launched IS NULL
+GROUP BY launch_date
 """
 
 
@@ -128,6 +148,15 @@ READ_ORDERS_FROM_DATABASE = """
 SELECT * REPLACE (CASE WHEN isfinite(price) THEN price END AS price) FROM order_feed
 """
 
+DATABASE_SALES_JOB = f"""
+SELECT country, count(*) AS n_rows, count(DISTINCT order_id) AS n_orders,
+       sum(total_amount) FILTER (isfinite(total_amount)) AS revenue,
+       count(*) FILTER (quantity < 0 OR price < 0) AS invalid_rows,
+       count(*) FILTER (product_name IS NULL) AS missing_mappings
+FROM ({_enriched(READ_ORDERS_FROM_DATABASE)})
+GROUP BY country
+"""
+
 REVENUE_BY_COUNTRY = f"""
 SELECT country, sum(total_amount) AS revenue, count(*) AS orders
 FROM ({ENRICH_ORDERS})

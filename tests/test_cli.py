@@ -4,8 +4,9 @@ import pytest
 
 from ledgerlex.cli import main
 from ledgerlex.plans.catalog import QUERIES
-from ledgerlex.sources import schemas
+from ledgerlex.sources import jdbc, schemas
 from ledgerlex.sources.batch_table import BatchTable
+from ledgerlex.sources.literals import small_table
 from tests.support.compare import assert_same_rows
 
 
@@ -38,6 +39,19 @@ def test_train_then_predict(spark, data_dir, tmp_path, run, capsys):
     assert_same_rows(labelled, run(QUERIES["predict_sentiment_job"]))
 
 
+def test_database_job_runs_once_per_load_id(spark, data_dir, tmp_path):
+    database = jdbc.embedded_database(spark)
+    raw = [("A", "u", "unlisted", 2, 5.0, None, " x"), (None, "u", "unlisted", 1, 1.0, None, "x")]
+    jdbc.insert_rows(small_table(spark, raw, schemas.ORDERS), database, "raw_orders")
+    source, target = (database.url, "raw_orders"), (database.url, "curated")
+    catalog = f"{data_dir}/product_catalog.parquet"
+    command = ["database-etl", *source, catalog, *target, str(tmp_path)]
+    for reads in "13":
+        main([*command, "--reads", reads, "--load-id", "first"])
+    stored = jdbc.read_jdbc(spark, database, "curated", schemas.ENRICHED_ORDERS, "order_id")
+    assert stored.select("order_id", "country", "total_amount").collect() == [("A", "X", 10.0)]
+
+
 def test_ingest_picks_up_where_it_stopped(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     for order_id in "AB":

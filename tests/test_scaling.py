@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 
 from ledgerlex.functions.stemming import porter_stem
 from ledgerlex.operators import ranking
-from ledgerlex.operators.lookup import BROADCAST_LIMIT_SETTING, lookup_join
+from ledgerlex.operators.lookup import BROADCAST_LIMIT_SETTING, hot_keys, lookup_join
 from ledgerlex.operators.sampling import seeded_digest, seeded_sample
 from ledgerlex.operators.text import sequence_model
 from ledgerlex.operators.text.normalize import stemming
 from ledgerlex.plans.sales import queries as sales
 from ledgerlex.plans.sentiment import queries as sentiment
 from ledgerlex.plans.text import queries as text
+from ledgerlex.session import with_setting
 from ledgerlex.sources import parallelism
+from ledgerlex.sources.files import store
 from tests.support.compare import assert_same_rows, plan_of
 
 
@@ -66,12 +68,14 @@ def test_running_totals_split_a_hot_instant(skewed):
     assert largest_share(totals) < 0.2
 
 
-def test_a_large_lookup_is_salted_instead_of_broadcast(spark, skewed, no_broadcast):
-    table = spark.createDataFrame([("hot", 1), ("1", 2), ("1", 3), (None, 4)], "name string, n int")
-    joined = lookup_join(skewed, table, ["name"])
-    assert "Broadcast" not in plan_of(joined)
-    assert_same_rows(joined, skewed.join(table, "name", "left"))
-    assert largest_share(joined) < 0.3
+def test_a_large_lookup_splits_hot_keys_and_copies_no_others(spark, skewed, no_broadcast):
+    rows = skewed.selectExpr("id", "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END AS k")
+    table = spark.range(-1, 20_000).union(spark.range(-1, 5)).selectExpr("id AS k", "-id AS n")
+    joined = lookup_join(rows, table, ["k"])
+    assert "SortMergeJoin" in plan_of(joined)
+    assert_same_rows(hot_keys(rows, ["k"]), [(-1, 11), (None, 11)])
+    assert_same_rows(joined, rows.join(table, "k", "left"))
+    assert largest_share(joined) < 0.25
 
 
 def test_adaptive_execution_can_split_a_salted_join_further(spark):
@@ -91,12 +95,21 @@ def test_adaptive_execution_can_split_a_salted_join_further(spark):
     assert "skew=true" in plan_of(joined)
 
 
+def test_a_large_write_splits_only_its_hot_directory(spark, skewed, large_corpus, tmp_path):
+    with with_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k"):
+        stored = store(skewed, str(tmp_path), ["name"])
+    assert_same_rows(stored, skewed)
+    files = {name: len(list(tmp_path.glob(f"name={name}/*.parquet"))) for name in ("hot", "1")}
+    assert files["hot"] > 2 and files["1"] == 1
+
+
 @pytest.mark.parametrize(
     "query",
     [
         sales.enrich_orders,
         text.gazetteer_entities,
         text.tag_aware_lemmas,
+        text.pos_tagging_job,
         sentiment.predict_sentiment_job,
     ],
 )
@@ -136,11 +149,24 @@ def test_revenue_plan_prunes_pushes_down_and_dedupes_before_its_shuffle(spark, d
     assert "row_number(), 1, Partial" in plan and "BroadcastHashJoin" in plan
 
 
+def test_only_the_needed_catalog_columns_count_towards_a_broadcast(spark, data_dir, table):
+    room_for_ids = str(70 * len(table("product_catalog")))
+    with with_setting(spark, BROADCAST_LIMIT_SETTING, room_for_ids):
+        assert "SortMergeJoin" not in plan_of(sales.revenue_by_country(spark, data_dir))
+        assert "SortMergeJoin" in plan_of(sales.enrich_orders(spark, data_dir))
+
+
+def test_the_audit_scans_and_shuffles_the_orders_once(spark, data_dir):
+    plan = plan_of(sales.order_cleaning_audit(spark, data_dir))
+    assert plan.count("FileScan parquet [order_id") == plan.count("hashpartitioning(order_id") == 1
+
+
 @pytest.mark.parametrize("is_large", [False, True])
 @pytest.mark.parametrize(
     ("query", "shuffle_keys"),
     [
         (text.lemma_sentences, ["speech_id"]),
+        (text.normalize_sentences_job, ["speech_id"]),
         (sentiment.predict_sentiment_job, ["review_id"]),
         # From the top of the plan: the encodings into their batches, the texts, the batch numbers.
         (sentiment.pad_review_batches, ["split", "review_id", "review_id"]),
@@ -153,7 +179,7 @@ def test_texts_are_shuffled_once_and_their_tokens_never(
         request.getfixturevalue("large_corpus")
     plan = plan_of(query(spark, data_dir))
     assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == shuffle_keys
-    assert not re.search(r"Exchange.*\n.*partial_", plan)
+    assert not re.search(r"Exchange.*\n.*partial_|FileScan.*after_porter", plan)
 
 
 @pytest.mark.parametrize(
@@ -162,6 +188,7 @@ def test_texts_are_shuffled_once_and_their_tokens_never(
         (text.word_tokens, 0),
         (text.numeric_entities, 0),
         (text.lookup_pos_tags, 0),
+        (text.pos_tagging_job, 0),
         (text.named_entity_job, 0),
         (text.porter_stem_index, 1),
         (text.gazetteer_entities, 1),
