@@ -8,17 +8,19 @@ joined by a shuffle. The vocabulary of the corpus may therefore have any size.
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import decoders
 
 from ledgerlex.llm import columnar
-from ledgerlex.llm.documents import annotate, document_key
+from ledgerlex.llm.documents import annotate, document_key, unused_name
 from ledgerlex.llm.tokenizer import encode_words, load_tokenizer, share_tokenizer, split_words
 from ledgerlex.sources.parallelism import spread
 from ledgerlex.sources.scratch import stage_and_release
@@ -27,68 +29,76 @@ FREQUENT_WORDS = 1 << 19
 
 # Longer words take the shuffle, so that the broadcast is bounded in bytes too.
 _FREQUENT_WORD_BYTES = 32
-_TEXT_BYTES_AT_ONCE = 1 << 22
+_TEXT_BYTES_AT_ONCE = 1 << 21
 _WORD_BYTES_AT_ONCE = 1 << 16
 _WORDS_COUNTED_AT_ONCE = 1 << 20
+_WORDS_JOINED_AT_ONCE = 1 << 18
 
 
 def encode_documents(
-    docs: DataFrame, tokenizer_path: str, frequent_words: int = FREQUENT_WORDS
+    docs: DataFrame, tokenizer_path: str, decode: bool = False, frequent_words: int = FREQUENT_WORDS
 ) -> DataFrame:
     """Add ``ids``: what the tokenizer gives for the whole text, without added special tokens.
 
-    A null or empty text has no ids. At most ``frequent_words`` words are broadcast, which never
-    changes the result. See ``documents`` for other odd rows.
+    A null or empty text has no ids. ``decode`` also adds what ``decode_documents`` would, in the
+    same Python worker. At most ``frequent_words`` words are broadcast, which never changes the
+    result. See ``documents`` for other odd rows.
     """
+    spark = docs.sparkSession
     texts = spread(docs.select("doc_id", "text"), "doc_id").select(document_key(), "text")
     table = stage_and_release(word_table(texts, tokenizer_path))
     is_frequent = _frequent_enough(table, frequent_words)
-    frequent = table.where(is_frequent).select("word", "ids").toArrow()
-    frequent = docs.sparkSession.sparkContext.broadcast(
-        [column.combine_chunks() for column in frequent.columns]
+    frequent = table.where(is_frequent).toArrow().sort_by([("n", "descending")])
+    words, word_ids = (
+        spark.sparkContext.broadcast(frequent[name].combine_chunks()) for name in ("word", "ids")
     )
 
     rare_words = texts.mapInArrow(
-        partial(_rare_words, frequent=frequent),
+        partial(_rare_words, frequent_words=words),
         "document struct<id: bigint, variant: int>, position bigint, word binary",
     )
     placed = F.sort_array(F.collect_set(F.struct("position", "ids")))
-    rare_ids = (
+    rare_ids = stage_and_release(
         rare_words.join(table.where(~is_frequent).select("word", "ids").hint("merge"), "word")
         .repartition("document")
         .groupBy("document")
         .agg(placed["ids"].alias("ids"))
     )
+    join_pieces = _piece_join(spark, tokenizer_path) if decode else None
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
     def join_ids(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for whole_texts, rare in batches:
-            for rows in columnar.slices(columnar.sizes_of(whole_texts), _TEXT_BYTES_AT_ONCE):
-                yield _ids_by_position(whole_texts[rows], rare[rows], *frequent.value)
+        for numbered, rare in batches:
+            n_words = numbered.field("n_words").to_numpy()
+            for rows in columnar.slices(n_words, _WORDS_JOINED_AT_ONCE):
+                ids = _ids_by_position(numbered[rows], rare[rows], word_ids.value)
+                decoded = join_pieces(ids) if decode else pa.nulls(len(ids), pa.string())
+                yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
 
     def columns(found: Column) -> dict[str, Column]:
-        return {"ids": join_ids(F.col("text"), found["ids"])}
-
-    return annotate(docs, stage_and_release(rare_ids), columns)
+        result = join_ids(F.col(numbers), found["ids"])
+        return {name: result[name] for name in (["ids", "decoded"] if decode else ["ids"])}
+
+    # A text is shuffled to its rare words as the numbers of its frequent ones, which are smaller.
+    numbers = unused_name(docs, "numbers")
+    numbering = columnar.map_slices(
+        F.col("text"),
+        lambda: partial(_number_words, frequent_words=words.value),
+        "struct<n_words: bigint, packed: binary>",
+        _TEXT_BYTES_AT_ONCE,
+    )
+    return annotate(docs.withColumn(numbers, numbering), rare_ids, columns).drop(numbers)
 
 
 def decode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add ``decoded``: the text that the tokenizer gives for ``ids``, special tokens included.
 
-    The ids are joined to the tokenizer's pieces, a broadcast table indexed by id, without a shuffle.
-    Null and unknown ids are skipped, and a null list gives the empty text.
+    The ids are joined to the tokenizer's pieces, a broadcast table indexed by id, without a
+    shuffle. Null and unknown ids are skipped, and a null list gives the empty text.
     """
-    tokenizer = load_tokenizer(tokenizer_path)
-    decoder = tokenizer.decoder
-    if decoder is not None and not isinstance(decoder, decoders.ByteLevel):
-        raise ValueError("Only tokenizers with a byte-level decoder, or with none, can be decoded")
-    known_ids = range(max(tokenizer.get_vocab().values()) + 1)
-    pieces = docs.sparkSession.sparkContext.broadcast(pa.array(map(tokenizer.id_to_token, known_ids)))
-
-    def prepare() -> Callable[[pa.Array], pa.Array]:
-        return partial(_join_pieces, pieces=pieces.value, decoder=decoder)
-
-    return docs.withColumn("decoded", columnar.map_slices(F.col("ids"), prepare, "string"))
+    join_pieces = _piece_join(docs.sparkSession, tokenizer_path)
+    decoded = columnar.map_slices(F.col("ids"), lambda: join_pieces, "string")
+    return docs.withColumn("decoded", decoded)
 
 
 def word_table(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -132,15 +142,20 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _rows_in(table_words: pa.Array, words: pa.Array) -> np.ndarray:
-    """A hash join within a task: each word's row in the table, or -1."""
-    return pc.index_in(words, table_words).fill_null(-1).to_numpy().copy()
+    """A hash join within a task, built on its smaller side: each word's row in the table, or -1."""
+    distinct = words.dictionary_encode()
+    matches = pc.index_in(table_words, distinct.dictionary)
+    rows = np.full(len(distinct.dictionary), -1, "<i4")
+    rows[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
+    return rows[distinct.indices.to_numpy()]
 
 
-def _rare_words(batches: Iterator[pa.RecordBatch], frequent: Broadcast) -> Iterator[pa.RecordBatch]:
-    frequent_words, _ = frequent.value
+def _rare_words(
+    batches: Iterator[pa.RecordBatch], frequent_words: Broadcast
+) -> Iterator[pa.RecordBatch]:
     for batch in columnar.sliced(batches, "text", _TEXT_BYTES_AT_ONCE):
         words, offsets = split_words(batch["text"])
-        rare = np.flatnonzero(_rows_in(frequent_words, words) < 0)
+        rare = np.flatnonzero(_rows_in(frequent_words.value, words) < 0)
         rows = np.searchsorted(offsets, rare, "right") - 1
         yield pa.record_batch(
             {
@@ -151,16 +166,33 @@ def _rare_words(batches: Iterator[pa.RecordBatch], frequent: Broadcast) -> Itera
         )
 
 
-def _ids_by_position(
-    texts: pa.Array, rare_ids: pa.Array, frequent_words: pa.Array, frequent_ids: pa.Array
-) -> pa.Array:
-    """The ids of each text; ``rare_ids`` has those of its rare words, in their order."""
+def _number_words(texts: pa.Array, frequent_words: pa.Array) -> pa.Array:
+    """Each text's word numbers, 0 for a rare word, compressed with like bytes side by side."""
     words, offsets = split_words(texts)
+    number_bytes = (_rows_in(frequent_words, words) + 1).view(np.uint8).reshape(-1, 4)
+    compress = zstandard.ZstdCompressor(level=1).compress
+    packed = [compress(number_bytes[start:end].T.tobytes()) for start, end in pairwise(offsets)]
+    return pa.StructArray.from_arrays([np.diff(offsets), packed], ["n_words", "packed"])
+
+
+def _ids_by_position(numbered: pa.Array, rare_ids: pa.Array, frequent_ids: pa.Array) -> pa.Array:
+    """The ids of each numbered text; ``rare_ids`` has those of its rare words, in their order."""
+    unpacked = map(zstandard.ZstdDecompressor().decompress, numbered.field("packed").to_pylist())
+    number_bytes = np.hstack([np.frombuffer(text, np.uint8).reshape(4, -1) for text in unpacked])
+    rows = number_bytes.T.ravel().view("<i4") - 1
     rare_ids = rare_ids.flatten().cast(frequent_ids.type)
-    rows = _rows_in(frequent_words, words)
-    rows[rows < 0] = len(frequent_words) + np.arange(len(rare_ids))
+    rows[rows < 0] = len(frequent_ids) + np.arange(len(rare_ids))
     ids, word_offsets = columnar.flat_lists(pa.concat_arrays([frequent_ids, rare_ids]).take(rows))
-    return columnar.list_array(ids, word_offsets[offsets])
+    return columnar.list_array(ids, word_offsets[columnar.offsets_of(numbered.field("n_words"))])
+
+
+def _piece_join(spark: SparkSession, tokenizer_path: str) -> Callable[[pa.Array], pa.Array]:
+    tokenizer = load_tokenizer(tokenizer_path)
+    decoder, known_ids = tokenizer.decoder, range(max(tokenizer.get_vocab().values()) + 1)
+    if decoder is not None and not isinstance(decoder, decoders.ByteLevel):
+        raise ValueError("Only tokenizers with a byte-level decoder, or with none, can be decoded")
+    pieces = spark.sparkContext.broadcast(pa.array(map(tokenizer.id_to_token, known_ids)))
+    return lambda id_lists: _join_pieces(id_lists, pieces.value, decoder)
 
 
 def _join_pieces(

@@ -81,7 +81,10 @@ def sliced(
 
 
 def map_slices(
-    column: Column, prepare: Callable[[], Callable[[pa.Array], pa.Array]], result_type: str
+    column: Column,
+    prepare: Callable[[], Callable[[pa.Array], pa.Array]],
+    result_type: str,
+    limit: int = SLICE_BYTES,
 ) -> Column:
     """Map a text or list column slice by slice, with a function that each task prepares once."""
 
@@ -89,7 +92,7 @@ def map_slices(
     def mapped(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = prepare()
         for values in batches:
-            for rows in slices(sizes_of(values)):
+            for rows in slices(sizes_of(values), limit):
                 yield function(values[rows])
 
     return mapped(column)

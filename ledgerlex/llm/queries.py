@@ -81,8 +81,8 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Digests of every document's token ids and of the text that they decode to."""
     tokenizer_path = tokenizer_path or tokenizer_file(WORD_TOKENIZER)
-    encoded = bpe.encode_documents(load_table(spark, data_dir, "documents"), tokenizer_path)
-    return bpe.decode_documents(encoded, tokenizer_path).select(
+    docs = load_table(spark, data_dir, "documents")
+    return bpe.encode_documents(docs, tokenizer_path, decode=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
