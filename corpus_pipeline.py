@@ -43,10 +43,9 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row its token ``ids``, their number, and the text that they decode to."""
-    tokenizer_path = tokenizer_file(WORD_TOKENIZER)
-    encoded = bpe.encode_documents(docs.select("doc_id", "text"), tokenizer_path)
+    encoded = bpe.encode_documents(docs, tokenizer_file(WORD_TOKENIZER), decode=True)
     n_tokens = F.size("ids").cast("bigint").alias("n_tokens")
-    return bpe.decode_documents(encoded, tokenizer_path).select("doc_id", n_tokens, "ids", "decoded")
+    return encoded.select("doc_id", n_tokens, "ids", "decoded")
 
 
 STAGES = [
