@@ -98,14 +98,12 @@ def communication_matrix(sizes: DataFrame, levels: int, quotas: list[int], seed:
         F.sort_array(listed)["size"].alias("sizes"),
         F.lit(quotas).cast("array<bigint>").alias("counts"),
     )
+    half, block = F.shiftright(F.size("sizes"), 1), F.col("block")
+    first, second = F.slice("sizes", 1, half), F.slice("sizes", half + 1, half)
+    drawn = _draw_from_urn("counts", _sum(first), _hash(seed, "matrix", half, block))
+    rest = F.zip_with("counts", "drawn", lambda count, taken: count - taken)
+    halves = F.stack(F.lit(2), 2 * block, first, F.col("drawn"), 2 * block + 1, second, rest)
     for level in range(levels):
-        half = 2 ** (levels - level - 1)
-        first, second = F.slice("sizes", 1, half), F.slice("sizes", half + 1, half)
-        drawn = _draw_from_urn("counts", _sum(first), _hash(seed, f"level {level}", F.col("block")))
-        rest = F.zip_with("counts", "drawn", lambda count, taken: count - taken)
-        halves = F.stack(
-            F.lit(2), 2 * F.col("block"), first, F.col("drawn"), 2 * F.col("block") + 1, second, rest
-        )
         nodes = nodes.withColumn("drawn", drawn).select(halves.alias("block", "sizes", "counts"))
         if (level + 1) % _LEVELS_PER_SHUFFLE == 0:
             nodes = nodes.repartition(sizes.sparkSession.sparkContext.defaultParallelism, "block")
