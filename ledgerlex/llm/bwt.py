@@ -23,7 +23,7 @@ def to_symbols(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def transform(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A shard's transform and suffix array: the symbol before each sorted suffix, and its start.
 
-    Each round sorts by as many ranks of the round before as fit into one integer.
+    Each pass sorts by as many ranks of the pass before as fit into one integer.
     """
     ends = np.flatnonzero(symbols == END)
     ranks = symbols.astype(np.int64) + len(ends)
@@ -52,12 +52,13 @@ def merge(
     They are returned in merged order, with the length, up to ``depth``, of the prefix that each has
     in common with the one before. Nothing but the transforms is read.
 
-    The interleave starts as one block, shard after shard. Round h splits each block by the h-th
-    symbols of its suffixes. That only merges runs, since the rows of a shard never change their order.
-    A boundary that appears in round h marks a common prefix of h, and a block of one row is settled.
+    The interleave starts as one block, shard after shard. Pass h splits each block by the h-th
+    symbols of its suffixes. That only merges runs, since the rows of a shard never change their
+    order. A boundary that appears in pass h marks a common prefix of h, and a block of one row is
+    settled.
     """
     shard_starts = offsets_of([len(shard) for shard in transforms])
-    # Undoing the last-to-first mapping leads from a suffix to the same one without its first symbol.
+    # Undoing the last-to-first mapping leads from a suffix to the one that starts a symbol later.
     shorter = np.concatenate(
         [np.argsort(shard, kind="stable") + start for shard, start in zip(transforms, shard_starts)]
     )

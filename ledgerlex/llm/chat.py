@@ -59,7 +59,7 @@ def format_conversations(
 
 
 def read_turns(text: Column) -> Column:
-    """The ``role`` and ``text`` of each turn of a formatted text, as they were before formatting."""
+    """The original ``role`` and ``text`` of each turn of a formatted text."""
 
     def parsed(marked: Column) -> Column:
         role, content = (F.split(marked, "\n", 2)[field] for field in (0, 1))
@@ -95,7 +95,8 @@ def _unescape(text: Column) -> Column:
 def _format(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in columnar.sliced(batches, "turns", TURNS_PER_PART):
         turns, first_turns = columnar.flat_lists(batch["turns"])
-        opening, line_end, closing = (pa.repeat(s, len(turns)) for s in (TURN_START, "\n", TURN_END))
+        markers = TURN_START, "\n", TURN_END
+        opening, line_end, closing = (pa.repeat(marker, len(turns)) for marker in markers)
         segments = [opening, turns.field("role"), line_end, turns.field("text"), closing]
 
         buffer, byte_offsets = _interleave(segments)

@@ -12,7 +12,7 @@ def component_roots(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node it can reach, for every linked node.
 
     ``links`` has the columns ``high`` and ``low``, with ``high > low``. They are rewired by
-    alternating large-star and small-star steps (Kiveris et al. 2014), in a number of rounds that is
+    alternating large-star and small-star steps (Kiveris et al. 2014), in a number of passes that is
     about logarithmic in the longest path. Minima are aggregated and joined back, so no task holds
     all neighbours of a node.
     """
@@ -24,7 +24,7 @@ def component_roots(links: DataFrame) -> DataFrame:
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    """Within one task, merge the sets of paired nodes; ``roots`` holds each node's smallest peer."""
+    """Within a task, merge the sets of paired nodes; ``roots`` has each node's smallest peer."""
     while (apart := roots[left] != roots[right]).any():
         left, right = roots[left[apart]], roots[right[apart]]
         np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))

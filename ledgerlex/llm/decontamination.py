@@ -1,8 +1,8 @@
 """Finding benchmark items in documents by greedy string tiling (Wise 1993).
 
-A tile is a run of words that a document and an item share, and no word is in two tiles. The share of
-an item's words under tiles is its coverage. Tiles may lie in any order, so an item is found even if
-its sentences were reordered, interrupted or lightly edited. Case and punctuation are ignored.
+A tile is a run of words that a document and an item share, and no word is in two tiles. The share
+of an item's words under tiles is its coverage. Tiles may lie in any order, so an item is found even
+if its sentences were reordered, interrupted or lightly edited. Case and punctuation are ignored.
 
 Seeds, the shortest runs that can be tiles, are joined first. Tiles cannot cover more than seeds do,
 so only the pairs whose seeds reach the threshold are tiled, and none is missed.
@@ -51,8 +51,9 @@ def flag_contaminated(
     """Say of every row whether it covers ``min_coverage`` or more of some benchmark item.
 
     Adds ``contaminated``, the number of such items ``n_items``, and for the best covered of them
-    (of equals, the smallest id) ``item_id``, ``coverage`` and ``tiles``. The last three are null for
-    a clean document. A tile gives its first word in the document and in the item, and its length.
+    (of equals, the smallest id) ``item_id``, ``coverage`` and ``tiles``. The last three are null
+    for a clean document. A tile gives its first word in the document and in the item, and its
+    length.
 
     ``benchmark`` has ``item_id`` and ``text``. Repeated items count once, and an item or document
     that is null or shorter than a tile matches nothing. The items are broadcast in blocks of about
@@ -88,7 +89,7 @@ def flag_contaminated(
 
     def columns(found: Column) -> dict[str, Column]:
         best = {name: found["best"][name] for name in ("item_id", "coverage", "tiles")}
-        return {"contaminated": found.isNotNull(), "n_items": F.zeroifnull(found["n_items"]), **best}
+        return {"contaminated": found.isNotNull(), "n_items": F.zeroifnull(found["n_items"])} | best
 
     return annotate(docs, stage_and_release(findings), columns, sparse=True)
 
@@ -110,7 +111,8 @@ def greedy_tiles(text: np.ndarray, item: np.ndarray, min_words: int) -> list[tup
     """The tiles of two sequences of word hashes, as start in the text, start in the item, length.
 
     The longest unmarked matches are marked first, earliest in the item and then in the text. Their
-    length is found by bisection over Karp-Rabin hashes, so repetitive texts cost no more than others.
+    length is found by bisection over Karp-Rabin hashes, so repetitive texts cost no more than
+    others.
     """
     in_text, in_item = _Unmarked(text), _Unmarked(item)
 

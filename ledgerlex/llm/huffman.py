@@ -66,7 +66,9 @@ class CanonicalCode:
         used = (int(starts[-1] + lengths[-1]) + 31) // 32
         return words[:used].astype(">u4").tobytes(), starts[::block_ids].astype(np.int64)
 
-    def decode(self, bits: bytes, checkpoints: np.ndarray, block_ids: int, n_ids: int) -> np.ndarray:
+    def decode(
+        self, bits: bytes, checkpoints: np.ndarray, block_ids: int, n_ids: int
+    ) -> np.ndarray:
         """The first ``n_ids`` ids of the blocks that start at the given bit offsets.
 
         Blocks do not depend on each other, so all of them advance together, one look-up at a time.

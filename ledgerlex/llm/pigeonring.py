@@ -40,7 +40,7 @@ def spanning_links(
     ``fingerprints`` has a bigint column ``fingerprint`` without repeats.
     """
     if not 0 <= max_distance < 64 or max_bucket < 2**max_distance:
-        raise ValueError("max_distance must be from 0 to 63, and max_bucket at least 2 to its power")
+        raise ValueError("max_distance must be from 0 to 63, and max_bucket >= 2 ** max_distance")
     segments = _split_bits(_ALL_BITS, max_distance + 1)
     buckets = (
         _bounded_buckets(fingerprints, segments, max_bucket)
@@ -101,7 +101,8 @@ def _link_buckets(
         for gap in range(1, np.diff(offsets).max()):
             close = waiting = waiting[waiting + gap < ends[waiting]]
             for budget in range(1, len(chains)):
-                differences = (members[close] ^ members[close + gap]) & chains[budget][starts[close]]
+                chain = chains[budget][starts[close]]
+                differences = (members[close] ^ members[close + gap]) & chain
                 close = close[np.bitwise_count(differences.view(np.uint64)) <= budget]
             unite(roots, nodes[close], nodes[close + gap])
 
@@ -112,4 +113,5 @@ def _link_buckets(
 def _split_bits(mask: int, parts: int) -> list[int]:
     """The set bits of a signed 64-bit mask, as that many masks of nearly equal size."""
     bits = np.left_shift(1, np.arange(64, dtype=np.int64))
-    return [int(np.bitwise_or.reduce(part)) for part in np.array_split(bits[bits & mask != 0], parts)]
+    set_bits = bits[(bits & mask) != 0]
+    return [int(np.bitwise_or.reduce(part)) for part in np.array_split(set_bits, parts)]

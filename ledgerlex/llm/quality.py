@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlex.llm.columnar import list_array, map_slices
+from ledgerlex.llm.columnar import map_slices
 from ledgerlex.llm.word_vectors import DIMENSIONS, POOLED_SIZE, Pooler, fit_word_vectors
 from ledgerlex.sources.literals import small_table
 from ledgerlex.sources.parallelism import spread
@@ -100,7 +100,7 @@ def fit_quality_model(
     max_training_rows: int = MAX_TRAINING_ROWS,
     seed: int = 42,
 ) -> QualityModel:
-    """Learn word vectors from all ``docs``, and a classifier from those that ``labels`` marks 0 or 1.
+    """Learn word vectors from all ``docs``, and a classifier from those labelled 0 or 1.
 
     At most ``max_training_rows`` labelled documents, chosen by a seeded hash of their id, are
     brought together for the network; a fifth of them only set its temperature (Guo et al. 2017).
@@ -123,7 +123,7 @@ def fit_quality_model(
 
     def prepare() -> Callable[[pa.Array], pa.Array]:
         pool = Pooler(vectors.value)
-        return lambda texts: list_array(pool(texts).ravel(), np.arange(len(texts) + 1) * POOLED_SIZE)
+        return lambda texts: pa.array(list(pool(texts)), pa.list_(pa.float32()))
 
     chosen = spread(docs.select("doc_id", "text"), "doc_id").join(F.broadcast(targets), "doc_id")
     examples = (

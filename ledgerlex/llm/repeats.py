@@ -8,9 +8,9 @@ windows are first dealt into groups that can be judged apart:
    windows have equal anchors, and neighbours mostly share theirs, so they travel in runs.
 2. A run whose anchor occurs nowhere else is fresh, and its text never moves. The other runs are cut
    out as fragments. Identical fragments are reduced to their earliest before they are shuffled.
-3. Fragments meet by anchor. They are cut into shards, each shard is Burrows-Wheeler transformed, and
-   the transforms are merged. Suffixes with a whole window in common form an interval of the merged
-   order, and the earliest of each interval is fresh.
+3. Fragments meet by anchor. They are cut into shards, each shard is Burrows-Wheeler transformed,
+   and the transforms are merged. Suffixes with a whole window in common form an interval of the
+   merged order, and the earliest of each interval is fresh.
 4. The fragments of an anchor that has too many for one task go through these steps again, with the
    hash of the whole window as the anchor.
 
@@ -23,7 +23,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,8 +59,8 @@ def remove_repeats(
     of removed UTF-8 bytes from ``start`` up to ``end``, and ``kept``, the other bytes; as a cut can
     fall inside a character, it is binary.
 
-    Texts that share an id are ordered by their hash. ``max_fragments_per_anchor`` bounds the work of
-    a task and never changes the result. See ``documents`` for other odd rows.
+    Texts that share an id are ordered by their hash. ``max_fragments_per_anchor`` bounds the work
+    of a task and never changes the result. See ``documents`` for other odd rows.
     """
     if window_bytes < 1:
         raise ValueError("A window needs at least one byte")
@@ -88,10 +87,13 @@ def remove_repeats(
     return annotate(docs, fresh, columns)
 
 
-def _fresh_spans(pieces: DataFrame, window: int, anchor_bytes: int, max_fragments: int) -> DataFrame:
-    """Rows of ``id``, ``variant`` and ``spans`` that together hold the fresh windows of the pieces."""
+def _fresh_spans(
+    pieces: DataFrame, window: int, anchor_bytes: int, max_fragments: int
+) -> DataFrame:
+    """Rows of ``id``, ``variant`` and ``spans`` that together hold the pieces' fresh windows."""
     sizes = {"window": window, "anchor_bytes": anchor_bytes}
-    runs = pieces.mapInArrow(partial(_list_runs, **sizes), f"anchor long, {_PIECE_TYPES}, span long")
+    anchored = f"anchor bigint, {_PIECE_TYPES}"
+    runs = pieces.mapInArrow(partial(_list_runs, **sizes), f"{anchored}, span bigint")
     lone = stage_and_release(
         runs.groupBy("anchor")
         .agg(F.count("*").alias("runs"), *(F.min(name).alias(name) for name in [*_PIECE, "span"]))
@@ -102,7 +104,7 @@ def _fresh_spans(pieces: DataFrame, window: int, anchor_bytes: int, max_fragment
     )
     fragments = stage_and_release(
         pieces.join(lone.hint("merge"), _PIECE, "left")
-        .mapInArrow(partial(_cut_fragments, **sizes), f"anchor long, {_PIECE_TYPES}, data binary")
+        .mapInArrow(partial(_cut_fragments, **sizes), f"{anchored}, data binary")
         .groupBy("anchor", "data")
         .agg(F.min(F.struct(*_PIECE)).alias("earliest"))
         .select("anchor", "earliest.*", "data")
@@ -203,7 +205,7 @@ def _judge_fragments(batches: Iterator[pa.RecordBatch], window: int) -> Iterator
     for batch in batches:
         for anchors in columnar.slices(batch["size"].to_numpy(), _MERGED_BYTES_AT_ONCE):
             fragments = pa.RecordBatch.from_struct_array(batch["fragments"][anchors].flatten())
-            fragments = fragments.take(pc.sort_indices(fragments, [(n, "ascending") for n in _PIECE]))
+            fragments = fragments.sort_by([(name, "ascending") for name in _PIECE])
             data, offsets = columnar.flat_bytes(fragments["data"])
             rows, starts, ends = _first_occurrences(data, offsets, window)
             shifts = fragments["offset"].to_numpy()[rows]
@@ -217,12 +219,15 @@ def _judge_fragments(batches: Iterator[pa.RecordBatch], window: int) -> Iterator
             )
 
 
-def _first_occurrences(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+def _first_occurrences(
+    data: np.ndarray, offsets: np.ndarray, window: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ranges of windows in some strings that start nowhere before: string, start and end."""
     transforms, positions = [], []
     for strings in columnar.slices(np.diff(offsets) + 1, _SHARD_SYMBOLS):
         bounds = offsets[strings.start : strings.stop + 1]
-        shard, starts = bwt.transform(bwt.to_symbols(data[bounds[0] : bounds[-1]], bounds - bounds[0]))
+        symbols = bwt.to_symbols(data[bounds[0] : bounds[-1]], bounds - bounds[0])
+        shard, starts = bwt.transform(symbols)
         transforms.append(shard)
         positions.append(starts + bounds[0] + strings.start)
     positions = np.concatenate(positions)
@@ -257,7 +262,8 @@ def _cut_out(texts: pa.Array, fresh_spans: pa.Array, window: int) -> pa.Array:
     is_apart[1:-1] = (starts[1:] > ends[:-1]) | (rows[1:] != rows[:-1])
     rows, starts, ends = rows[is_apart[:-1]], starts[is_apart[:-1]], ends[is_apart[1:]]
     first_runs = np.searchsorted(rows, np.arange(len(offsets)))
-    runs = pa.StructArray.from_arrays([starts - offsets[rows], ends - offsets[rows]], ["start", "end"])
+    within_text = [starts - offsets[rows], ends - offsets[rows]]
+    runs = pa.StructArray.from_arrays(within_text, ["start", "end"])
     kept = np.delete(data, columnar.index_ranges(starts, ends - starts))
     kept_offsets = offsets - columnar.offsets_of(ends - starts)[first_runs]
     return pa.StructArray.from_arrays(

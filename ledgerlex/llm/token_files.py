@@ -147,7 +147,8 @@ class _Encoder:
         width = self._id_type.itemsize
         packed = columnar.binary_array(new_ids.to_numpy().astype(self._id_type), width * id_offsets)
         known_ids = pa.concat_arrays([self._ids, packed])
-        data, word_offsets = columnar.flat_bytes(known_ids.take(numbered.indices[len(self._words) :]))
+        by_position = known_ids.take(numbered.indices[len(self._words) :])
+        data, word_offsets = columnar.flat_bytes(by_position)
         self._words = numbered.dictionary[:_REMEMBERED_WORDS]
         self._ids = known_ids[:_REMEMBERED_WORDS]
         return data.view(self._id_type), word_offsets[offsets] // width

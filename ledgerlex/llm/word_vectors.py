@@ -1,8 +1,9 @@
 """Word vectors by random indexing (Kanerva et al. 2000), and their pooling per document.
 
 Every word has a sparse index vector of a few +1 and -1, read off its hash. A word's vector is the
-sum of the index vectors of its neighbours throughout the corpus, so words that keep the same company
-point the same way. Sums merge, so one pass and one aggregation learn them from a corpus of any size.
+sum of the index vectors of its neighbours throughout the corpus, so words that keep the same
+company point the same way. Sums merge, so one pass and one aggregation learn them from a corpus of
+any size.
 
 Words share the rows of a fixed table by their hash. No word is left out, and the table is 8 MiB
 whatever the vocabulary.
