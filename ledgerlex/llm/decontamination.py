@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerlex.llm.columnar import index_ranges, owners_of, sliced
-from ledgerlex.llm.documents import annotate, document_key
+from ledgerlex.llm.documents import annotate, document_key, unused_name
 from ledgerlex.llm.words import KarpRabin, WordHasher
 from ledgerlex.sources.parallelism import spread
 from ledgerlex.sources.scratch import stage_and_release
@@ -60,6 +60,36 @@ def flag_contaminated(
     ``block_bytes`` of text, and the documents are read once per block. See ``documents`` for other
     odd rows.
     """
+
+    def columns(found: Column) -> dict[str, Column]:
+        best = {name: found["best"][name] for name in ("item_id", "coverage", "tiles")}
+        return {"contaminated": found.isNotNull(), "n_items": F.zeroifnull(found["n_items"])} | best
+
+    findings = _findings(docs, benchmark, min_coverage, min_tile_words, block_bytes)
+    return annotate(docs, findings, columns, sparse=True)
+
+
+def drop_contaminated(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    min_coverage: float = MIN_COVERAGE,
+    min_tile_words: int = MIN_TILE_WORDS,
+) -> DataFrame:
+    """The rows that ``flag_contaminated`` finds clean, with their columns as they were."""
+    findings = _findings(docs, benchmark, min_coverage, min_tile_words, BLOCK_BYTES).drop("best")
+    is_clean = unused_name(docs, "is_clean")
+    flagged = annotate(docs, findings, lambda found: {is_clean: found.isNull()}, sparse=True)
+    return flagged.where(F.col(is_clean)).drop(is_clean)
+
+
+def _findings(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    min_coverage: float,
+    min_tile_words: int,
+    block_bytes: int,
+) -> DataFrame:
+    """Each contaminated ``document``, with its ``best`` covered item and its ``n_items``."""
     if not 0 < min_coverage <= 1 or min_tile_words < 1:
         raise ValueError("min_coverage must be above 0 and at most 1, and a tile needs a word")
     items = benchmark.select(F.col("item_id").cast("bigint"), "text").distinct()
@@ -79,7 +109,7 @@ def flag_contaminated(
         return texts.mapInArrow(find, from_arrow_schema(_LEAKS))
 
     ranked = F.struct((-F.col("coverage")).alias("rank"), "item_id", "coverage", "tiles")
-    findings = (
+    return stage_and_release(
         reduce(DataFrame.union, map(leaks_of, range(n_blocks)))
         .groupBy("document", "item_id")
         .agg(F.min(ranked).alias("best"))
@@ -87,25 +117,6 @@ def flag_contaminated(
         .agg(F.min("best").alias("best"), F.count("*").alias("n_items"))
     )
 
-    def columns(found: Column) -> dict[str, Column]:
-        best = {name: found["best"][name] for name in ("item_id", "coverage", "tiles")}
-        return {"contaminated": found.isNotNull(), "n_items": F.zeroifnull(found["n_items"])} | best
-
-    return annotate(docs, stage_and_release(findings), columns, sparse=True)
-
-
-def drop_contaminated(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    min_coverage: float = MIN_COVERAGE,
-    min_tile_words: int = MIN_TILE_WORDS,
-) -> DataFrame:
-    """The rows that ``flag_contaminated`` finds clean, with their columns as they were."""
-    packed = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
-    flagged = flag_contaminated(packed, benchmark, min_coverage, min_tile_words)
-    whole = F.col("row").withField("text", F.col("text")).alias("row")
-    return flagged.where(~F.col("contaminated")).select(whole).select("row.*")
-
 
 def greedy_tiles(text: np.ndarray, item: np.ndarray, min_words: int) -> list[tuple[int, int, int]]:
     """The tiles of two sequences of word hashes, as start in the text, start in the item, length.

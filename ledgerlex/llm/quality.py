@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlex.llm.columnar import map_slices
@@ -65,19 +65,12 @@ class QualityModel:
         Every row is scored on its whole text, without a shuffle. Null, empty and blank texts all
         get the same score. Columns of those two names are replaced.
         """
-        vectors, network = docs.sparkSession.sparkContext.broadcast(self.word_vectors), self.network
-
-        def prepare() -> Callable[[pa.Array], pa.Array]:
-            pool = Pooler(vectors.value)
-            return lambda texts: pa.array(network.probabilities(pool(texts)))
-
-        scored = docs.withColumn("score", map_slices(F.col("text"), prepare, "double"))
+        scored = docs.withColumn("score", self._probability(docs.sparkSession))
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
     def keep_good(self, docs: DataFrame, threshold: float = KEEP_THRESHOLD) -> DataFrame:
         """The rows that score ``threshold`` or more, with their columns as they were."""
-        scored = self.score(docs.select(F.struct("*").alias("row"), "text"), threshold)
-        return scored.where(F.col("predicted") == 1).select("row.*")
+        return docs.where(self._probability(docs.sparkSession) >= threshold)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new folder, as a table of its arrays."""
@@ -92,6 +85,15 @@ class QualityModel:
         arrays = {name: np.frombuffer(data, "<f8").reshape(shape) for name, shape, data in rows}
         return cls(arrays.pop("word_vectors").astype(np.float32), Network(**arrays))
 
+    def _probability(self, spark: SparkSession) -> Column:
+        vectors, network = spark.sparkContext.broadcast(self.word_vectors), self.network
+
+        def prepare() -> Callable[[pa.Array], pa.Array]:
+            pool = Pooler(vectors.value)
+            return lambda texts: pa.array(network.probabilities(pool(texts)))
+
+        return map_slices(F.col("text"), prepare, "double")
+
 
 def fit_quality_model(
     docs: DataFrame,

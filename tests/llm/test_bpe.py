@@ -17,7 +17,8 @@ from tests.llm.support import ODD_DOCUMENTS, collected, documents
 from tests.support.compare import assert_same_rows
 
 BOTH = [queries.WORD_TOKENIZER, queries.BYTE_TOKENIZER]
-TRICKY = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000.,!?'<|>=s1Aéİ×÷ß漢\u0301\u0338", "'ll", "<|endoftext|>"]
+SPACES = " \n\t\r\x0b\x1c\x85\xa0\u2003\u3000"
+TRICKY = [*SPACES, *".,!?'<|>=s1Aéİ×÷ß漢\u0301\u0338", "'ll", "<|endoftext|>"]
 TRICKY_TEXTS = st.lists(st.sampled_from(TRICKY) | st.characters(codec="utf-8")).map("".join)
 
 
