@@ -3,8 +3,12 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
 All but the last return the columns that they were given. Null, empty, long and repeated texts are
 treated as ``ledgerlex.llm.documents`` describes, and an empty table stays empty.
+
+Usage: ``python corpus_pipeline.py DATA_DIR OUTPUT``
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +19,7 @@ from ledgerlex.llm.documents import unused_name
 from ledgerlex.llm.queries import WORD_TOKENIZER, quality_model
 from ledgerlex.llm.simhash import drop_near_duplicates
 from ledgerlex.llm.tokenizer import tokenizer_file
+from ledgerlex.session import build_session
 from ledgerlex.sources.scratch import stage_and_release
 from ledgerlex.sources.tables import load_table
 
@@ -63,3 +68,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply_stage in STAGES:
         docs = stage_and_release(apply_stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and write its result to a new Parquet folder."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="folder to create")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
