@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlex.llm import bpe
 from ledgerlex.llm.boilerplate import remove_boilerplate
+from ledgerlex.llm.columnar import prefer_small_batches
 from ledgerlex.llm.decontamination import drop_contaminated
 from ledgerlex.llm.documents import unused_name
 from ledgerlex.llm.queries import WORD_TOKENIZER, quality_model
@@ -26,6 +27,7 @@ from ledgerlex.sources.tables import load_table
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Train the quality classifier on the ``labels`` table and drop the rows that it rejects."""
+    prefer_small_batches(spark)
     return quality_model(docs, sf_dir).keep_good(docs)
 
 
@@ -38,16 +40,19 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first row of each group of near duplicates; texts without words are one group."""
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that hold an item of the ``benchmark`` table."""
+    prefer_small_batches(spark)
     return drop_contaminated(docs, load_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row its token ``ids``, their number, and the text that they decode to."""
+    prefer_small_batches(spark)
     encoded = bpe.encode_documents(docs, tokenizer_file(WORD_TOKENIZER), decode=True)
     n_tokens = F.size("ids").cast("bigint").alias("n_tokens")
     return encoded.select("doc_id", n_tokens, "ids", "decoded")

@@ -68,7 +68,7 @@ def encode_documents(
 
     @F.arrow_udf("struct<ids: array<int>, decoded: string>")
     def join_ids(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for numbered, rare in batches:
+        for numbered, rare in columnar.releasing_memory(batches):
             n_words = numbered.field("n_words").to_numpy()
             for rows in columnar.slices(n_words, _WORDS_JOINED_AT_ONCE):
                 ids = _ids_by_position(numbered[rows], rare[rows], word_ids.value)

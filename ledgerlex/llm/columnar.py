@@ -1,15 +1,22 @@
 """Arrow columns as flat NumPy arrays with offsets, taken a bounded number of bytes at a time."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 19
 
+Batch = TypeVar("Batch")
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive items of these lengths start, followed by their total length."""
@@ -71,11 +78,28 @@ def slices(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]:
         start = end
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark send 4 MiB at a time to Python instead of 64, unless the session names a size."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
+
+
+def releasing_memory(batches: Iterable[Batch]) -> Iterator[Batch]:
+    """A task's batches; after the last, the worker's free memory goes back to the system.
+
+    Spark keeps idle Python workers alive, and each would otherwise hold on to its peak.
+    """
+    yield from batches
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def sliced(
     batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """The batches, cut into ``slices`` by the sizes in one column."""
-    for batch in batches:
+    for batch in releasing_memory(batches):
         for rows in slices(sizes_of(batch[column]), limit):
             yield batch[rows]
 
@@ -91,7 +115,7 @@ def map_slices(
     @F.arrow_udf(result_type)
     def mapped(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = prepare()
-        for values in batches:
+        for values in releasing_memory(batches):
             for rows in slices(sizes_of(values), limit):
                 yield function(values[rows])
 
