@@ -1,8 +1,8 @@
 """Using a BPE tokenizer file word by word, so that a word that recurs need not be encoded again.
 
 A word here is whatever lies between two places at which the tokenizer would cut anyway, with its
-leading white space. Normalizing, finer splitting and merging are left to the ``tokenizers`` library,
-so the ids of a text's words, in order, are exactly the ids of the text.
+leading white space. Normalizing, finer splitting and merging are left to the ``tokenizers``
+library, so the ids of a text's words, in order, are exactly the ids of the text.
 """
 
 import os
@@ -24,6 +24,8 @@ _KINDS[list(string.ascii_letters.encode())] = _LETTER
 # Punctuation that neither starts a contraction nor occurs inside a special token.
 _KINDS[list(b'!"#$%&()*,.:;?')] = _STOP
 
+# The library is a third faster while its working set fits the processor's cache.
+_WORDS_PER_CALL = 256
 _PROBE = "It's  a café, isn't it?\n\n\tYes: 12.5%  (of all)! "
 
 
@@ -77,7 +79,10 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def encode_words(tokenizer: Tokenizer, words: Sequence[bytes]) -> pa.Array:
     """The ids of each word, as a list column."""
-    strings = [word.decode(errors="replace") for word in words]
-    encoding = tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
-    lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-    return list_array(np.array(encoding.ids, np.int32), offsets_of(lengths))
+    ids, lengths = [], np.zeros(len(words), np.int64)
+    for start in range(0, len(words), _WORDS_PER_CALL):
+        strings = [word.decode(errors="replace") for word in words[start : start + _WORDS_PER_CALL]]
+        encoding = tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
+        ids += encoding.ids
+        np.add.at(lengths, start + np.array(encoding.word_ids, np.int64), 1)
+    return list_array(np.array(ids, np.int32), offsets_of(lengths))
