@@ -27,7 +27,7 @@ from ledgerlex.sources.scratch import stage_and_release
 
 FREQUENT_WORDS = 1 << 19
 
-# Longer words take the shuffle, so that the broadcast is bounded in bytes too.
+# A longer word counts as several, so that the broadcast is bounded in bytes too.
 _FREQUENT_WORD_BYTES = 32
 _TEXT_BYTES_AT_ONCE = 1 << 21
 _WORD_BYTES_AT_ONCE = 1 << 16
@@ -116,12 +116,12 @@ def word_table(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
 def _frequent_enough(table: DataFrame, most_words: int) -> Column:
     """A condition that at most ``most_words`` rows of a word table meet, the most frequent ones."""
-    is_short = F.octet_length("word") <= _FREQUENT_WORD_BYTES
-    # Frequencies are graded in quarters of a bit, which makes at most 256 grades.
-    grade = F.floor(4 * F.log2("n"))
-    grades = sorted(table.where(is_short).groupBy(grade).count().collect(), reverse=True)
+    room = F.ceil(F.octet_length("word") / _FREQUENT_WORD_BYTES)
+    # Frequencies for the room taken are graded in quarters of a bit: fewer than 400 grades.
+    grade = F.floor(4 * F.log2(F.col("n") / room))
+    grades = sorted(table.groupBy(grade).agg(F.sum(room)).collect(), reverse=True)
     fitting = np.searchsorted(np.cumsum([words for _, words in grades]), most_words, "right")
-    return is_short & (grade >= grades[fitting - 1][0]) if fitting else F.lit(False)
+    return grade >= grades[fitting - 1][0] if fitting else F.lit(False)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -66,6 +66,15 @@ def test_the_table_lists_each_word_once(spark):
     assert_same_rows(table.select("word", "n"), [(b"a", 2), (b" b", 4), (b",", 1)])
 
 
+def test_a_long_word_is_broadcast_if_it_is_frequent_for_its_size(spark):
+    rule, blob = b"=" * 90, b"x" * 3200
+    counts = [(rule, 9000), (b"the", 1000), (b"odd", 20), (blob, 1000), (b"once", 1)]
+    table = small_table(spark, counts, "word binary, n bigint")
+    for room, expected in [(2, []), (4, [rule, b"the"]), (50, [rule, b"the", b"odd"])]:
+        frequent = table.where(bpe._frequent_enough(table, room)).select("word")
+        assert_same_rows(frequent, [(word,) for word in expected])
+
+
 def test_decoding_skips_what_is_no_id(spark):
     lists = small_table(spark, [([64, None, -1, 10**6, 65],), (None,), ([],)], "ids array<int>")
     decoded = bpe.decode_documents(lists, tokenizer_file(queries.BYTE_TOKENIZER))
