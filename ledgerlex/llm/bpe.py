@@ -31,8 +31,10 @@ FREQUENT_WORDS = 1 << 19
 _FREQUENT_WORD_BYTES = 32
 _TEXT_BYTES_AT_ONCE = 1 << 21
 _WORD_BYTES_AT_ONCE = 1 << 16
-_WORDS_COUNTED_AT_ONCE = 1 << 20
+_COUNTED_BYTES_AT_ONCE = 1 << 20
+_WORDS_COUNTED_AT_ONCE = 1 << 19
 _WORDS_JOINED_AT_ONCE = 1 << 18
+_COUNTS_SENT_AT_ONCE = 1 << 15
 
 
 def encode_documents(
@@ -125,20 +127,26 @@ def _frequent_enough(table: DataFrame, most_words: int) -> Column:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def summed(counts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        by_word = pa.Table.from_batches(counts).group_by("values", use_threads=False)
-        totals = by_word.aggregate([("counts", "sum")])
-        return pa.table({"word": totals["values"], "n": totals["counts_sum"]}).to_batches()
-
+    """Partial counts in bounded memory: when it is full, the rarer half of the words is sent on."""
     pending = []
-    for batch in columnar.sliced(batches, "text", _TEXT_BYTES_AT_ONCE):
+    for batch in columnar.sliced(batches, "text", _COUNTED_BYTES_AT_ONCE):
         words, _ = split_words(batch["text"])
-        pending.append(pa.RecordBatch.from_struct_array(pc.value_counts(words)))
+        pending.append(pa.table(pc.value_counts(words).flatten(), ["word", "n"]))
         if sum(map(len, pending)) >= _WORDS_COUNTED_AT_ONCE:
-            yield from summed(pending)
-            pending = []
+            totals = _summed(pending)
+            stays = pc.greater(totals["n"], int(np.median(totals["n"])))
+            pending = [totals.filter(stays)]
+            yield from totals.filter(pc.invert(stays)).to_batches(_COUNTS_SENT_AT_ONCE)
     if pending:
-        yield from summed(pending)
+        yield from _summed(pending).to_batches(_COUNTS_SENT_AT_ONCE)
+
+
+def _summed(counts: list[pa.Table]) -> pa.Table:
+    words, n = (column.combine_chunks() for column in pa.concat_tables(counts).columns)
+    numbered = words.dictionary_encode()
+    totals = np.zeros(len(numbered.dictionary), np.int64)
+    np.add.at(totals, numbered.indices.to_numpy(), n.to_numpy())
+    return pa.table({"word": numbered.dictionary, "n": totals})
 
 
 def _rows_in(table_words: pa.Array, words: pa.Array) -> np.ndarray:

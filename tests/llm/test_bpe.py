@@ -1,5 +1,6 @@
 """Word-by-word encoding and decoding against the tokenizers library on whole texts."""
 
+from collections import Counter
 from functools import cache
 from hashlib import sha256
 
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from ledgerlex.llm import bpe, queries
 from ledgerlex.llm.tokenizer import encode_words, load_tokenizer, split_words, tokenizer_file
 from ledgerlex.sources.literals import small_table
-from tests.llm.support import ODD_DOCUMENTS, collected, documents
+from tests.llm.support import ODD_DOCUMENTS, collected, documents, prose
 from tests.support.compare import assert_same_rows
 
 BOTH = [queries.WORD_TOKENIZER, queries.BYTE_TOKENIZER]
@@ -66,6 +67,17 @@ def test_the_table_lists_each_word_once(spark):
     assert_same_rows(table.select("word", "n"), [(b"a", 2), (b" b", 4), (b",", 1)])
 
 
+def test_counts_stay_exact_when_a_task_sends_words_on_early(monkeypatch):
+    monkeypatch.setattr(bpe, "_COUNTED_BYTES_AT_ONCE", 400)
+    monkeypatch.setattr(bpe, "_WORDS_COUNTED_AT_ONCE", 150)
+    texts = pa.array([None, *(f"{prose(no % 3, 20)} {prose(no, 30)}" for no in range(40)), ""])
+    sent, found = list(bpe._count_words([pa.record_batch({"text": texts})])), Counter()
+    for row in pa.Table.from_batches(sent).to_pylist():
+        found[row["word"]] += row["n"]
+    assert len(sent) > 5 and found == Counter(split_words(texts)[0].to_pylist())
+    assert not sum(map(len, bpe._count_words([pa.record_batch({"text": texts[:1]})])))
+
+
 def test_a_long_word_is_broadcast_if_it_is_frequent_for_its_size(spark):
     rule, blob = b"=" * 90, b"x" * 3200
     counts = [(rule, 9000), (b"the", 1000), (b"odd", 20), (blob, 1000), (b"once", 1)]
