@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 from tokenizers import decoders
 
 from ledgerlex.llm import columnar
-from ledgerlex.llm.documents import annotate, document_key, unused_name
+from ledgerlex.llm.documents import annotate, keyed_texts, unused_name
 from ledgerlex.llm.tokenizer import encode_words, load_tokenizer, share_tokenizer, split_words
-from ledgerlex.sources.parallelism import spread
 from ledgerlex.sources.scratch import stage_and_release
 
 FREQUENT_WORDS = 1 << 19
@@ -47,7 +46,7 @@ def encode_documents(
     result. See ``documents`` for other odd rows.
     """
     spark = docs.sparkSession
-    texts = spread(docs.select("doc_id", "text"), "doc_id").select(document_key(), "text")
+    texts = keyed_texts(docs)
     table = stage_and_release(word_table(texts, tokenizer_path))
     is_frequent = _frequent_enough(table, frequent_words)
     frequent = table.where(is_frequent).toArrow().sort_by([("n", "descending")])

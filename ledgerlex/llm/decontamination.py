@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerlex.llm.columnar import index_ranges, owners_of, sliced
-from ledgerlex.llm.documents import annotate, document_key, unused_name
+from ledgerlex.llm.documents import annotate, keyed_texts, unused_name
 from ledgerlex.llm.words import KarpRabin, WordHasher
-from ledgerlex.sources.parallelism import spread
 from ledgerlex.sources.scratch import stage_and_release
 
 MIN_TILE_WORDS = 4
@@ -95,7 +94,7 @@ def _findings(
     items = benchmark.select(F.col("item_id").cast("bigint"), "text").distinct()
     size = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
     n_blocks = math.ceil(size / block_bytes)
-    texts = spread(docs.select("doc_id", "text"), "doc_id").select(document_key(), "text")
+    texts = keyed_texts(docs)
 
     def leaks_of(block_no: int) -> DataFrame:
         in_block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block_no

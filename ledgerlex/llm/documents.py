@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlex.operators.lookup import broadcast_if_small
+from ledgerlex.sources.parallelism import has_small_input, spread
 
 NULL_ID = 2**63 - 1
 
@@ -31,6 +32,18 @@ def document_key() -> Column:
     return F.struct(doc_id.alias("id"), F.hash(whole_text()).alias("variant")).alias("document")
 
 
+def spread_documents(docs: DataFrame) -> DataFrame:
+    """Deal a small table out to all cores, unless it is stored in a file for each of them."""
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    lacks_files = has_small_input(docs) and len(docs.inputFiles()) < cores
+    return spread(docs, "doc_id") if lacks_files else docs
+
+
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """Every row's ``document`` and ``text``, spread so that all cores get some."""
+    return spread_documents(docs).select(document_key(), "text")
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that no column of ``rows`` has."""
     taken = {column.lower() for column in rows.columns}

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlex.llm.columnar import map_slices
+from ledgerlex.llm.documents import spread_documents
 from ledgerlex.llm.word_vectors import DIMENSIONS, POOLED_SIZE, Pooler, fit_word_vectors
 from ledgerlex.sources.literals import small_table
-from ledgerlex.sources.parallelism import spread
 
 MAX_TRAINING_ROWS = 40_000
 KEEP_THRESHOLD = 0.3
@@ -127,7 +127,7 @@ def fit_quality_model(
         pool = Pooler(vectors.value)
         return lambda texts: pa.array(list(pool(texts)), pa.list_(pa.float32()))
 
-    chosen = spread(docs.select("doc_id", "text"), "doc_id").join(F.broadcast(targets), "doc_id")
+    chosen = spread_documents(docs.select("doc_id", "text")).join(F.broadcast(targets), "doc_id")
     examples = (
         chosen.withColumn("pooled", map_slices(F.col("text"), prepare, "array<float>"))
         .groupBy("draw", "target")

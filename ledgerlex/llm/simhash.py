@@ -17,11 +17,10 @@ from xxhash import xxh64_intdigest
 
 from ledgerlex.llm.columnar import map_slices
 from ledgerlex.llm.components import component_roots
-from ledgerlex.llm.documents import NULL_ID, document_key, unused_name
+from ledgerlex.llm.documents import NULL_ID, document_key, keyed_texts, unused_name
 from ledgerlex.llm.pigeonring import MAX_BUCKET, spanning_links
 from ledgerlex.operators.lookup import broadcast_if_small, lookup_join
 from ledgerlex.operators.ranking import top_per_group
-from ledgerlex.sources.parallelism import spread
 from ledgerlex.sources.scratch import stage_and_release
 
 SHINGLE_WORDS = 3
@@ -77,8 +76,7 @@ def _with_leaders(
 ) -> DataFrame:
     """Each row's ``document``, ``fingerprint`` and ``leader``, the first document of its group."""
     fingerprint = simhash(F.col("text"), shingle_words).alias("fingerprint")
-    texts = spread(docs.select("doc_id", "text"), "doc_id")
-    prints = stage_and_release(texts.select(document_key(), fingerprint))
+    prints = stage_and_release(keyed_texts(docs).select("document", fingerprint))
 
     # Copies share a fingerprint, so any number of them enters the search as one row.
     distinct = stage_and_release(
