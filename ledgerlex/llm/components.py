@@ -4,8 +4,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlex.operators.lookup import lookup_join
-from ledgerlex.sources.scratch import materialize
+from ledgerlex.operators.lookup import Lookup, fits_broadcast
+from ledgerlex.sources.scratch import stage_and_release
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -16,9 +16,11 @@ def component_roots(links: DataFrame) -> DataFrame:
     about logarithmic in the longest path. Minima are aggregated and joined back, so no task holds
     all neighbours of a node.
     """
-    links = materialize(links.distinct())
+    links = stage_and_release(links.distinct())
+    # No step adds links, and a table of minima has at most one row per link.
+    is_small = fits_broadcast(links)
     while not _only_stars(links):
-        links = _small_star(_large_star(links))
+        links = _small_star(_large_star(links, is_small), is_small)
     roots = links.select("low").distinct().select("low", "low")
     return links.select("high", "low").union(roots).toDF("node", "root")
 
@@ -32,21 +34,23 @@ def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
             roots[:] = higher
 
 
-def _lowest_neighbours(links: DataFrame, node: str) -> DataFrame:
-    return links.groupBy("high").agg(F.min("low")).toDF(node, "lowest")
+def _with_lowest(links: DataFrame, end: str, is_small: bool) -> DataFrame:
+    """Add ``lowest``: the smallest neighbour below the node at one end of a link, if it has any."""
+    minima = links.groupBy("high").agg(F.min("low")).toDF(end, "lowest")
+    return Lookup(minima, [end], is_small).join(links)
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, is_small: bool) -> DataFrame:
     """Point every link past its low end, to that node's own lowest neighbour."""
-    passed = lookup_join(links, _lowest_neighbours(links, "low"), ["low"])
-    return materialize(passed.select("high", F.coalesce("lowest", "low").alias("low")))
+    passed = _with_lowest(links, "low", is_small)
+    return stage_and_release(passed.select("high", F.coalesce("lowest", "low").alias("low")))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, is_small: bool) -> DataFrame:
     """Leave each node one link downwards, and hand its other low ends to the lowest of them."""
-    known = lookup_join(links, _lowest_neighbours(links, "high"), ["high"])
+    known = _with_lowest(links, "high", is_small)
     high = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return materialize(known.select(high.alias("high"), F.col("lowest").alias("low")).distinct())
+    return stage_and_release(known.select(high, "lowest").toDF("high", "low").distinct())
 
 
 def _only_stars(links: DataFrame) -> bool:

@@ -71,7 +71,7 @@ def _bounded_buckets(fingerprints: DataFrame, segments: list[int], max_bucket: i
         # The masks come from a fixed tree, so their number does not grow with the data.
         finer = [
             (mask, [mask | part for part in _split_bits(~mask, len(segments))])
-            for (mask,) in crowded.select("mask").distinct().collect()
+            for mask in crowded.agg(F.collect_set("mask")).first()[0]
         ]
         if not finer:
             return reduce(DataFrame.unionByName, settled, entries)

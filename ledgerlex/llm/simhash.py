@@ -19,7 +19,7 @@ from ledgerlex.llm.columnar import map_slices
 from ledgerlex.llm.components import component_roots
 from ledgerlex.llm.documents import NULL_ID, document_key, keyed_texts, unused_name
 from ledgerlex.llm.pigeonring import MAX_BUCKET, spanning_links
-from ledgerlex.operators.lookup import broadcast_if_small, lookup_join
+from ledgerlex.operators.lookup import Lookup, broadcast_if_small, fits_broadcast, lookup_join
 from ledgerlex.operators.ranking import top_per_group
 from ledgerlex.sources.scratch import stage_and_release
 
@@ -89,8 +89,9 @@ def _with_leaders(
         .select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
     )
     leaders = members.groupBy("root").agg(F.min("first").alias("leader"))
-    led = lookup_join(members, leaders, ["root"]).select("fingerprint", "leader")
-    found = lookup_join(prints, stage_and_release(led), ["fingerprint"])
+    led = Lookup(leaders, ["root"], is_small=fits_broadcast(members)).join(members)
+    led = stage_and_release(led.select("fingerprint", "leader"))
+    found = lookup_join(prints, led, ["fingerprint"])
     return found.withColumn("leader", F.coalesce("leader", "document"))
 
 
